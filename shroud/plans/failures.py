@@ -64,3 +64,89 @@ def ad_events_quality(spark: SparkSession, base: str) -> DataFrame:
     return ops.ad_events_quality(
         read_table(spark, base, "campaigns"), read_table(spark, base, "ad_events")
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return; the
+# tables are registered as views under their own names.
+_FAILED = "lower(status) = 'failure'"
+_VALID_DT = (
+    "regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "AND try_strptime(dt, '%Y-%m-%d %H:%M:%S') IS NOT NULL"
+)
+
+ADVERTISER_FAILURE_COUNTS_SQL = f"""
+SELECT a.advertiser_id, a.first_name || ' ' || a.last_name AS customer,
+       count(*)::BIGINT AS failures
+FROM advertisers a JOIN campaigns c ON c.advertiser_id = a.advertiser_id
+JOIN ad_events e ON e.campaign_id = c.campaign_id
+WHERE {_FAILED}
+GROUP BY a.advertiser_id, a.first_name, a.last_name
+"""
+
+FAILURE_REPORT_SQL = f"""
+SELECT customer, failures FROM ({ADVERTISER_FAILURE_COUNTS_SQL})
+WHERE failures > 3 ORDER BY failures DESC, customer ASC NULLS LAST
+"""
+
+FAILED_EVENTS_SQL = f"SELECT dt, campaign_id, status FROM ad_events WHERE {_FAILED}"
+
+ADVERTISER_DISPLAY_NAMES_SQL = (
+    "SELECT advertiser_id, first_name || ' ' || last_name AS customer FROM advertisers"
+)
+
+CAMPAIGN_FAILURE_COUNTS_SQL = f"""
+SELECT c.campaign_id, c.advertiser_id, count(*)::BIGINT AS failures
+FROM ad_events e JOIN campaigns c ON e.campaign_id = c.campaign_id
+JOIN advertisers a ON a.advertiser_id = c.advertiser_id
+WHERE {_FAILED} GROUP BY c.campaign_id, c.advertiser_id
+"""
+
+UNMATCHED_EVENTS_SQL = f"""
+SELECT CASE WHEN c.campaign_id IS NULL THEN 'unknown_campaign' ELSE 'unknown_advertiser' END AS reason,
+       e.campaign_id, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE {_FAILED})::BIGINT AS failed
+FROM ad_events e LEFT JOIN campaigns c ON e.campaign_id = c.campaign_id
+LEFT JOIN advertisers a ON a.advertiser_id = c.advertiser_id
+WHERE c.campaign_id IS NULL OR a.advertiser_id IS NULL
+GROUP BY 1, 2
+"""
+
+FAILURE_RATE_BY_ADVERTISER_SQL = f"""
+SELECT a.advertiser_id, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE {_FAILED})::BIGINT AS failures,
+       (count(*) FILTER (WHERE {_FAILED}))::DOUBLE / count(*) AS rate
+FROM advertisers a JOIN campaigns c ON c.advertiser_id = a.advertiser_id
+JOIN ad_events e ON e.campaign_id = c.campaign_id
+GROUP BY a.advertiser_id
+"""
+
+DAILY_FAILURES_SQL = f"""
+SELECT CAST(substr(dt, 1, 10) AS DATE) AS day, campaign_id, count(*)::BIGINT AS failures
+FROM ad_events WHERE {_FAILED} AND dt IS NOT NULL AND {_VALID_DT}
+GROUP BY 1, 2
+"""
+
+TOP_FAILING_CAMPAIGNS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY failures DESC, campaign_id) AS INTEGER) AS rank,
+       campaign_id, advertiser_id, failures
+FROM ({CAMPAIGN_FAILURE_COUNTS_SQL}) ORDER BY failures DESC, campaign_id LIMIT 10
+"""
+
+AD_EVENTS_QUALITY_SQL = f"""
+WITH g AS (
+  SELECT campaign_id, dt, status, count(*) AS n FROM ad_events GROUP BY ALL
+), t AS (
+  SELECT
+    sum(CASE WHEN dt IS NULL THEN n ELSE 0 END) AS null_dt,
+    sum(CASE WHEN dt IS NOT NULL AND NOT coalesce({_VALID_DT}, false) THEN n ELSE 0 END) AS bad_dt,
+    sum(CASE WHEN status IS NULL THEN n ELSE 0 END) AS null_status,
+    sum(CASE WHEN status IS NOT NULL AND status NOT IN ('success', 'failure') THEN n ELSE 0 END)
+      AS other_status,
+    sum(CASE WHEN campaign_id NOT IN (SELECT campaign_id FROM campaigns) THEN n ELSE 0 END)
+      AS unknown_campaign,
+    sum(n - 1) AS repeat
+  FROM g
+)
+SELECT problem, coalesce(rows, 0)::BIGINT AS rows FROM t
+UNPIVOT (rows FOR problem IN (null_dt, bad_dt, null_status, other_status, unknown_campaign, repeat))
+"""
