@@ -8,4 +8,15 @@ Every operator is a DataFrame -> DataFrame function; ``shroud.plans`` binds
 them to tables stored as Parquet under one folder.
 """
 
+import sys
+
+try:
+    from pyspark import cloudpickle
+
+    # Ship this package's Python helpers (Arrow UDFs, per-partition clients)
+    # to executors by value, so workers need no installed copy.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except ImportError:
+    pass
+
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
