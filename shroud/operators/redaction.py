@@ -9,7 +9,9 @@ pass is a built-in JVM regex function inside whole-stage code generation; the
 only Python is the NFKC step.  Rows are independent: no shuffle.
 
 A pass first counts its matches and only rewrites rows that have any, so a
-row costs one scan per detector that does not fire.  Detectors with a cheap
+row costs one scan per detector that does not fire.  The passes thread a
+``(text, counts)`` struct through lambda variables, so each pass reads its
+input once and the plan stays linear in the number of passes.  Detectors with a cheap
 necessary substring ('@' for e-mail, the BEGIN and END markers for key
 blocks) skip rows without it.
 """
@@ -88,70 +90,82 @@ def _luhn_ok(candidate: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
-def apply_pass(df: DataFrame, text: str, mp: MaskPass, count: str) -> DataFrame:
-    """One masking pass over column ``text``; adds the replacement count as
-    ``count`` (an int, null when the text is null)."""
-    t = F.col(text)
-    others = [F.col(c) for c in df.columns if c != text]
-    pattern = F.lit(mp.pattern)
-    if not mp.luhn:
-        counted = df.select(
-            *others,
-            t,
-            F.when(_gate(t, mp.needs), F.regexp_count(t, pattern))
-            .otherwise(F.when(t.isNotNull(), F.lit(0)))
-            .cast("int")
-            .alias(count),
-        )
-        c = F.col(count)
-        return counted.select(
-            *others,
-            c,
-            F.when(c > 0, F.regexp_replace(t, pattern, mp.placeholder)).otherwise(t).alias(text),
-        ).select(*df.columns, count)
-    # Conditional replacement: split the text around all candidates, then
-    # rejoin, replacing only the Luhn-valid ones.
-    found = "_found"
-    counted = df.select(
-        *others, t, F.regexp_extract_all(t, pattern, F.lit(0)).alias(found)
-    ).select(
-        *others, t, F.col(found),
-        F.size(F.filter(F.col(found), _luhn_ok)).cast("int").alias(count),
-    )
-    c, m = F.col(count), F.col(found)
-    masked = F.transform(m, lambda x: F.when(_luhn_ok(x), F.lit(mp.placeholder)).otherwise(x))
-    rebuilt = F.array_join(
-        F.zip_with(
-            F.split(t, mp.pattern, -1),
-            F.concat(masked, F.array(F.lit(""))),
-            lambda a, b: F.concat(a, b),
-        ),
-        "",
-    )
-    return counted.select(
-        *others, c, F.when(c > 0, rebuilt).otherwise(t).alias(text)
-    ).select(*df.columns, count)
-
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
-def run_passes(
-    df: DataFrame, text: str, passes: tuple[MaskPass, ...], prefix: str = "_n"
-) -> tuple[DataFrame, list[str]]:
-    """Apply ``passes`` in order to column ``text``; return the frame and the
-    per-pass count columns."""
-    names = []
-    for i, mp in enumerate(passes):
-        name = f"{prefix}{i}"
-        df = apply_pass(df, text, mp, name)
-        names.append(name)
-    return df, names
+    Binding through a lambda keeps every pass's input referenced once in the
+    plan, so the chain's size grows linearly with the number of passes even
+    when the optimizer inlines it into a filter above.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _step(state: Column, mp: MaskPass) -> Column:
+    """One pass over ``state`` = struct(t: text, n: array of pass counts)."""
+
+    def plain(s: Column) -> Column:
+        t = s["t"]
+        count = F.when(_gate(t, mp.needs), F.regexp_count(t, F.lit(mp.pattern))).otherwise(
+            F.lit(0)
+        ).cast("int")
+        return _let(count, lambda n: F.struct(
+            F.when(n > 0, F.regexp_replace(t, F.lit(mp.pattern), mp.placeholder))
+            .otherwise(t)
+            .alias("t"),
+            F.concat(s["n"], F.array(n)).alias("n"),
+        ))
+
+    def luhn(s: Column) -> Column:
+        # Conditional replacement: split the text around all candidates,
+        # then rejoin, replacing only the Luhn-valid ones.
+        t = s["t"]
+
+        def with_found(m: Column) -> Column:
+            n = F.size(F.filter(m, _luhn_ok)).cast("int")
+            masked = F.transform(
+                m, lambda x: F.when(_luhn_ok(x), F.lit(mp.placeholder)).otherwise(x)
+            )
+            rebuilt = F.array_join(
+                F.zip_with(
+                    F.split(t, mp.pattern, -1),
+                    F.concat(masked, F.array(F.lit(""))),
+                    lambda a, b: F.concat(a, b),
+                ),
+                "",
+            )
+            return F.struct(
+                F.when(n > 0, rebuilt).otherwise(t).alias("t"),
+                F.concat(s["n"], F.array(n)).alias("n"),
+            )
+
+        return _let(F.regexp_extract_all(t, F.lit(mp.pattern), F.lit(0)), with_found)
+
+    return _let(state, luhn if mp.luhn else plain)
+
+
+def mask_state(text: Column, passes: tuple[MaskPass, ...]) -> Column:
+    """Run ``passes`` in order over ``text``: struct(t, n) with the final text
+    and the per-pass counts; null when ``text`` is null."""
+    state = F.struct(text.alias("t"), F.array().cast("array<int>").alias("n"))
+    for mp in passes:
+        state = _step(state, mp)
+    return F.when(text.isNotNull(), state)
 
 
-def label_counts(passes: tuple[MaskPass, ...], count_cols: list[str]) -> dict[str, Column]:
-    """Per-label totals of the pass counts (passes sharing a label add up)."""
+def label_counts(passes: tuple[MaskPass, ...], counts: Column) -> Column:
+    """label -> count for the labels that fired (passes sharing a label add up)."""
     totals: dict[str, Column] = {}
-    for mp, c in zip(passes, count_cols):
-        totals[mp.label] = totals[mp.label] + F.col(c) if mp.label in totals else F.col(c)
-    return totals
+    for i, mp in enumerate(passes):
+        c = counts[i]
+        totals[mp.label] = totals[mp.label] + c if mp.label in totals else c
+    labels = list(dict.fromkeys(mp.label for mp in passes))
+    return F.map_filter(
+        F.map_from_arrays(
+            F.array(*[F.lit(lbl) for lbl in labels]),
+            F.array(*[totals[lbl] for lbl in labels]),
+        ),
+        lambda k, v: v > 0,
+    )
 
 
 def redact(
@@ -163,21 +177,13 @@ def redact(
     """Normalise and mask ``text``; add ``out_text`` and ``out_counts``
     (label -> count for labels that fired).  Null text gives nulls.  The raw
     text column is replaced by the masked one."""
-    work = "_masked"
-    staged = df.withColumn(work, normalize(F.col(text))).drop(text)
-    staged, cols = run_passes(staged, work, PASSES)
-    totals = label_counts(PASSES, cols)
-    counts = F.map_filter(
-        F.map_from_arrays(
-            F.array(*[F.lit(lbl) for lbl in LABELS]),
-            F.array(*[totals[lbl] for lbl in LABELS]),
-        ),
-        lambda k, v: v > 0,
+    state = "_state"
+    staged = df.withColumn(state, mask_state(normalize(F.col(text)), PASSES)).drop(text)
+    return staged.select(
+        *[c for c in staged.columns if c != state],
+        F.col(f"{state}.t").alias(out_text),
+        F.when(F.col(state).isNotNull(), label_counts(PASSES, F.col(f"{state}.n"))).alias(out_counts),
     )
-    out = staged.withColumn(
-        out_counts, F.when(F.col(work).isNotNull(), counts)
-    ).withColumnRenamed(work, out_text)
-    return out.drop(*cols)
 
 
 def normalized_texts(df: DataFrame, text: str = "text") -> DataFrame:
@@ -191,18 +197,23 @@ def mask_only(df: DataFrame, which: str, text: str = "text") -> tuple[DataFrame,
     """Normalise ``text`` and run only the passes named ``which`` (a key of
     ``PASS_BY_NAME``), keeping rows where any pass replaced something.
 
-    Rows are pre-filtered on the original (normalised) text matching any of
-    the passes' patterns: when the first pattern that matches is pass k, the
-    passes before it left the text unchanged and pass k replaces at least
-    one match, so the filter is exact (Luhn-gated cards fall through to the
-    NUMBER pass).
+    Rows are pre-filtered on the normalised text matching any of the passes'
+    patterns: when the first pattern that matches is pass k, the passes before
+    it left the text unchanged and pass k replaces at least one match, so the
+    filter is exact (Luhn-gated cards fall through to the NUMBER pass).
+    Returns the frame (with ``redacted``) and the per-pass count columns.
     """
     passes = PASS_BY_NAME[which]
-    staged = df.where(F.col(text).isNotNull()).withColumn("redacted", normalize(F.col(text)))
-    staged = staged.drop(text)
-    t = F.col("redacted")
+    staged = df.where(F.col(text).isNotNull()).withColumn("_norm", normalize(F.col(text)))
+    t = F.col("_norm")
     hit = F.lit(False)
     for mp in passes:
         hit = hit | (_gate(t, mp.needs) & t.rlike(mp.pattern))
-    staged = staged.where(hit)
-    return run_passes(staged, "redacted", passes)
+    staged = staged.where(hit).withColumn("_state", mask_state(t, passes)).drop(text, "_norm")
+    names = [f"_n{i}" for i in range(len(passes))]
+    out = staged.select(
+        *[c for c in staged.columns if c != "_state"],
+        F.col("_state.t").alias("redacted"),
+        *[F.col("_state.n")[i].alias(n) for i, n in enumerate(names)],
+    )
+    return out, names
