@@ -1,0 +1,20 @@
+"""Join helpers that broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a key-only side may have to be broadcast.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_checked(
+    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join with ``small`` broadcast when it holds at most ``max_rows`` rows;
+    beyond that, a shuffle join (adaptive execution splits skewed keys).
+    ``small`` should be a written table or cheap to count."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
