@@ -180,3 +180,46 @@ def eval_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
 def abstention_tradeoff(spark: SparkSession, base: str) -> DataFrame:
     lookup, b = _lookup(spark, base)
     return ev.abstention_tradeoff(lookup, b.results)
+
+
+def export_results_jsonl(spark: SparkSession, base: str) -> DataFrame:
+    """Write results as JSON Lines (every key present) and read them back."""
+    from shroud.sources.jsonl import read_jsonl, write_jsonl
+
+    path = fresh_path(spark, "results-export")
+    write_jsonl(Batch(spark, base).results, path)
+    return read_jsonl(spark, path, ops.RESULT_SCHEMA)
+
+
+def merge_results(spark: SparkSession, table_root: str, results: DataFrame, batch_id: str) -> bool:
+    """Merge a batch of results into the stored results table by sample_id
+    (replace or insert, never delete); a repeated batch id is a no-op."""
+    from shroud.sources.stored import KeyedTable
+
+    table = KeyedTable(spark, table_root, ["sample_id"], ops.RESULT_SCHEMA)
+    return table.merge(results.select(*ops.RESULT_COLUMNS), batch_id)
+
+
+def read_merged_results(spark: SparkSession, table_root: str) -> DataFrame:
+    from shroud.sources.stored import KeyedTable
+
+    return KeyedTable(spark, table_root, ["sample_id"], ops.RESULT_SCHEMA).read()
+
+
+def classify_pending(
+    spark: SparkSession, base: str, samples: DataFrame, table_root: str, run_id: str,
+    settings: ops.ClassifierSettings = SETTINGS,
+) -> DataFrame:
+    """Label the samples of ``samples`` that the results table does not hold
+    yet and append them as batch ``run_id``; finished samples are never sent
+    to the model again.  Returns the whole results table."""
+    from shroud.sources.stored import BatchTable
+
+    table = BatchTable(spark, table_root, ops.RESULT_SCHEMA)
+    done = table.read().select("sample_id")
+    pending = samples.join(done, "sample_id", "left_anti")
+    tax = taxonomy(spark, base)
+    checked = checked_replies(spark, base, tax)
+    masked = redacted_table(spark, base, pending)
+    table.append(results_from(spark, masked, checked, tax, settings), run_id)
+    return table.read()

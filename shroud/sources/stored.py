@@ -23,6 +23,11 @@ from shroud.session import fresh_path
 _LOG_SCHEMA = "version BIGINT, batch_id STRING"
 
 
+def schema_columns(spark: SparkSession, schema: str) -> list[str]:
+    """Column names of a DDL schema string."""
+    return spark.createDataFrame([], schema).columns
+
+
 def write_table(spark: SparkSession, df: DataFrame, name: str) -> str:
     """Write ``df`` as Parquet to a new folder; return the folder."""
     path = fresh_path(spark, name)
@@ -83,7 +88,7 @@ class KeyedTable:
             return False
         version = self._version()
         current = self.read()
-        columns = [c.split()[0] for c in self.schema.split(",")]
+        columns = schema_columns(self.spark, self.schema)
         if combine is None:
             merged = current.join(updates, self.key, "left_anti").unionByName(
                 updates.select(columns)
@@ -101,3 +106,51 @@ class KeyedTable:
             "append"
         ).parquet(f"{self.root}/_log")
         return True
+
+
+class BatchTable:
+    """A Parquet table grown one batch at a time.
+
+    Each batch is written to its own folder (rewritten whole if the batch is
+    replayed) and then recorded in the commit log; readers see only committed
+    batches.  ``committed(batch_id)`` lets a writer skip work for a batch that
+    is already stored, so a replayed micro-batch or a restarted job never
+    recomputes (or re-calls a model for) rows already written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema("batch_id STRING").parquet(f"{self.root}/_log")
+        except AnalysisException:
+            return self.spark.createDataFrame([], "batch_id STRING")
+
+    def committed(self, batch_id: str) -> bool:
+        return self._log().where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
+
+    def _path(self, batch_id: str) -> str:
+        return f"{self.root}/data/batch={batch_id}"
+
+    def append(self, rows: DataFrame, batch_id: str) -> bool:
+        """Store ``rows`` as batch ``batch_id``; False if already committed."""
+        if self.committed(batch_id):
+            return False
+        columns = schema_columns(self.spark, self.schema)
+        rows.select(columns).write.mode("overwrite").parquet(self._path(batch_id))
+        self.spark.createDataFrame([(batch_id,)], "batch_id STRING").write.mode("append").parquet(
+            f"{self.root}/_log"
+        )
+        return True
+
+    def read(self) -> DataFrame:
+        ids = self._log().select(F.col("batch_id").alias("batch")).distinct()
+        try:
+            data = self.spark.read.schema(f"{self.schema}, batch STRING").parquet(f"{self.root}/data")
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+        columns = schema_columns(self.spark, self.schema)
+        return data.join(ids, "batch", "left_semi").select(columns)
