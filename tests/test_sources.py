@@ -129,3 +129,18 @@ def test_ask_model_with_client(spark):
     ).collect()}
     assert res[1]["sensitivity"] == "PUBLIC" and res[2]["sensitivity"] == "PUBLIC"
     assert res[3]["call_error"] == "insufficient_credits"
+
+
+def test_fetch_page_retries_then_reports(tmp_path):
+    from shroud.sources.paged_api import fetch_page
+
+    good = tmp_path / "1.json"
+    good.write_text('{"page": 1, "total_pages": 1, "data": []}')
+    waits = []
+    ok = fetch_page(f"file://{good}", 1.0, sleep=waits.append)
+    assert ok.body is not None and ok.attempts == 1 and waits == []
+    missing = fetch_page(f"file://{tmp_path}/2.json", 1.0, sleep=waits.append)
+    assert missing.body is None and missing.attempts == 3 and waits == [0.5, 1.0]
+    (tmp_path / "3.json").write_text('{"page": 3, "data": [')
+    cut = fetch_page(f"file://{tmp_path}/3.json", 1.0, sleep=lambda s: None)
+    assert cut.body is None and cut.error == "invalid_json"
