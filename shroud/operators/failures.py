@@ -21,9 +21,10 @@ _EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def is_failed(status: Column) -> Column:
-    """True when ``status`` is 'failure' in any letter case; padded values,
-    other statuses and null are not failures (never null)."""
-    return F.coalesce(F.lower(status) == F.lit(FAILED_STATUS), F.lit(False))
+    """True when ``status`` is 'failure' in any letter case; padded values and
+    other statuses are false and null stays null (so filters on it let the
+    scan skip null statuses)."""
+    return F.lower(status) == F.lit(FAILED_STATUS)
 
 
 def event_time(dt: Column) -> Column:

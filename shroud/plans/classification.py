@@ -128,6 +128,16 @@ def review_queue(spark: SparkSession, base: str) -> DataFrame:
     return materialize(spark, ops.review_queue(Batch(spark, base).results), "review_queue")
 
 
+def review_backlog_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Samples entering the review queue per received day and reason, to size
+    human review."""
+    b = Batch(spark, base)
+    queue = ops.review_queue(b.results).join(b.samples.select("sample_id", "received_at"), "sample_id")
+    return queue.groupBy(F.to_date("received_at").alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("samples")
+    )
+
+
 def failed_calls(spark: SparkSession, base: str) -> DataFrame:
     b = Batch(spark, base)
     return ops.failed_calls(b.results, ops.replies_by_sample(b.checked))

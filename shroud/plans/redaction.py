@@ -159,36 +159,46 @@ def redaction_audit(spark: SparkSession, base: str) -> DataFrame:
     return audit_of(redacted_table(spark, base))
 
 
-def redaction_by_source(spark: SparkSession, base: str) -> DataFrame:
-    samples = distinct_samples(spark, base)
-    redacted = redacted_table(spark, base, samples)
-    sources = samples.select("sample_id", "source")
+def masked_by_group(samples: DataFrame, redacted: DataFrame, group: str) -> DataFrame:
+    """Masked values per ``group`` value (null is its own group) and label:
+    masked, samples with the label, and their share of the group's samples
+    with text."""
+    keys = samples.select("sample_id", group)
     per_label = (
         counts_of(redacted)
-        .join(sources, "sample_id")
-        .groupBy("source", "label")
+        .join(keys, "sample_id")
+        .groupBy(group, "label")
         .agg(
             F.sum("n").cast("bigint").alias("masked"),
             F.count_distinct("sample_id").alias("samples"),
         )
     )
-    per_source = (
+    per_group = (
         samples.where(F.col("text").isNotNull())
-        .groupBy("source")
+        .groupBy(group)
         .agg(F.count(F.lit(1)).alias("_texts"))
     )
-    return (
-        per_label.join(per_source, per_label["source"].eqNullSafe(per_source["source"]))
-        .select(
-            per_label["source"],
-            "label",
-            "masked",
-            "samples",
-            (F.col("samples") / F.col("_texts")).alias("share"),
-        )
+    return per_label.join(per_group, per_label[group].eqNullSafe(per_group[group])).select(
+        per_label[group],
+        "label",
+        "masked",
+        "samples",
+        (F.col("samples") / F.col("_texts")).alias("share"),
     )
 
 
+def redaction_by_source(spark: SparkSession, base: str) -> DataFrame:
+    samples = distinct_samples(spark, base)
+    return masked_by_group(samples, redacted_table(spark, base, samples), "source")
+
+
+def redaction_by_language(spark: SparkSession, base: str) -> DataFrame:
+    """Masked values per sample language and label, to compare how the
+    detectors fire on English and Spanish text."""
+    samples = distinct_samples(spark, base)
+    return masked_by_group(samples, redacted_table(spark, base, samples), "lang")
+
+
 def redacted_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
     samples = distinct_samples(spark, base)
     audit = audit_of(redacted_table(spark, base, samples)).join(

@@ -141,3 +141,50 @@ def test_plan_stays_linear_under_filters(spark, case_frame):
     per_chain = sum(not p.luhn for p in ops.PASSES) + 3
     assert plan.count("regexp_replace(") <= 2 * per_chain
     assert masked.count() == case_frame.where(F.col("text").isNotNull()).count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_reports_match_python(spark, request, which):
+    import math
+
+    base = request.getfixturevalue(which)
+    samples = {r["sample_id"]: r for r in plans.distinct_samples(spark, base).collect()}
+    masked = {sid: oracle.run(r["text"]) if r["text"] is not None else None
+              for sid, r in samples.items()}
+    counts = {(sid, lbl): n for sid, m in masked.items() if m for lbl, n in m[1].items()}
+    got = {(r["sample_id"], r["label"]): r["n"] for r in plans.redaction_counts(spark, base).collect()}
+    assert got == counts
+    totals = {}
+    for (sid, lbl), n in counts.items():
+        m, s = totals.get(lbl, (0, 0))
+        totals[lbl] = (m + n, s + 1)
+    got = {r["label"]: (r["masked"], r["samples"]) for r in plans.redaction_totals(spark, base).collect()}
+    assert got == totals
+    audit = {sid: (m[1], len(m[0])) for sid, m in masked.items() if m}
+    got = {r["sample_id"]: (dict(r["redactions"]), r["redacted_chars"])
+           for r in plans.redaction_audit(spark, base).collect()}
+    assert got == audit
+    for group, fn in [("source", plans.redaction_by_source), ("lang", plans.redaction_by_language)]:
+        texts, want = {}, {}
+        for sid, r in samples.items():
+            if r["text"] is not None:
+                texts[r[group]] = texts.get(r[group], 0) + 1
+        for (sid, lbl), n in counts.items():
+            key = (samples[sid][group], lbl)
+            m, s = want.get(key, (0, 0))
+            want[key] = (m + n, s + 1)
+        got = {(r[group], r["label"]): (r["masked"], r["samples"], r["share"])
+               for r in fn(spark, base).collect()}
+        assert got == {k: (m, s, s / texts[k[0]]) for k, (m, s) in want.items()}
+    lengths = {}
+    for sid, m in masked.items():
+        if m:
+            lengths.setdefault(samples[sid]["source"], []).append(len(m[0]))
+    for r in plans.redacted_length_quantiles(spark, base).collect():
+        vals = sorted(lengths[r["source"]])
+        n = len(vals)
+        assert r["n"] == n and r["total_chars"] == sum(vals)
+        for q, v in [(0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])]:
+            exact = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - exact) for k in ranks) <= max(0.01 * n, 0) + 1e-9, (q, v)
