@@ -61,9 +61,19 @@ def checked_boards(boards: DataFrame) -> DataFrame:
     return boards.withColumn("reason", reason).withColumn("bad_row", bad_row)
 
 
-def board_neighbour_counts(boards: DataFrame) -> DataFrame:
+def board_neighbour_counts(boards: DataFrame, strict: bool = False) -> DataFrame:
+    """Counts per board; invalid boards get a reason, or, when ``strict``,
+    fail the job."""
     checked = checked_boards(boards)
     valid = F.col("reason").isNull()
+    if strict:
+        checked = checked.withColumn(
+            "reason",
+            F.when(valid, F.col("reason")).otherwise(
+                F.raise_error(F.concat(F.lit("invalid board "), F.col("grid_id").cast("string"),
+                                       F.lit(": "), F.col("reason")))
+            ),
+        )
     return checked.select(
         "grid_id",
         F.when(valid, neighbour_board(F.col("board"))).alias("counts"),

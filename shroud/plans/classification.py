@@ -233,3 +233,22 @@ def classify_pending(
     masked = redacted_table(spark, base, pending)
     table.append(results_from(spark, masked, checked, tax, settings), run_id)
     return table.read()
+
+
+def classify_live(
+    spark: SparkSession,
+    base: str,
+    client_factory,
+    settings: ops.ClassifierSettings,
+    on_error: str = "record",
+) -> DataFrame:
+    """Label every distinct sample by calling a live model client on the
+    executors (one client per task); results are written once."""
+    tax = taxonomy(spark, base)
+    redacted = redacted_table(spark, base)
+    results = ops.classify_with_client(
+        redacted, tax, client_factory, settings,
+        check=lambda replies: check_replies(spark, replies, tax),
+        on_error=on_error,
+    )
+    return write_results(spark, results)

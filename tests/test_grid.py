@@ -134,3 +134,10 @@ def test_large_grid_edges(spark):
     got = {(r["row"], r["col"]): r["count"] for r in ops.large_grid_neighbour_counts(df).collect()}
     assert got == {(r, c): v for r, line in enumerate(brute([[1, 0, 0], [0, 0, 0], [0, 0, 1]]))
                    for c, v in enumerate(line)}
+
+
+def test_strict_mode_fails_on_bad_board(spark):
+    df = spark.createDataFrame([(1, [[0, 1]]), (2, [[0, 2]])], SCHEMA)
+    assert ops.board_neighbour_counts(df.where("grid_id = 1"), strict=True).count() == 1
+    with pytest.raises(Exception):
+        ops.board_neighbour_counts(df, strict=True).collect()

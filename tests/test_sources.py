@@ -144,3 +144,39 @@ def test_fetch_page_retries_then_reports(tmp_path):
     (tmp_path / "3.json").write_text('{"page": 3, "data": [')
     cut = fetch_page(f"file://{tmp_path}/3.json", 1.0, sleep=lambda s: None)
     assert cut.body is None and cut.error == "invalid_json"
+
+
+class RepairingClient:
+    """A scripted model (made up for the test): the first reply for 'twice' is
+    not JSON; a repair prompt (naming the error) gets a valid answer."""
+
+    def __init__(self, settings):
+        pass
+
+    def complete_json(self, system, user):
+        if "sample" not in user:
+            raise cls.ModelCallError("server_error")
+        if "twice" in user and "rejected" not in user:
+            return "Sure! here it is", 3
+        if "never" in user:
+            return "nope", 3
+        return json.dumps({"sensitivity": "RESTRICTED", "category": "PII", "risk_score": 90,
+                           "confidence": 0.9, "rationale": "r"}), 5
+
+
+def test_live_pipeline_repairs_once(spark):
+    tax = cls.Taxonomy(("PUBLIC", "RESTRICTED"), ("PII", "OTHER"))
+    settings = cls.ClassifierSettings(model="scripted", max_attempts=1)
+    masked = spark.createDataFrame(
+        [(1, "ok", {}), (2, "twice", {}), (3, "never", {"EMAIL": 1}), (4, None, None)],
+        "sample_id bigint, redacted string, redactions map<string,int>")
+    res = {r["sample_id"]: r for r in cls.classify_with_client(
+        masked, tax, RepairingClient, settings,
+        check=lambda replies: plans.check_replies(spark, replies, tax)).collect()}
+    assert set(res) == {1, 2, 3}
+    assert res[1]["error"] is None and res[2]["error"] is None
+    assert res[3]["sensitivity"] == "RESTRICTED" and res[3]["error"] == "invalid_json"
+    assert res[3]["needs_review"] is True
+    with pytest.raises(ValueError):
+        cls.classify_with_client(masked, tax, RepairingClient, settings, check=lambda r: r,
+                                 on_error="ignore")
