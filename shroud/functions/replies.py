@@ -85,10 +85,18 @@ def _lax_number(v: Column, string_shape: str) -> Column:
     )
 
 
-def parsed_answer(reply: Column) -> dict[str, Column]:
+def reply_fields(reply: Column) -> Column:
+    """The reply's top-level object as map<string, variant>; null unless the
+    reply parses as a JSON object."""
+    return F.try_variant_get(F.try_parse_json(reply), "$", "map<string,variant>")
+
+
+def parsed_answer(reply: Column, fields: Column | None = None) -> dict[str, Column]:
     """Columns of a parsed reply: ``json_ok``, ``schema_ok`` and the five
-    fields (meaningful only when both checks hold)."""
-    fields = F.try_variant_get(F.try_parse_json(reply), "$", "map<string,variant>")
+    fields (meaningful only when both checks hold).  Pass ``fields`` (a
+    column holding ``reply_fields(reply)``) to parse each reply only once."""
+    if fields is None:
+        fields = reply_fields(reply)
     keys_ok = F.array_sort(F.map_keys(fields)) == F.array(*[F.lit(k) for k in ANSWER_KEYS])
     texts_ok = F.lit(True)
     for k in ("sensitivity", "category", "rationale"):

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shroud.functions.regex import SPACE
-from shroud.functions.replies import parsed_answer
+from shroud.functions.replies import parsed_answer, reply_fields
 
 # The category a failed-closed sample gets, and its rationale.
 FAIL_CLOSED_CATEGORY = "OTHER"
@@ -153,25 +153,35 @@ def validate_replies(replies: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     ``replies`` (a ``response`` column).  The first failing check sets error:
     'invalid_json', 'schema', 'level' or 'category'.  Build and write the
     result inside ``last_key_wins``."""
-    p = parsed_answer(F.col("response"))
+    staged = replies.withColumn("_fields", reply_fields(F.col("response")))
+    p = parsed_answer(F.col("response"), F.col("_fields"))
+    checks = staged.select(
+        "*",
+        p["json_ok"].alias("_json_ok"),
+        p["schema_ok"].alias("_schema_ok"),
+        *[p[k].alias(f"_{k}") for k in ("sensitivity", "category", "risk_score", "confidence", "rationale")],
+    )
+    p = {k: F.col(f"_{k}") for k in
+         ("json_ok", "schema_ok", "sensitivity", "category", "risk_score", "confidence", "rationale")}
     error = (
         F.when(~p["json_ok"], F.lit("invalid_json"))
         .when(~p["schema_ok"], F.lit("schema"))
         .when(~p["sensitivity"].isin(*taxonomy.levels), F.lit("level"))
         .when(~p["category"].isin(*taxonomy.categories), F.lit("category"))
     )
-    staged = replies.withColumn("error", error).withColumn("valid", F.col("error").isNull())
+    staged = checks.withColumn("error", error).withColumn("valid", F.col("error").isNull())
     fields = ["sensitivity", "category", "risk_score", "confidence", "rationale"]
-    for name in fields:
-        staged = staged.withColumn(name, F.when(F.col("valid"), p[name]))
-    # The parsed values of off-taxonomy replies, for reporting offenders.
-    staged = staged.withColumn(
-        "offending",
-        F.when(F.col("error") == "level", p["sensitivity"]).when(
-            F.col("error") == "category", p["category"]
-        ),
-    )
-    return staged
+    out = staged.select(
+        *replies.columns,
+        "error",
+        "valid",
+        *[F.when(F.col("valid"), p[name]).alias(name) for name in fields],
+        # The parsed values of off-taxonomy replies, for reporting offenders.
+        F.when(F.col("error") == "level", p["sensitivity"])
+        .when(F.col("error") == "category", p["category"])
+        .alias("offending"),
+    )
+    return out
 
 
 def replies_by_sample(checked: DataFrame) -> DataFrame:

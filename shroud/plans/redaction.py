@@ -1,9 +1,10 @@
 """Masking jobs over the ``samples`` table.
 
 Samples are delivered at least once and copies are identical rows, so every
-job starts from one row per sample_id: a hash aggregation over whole rows
-collapses repeated deliveries on the map side before any shuffle (a sample
-delivered a million times never reaches one task as a million rows).  The
+job starts from one row per sample_id: the deduplication is a partial
+aggregation that collapses repeated deliveries on the map side before any
+shuffle (a sample delivered a million times never reaches one task as a
+million rows).  The
 deduplicated rows are then hash-spread over a fixed number of partitions,
 because masking is CPU-bound and adaptive execution would otherwise pack a
 small-in-bytes but costly input into a few tasks.
@@ -24,16 +25,17 @@ from shroud.sources.tables import read_table
 
 def text_partitions(spark: SparkSession) -> int:
     """Partitions for CPU-bound text work: the configured shuffle width, and at
-    least two tasks per core."""
+    least four tasks per core, because text lengths are skewed and a few long
+    texts would otherwise leave most cores idle behind one straggler."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, 2 * spark.sparkContext.defaultParallelism)
+    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
 
 
 def distinct_samples(spark: SparkSession, base: str) -> DataFrame:
     """One row per sample_id, spread for text work."""
     return (
         read_table(spark, base, "samples")
-        .dropDuplicates()
+        .dropDuplicates(["sample_id"])
         .repartition(text_partitions(spark), "sample_id")
     )
 
