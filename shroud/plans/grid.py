@@ -72,3 +72,24 @@ SELECT grid_id, height, width, cells, height::BIGINT * width - positions AS miss
         AND bad_positions = 0) AS valid
 FROM g
 """
+
+# Neighbour counts of valid large grids as a band self-join of the cells.
+LARGE_GRID_NEIGHBOUR_COUNTS_SQL = f"""
+WITH checks AS ({LARGE_GRID_VALIDATION_SQL}),
+cells AS (SELECT c.* FROM board_cells c JOIN checks k USING (grid_id) WHERE k.valid),
+mines AS (SELECT grid_id, row, col FROM cells WHERE value = 1),
+around AS (
+  SELECT c.grid_id, c.row, c.col, c.value, count(m.grid_id) AS n
+  FROM cells c LEFT JOIN mines m
+    ON m.grid_id = c.grid_id AND abs(m.row - c.row) <= 1 AND abs(m.col - c.col) <= 1
+   AND NOT (m.row = c.row AND m.col = c.col)
+  GROUP BY ALL
+)
+SELECT grid_id, row, col, CAST(CASE WHEN value = 1 THEN 9 ELSE n END AS INTEGER) AS count
+FROM around
+"""
+
+GRID_COUNT_HISTOGRAM_SQL = f"""
+SELECT grid_id, count, count(*)::BIGINT AS cells
+FROM ({LARGE_GRID_NEIGHBOUR_COUNTS_SQL}) GROUP BY ALL
+"""

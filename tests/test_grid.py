@@ -141,3 +141,10 @@ def test_strict_mode_fails_on_bad_board(spark):
     assert ops.board_neighbour_counts(df.where("grid_id = 1"), strict=True).count() == 1
     with pytest.raises(Exception):
         ops.board_neighbour_counts(df, strict=True).collect()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_large_grid_counts_match_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(plans.large_grid_neighbour_counts(spark, base), plans.LARGE_GRID_NEIGHBOUR_COUNTS_SQL, base)
+    assert_same(plans.grid_count_histogram(spark, base), plans.GRID_COUNT_HISTOGRAM_SQL, base)
