@@ -24,6 +24,7 @@ SETTINGS = ops.ClassifierSettings(model="recorded", confidence_threshold=0.55)
 
 
 def taxonomy(spark: SparkSession, base: str) -> ops.Taxonomy:
+    """The checked taxonomy, read to the driver (size-bounded)."""
     return ops.load_taxonomy(
         read_table(spark, base, "sensitivity_levels"), read_table(spark, base, "categories")
     )
@@ -41,10 +42,12 @@ def check_replies(spark: SparkSession, replies: DataFrame, tax: ops.Taxonomy) ->
 
 
 def recorded_replies(spark: SparkSession, base: str) -> DataFrame:
+    """Recorded model replies, one row per sample and attempt."""
     return read_table(spark, base, "model_answers").dropDuplicates(["sample_id", "attempt"])
 
 
 def checked_replies(spark: SparkSession, base: str, tax: ops.Taxonomy | None = None) -> DataFrame:
+    """Recorded replies validated and written once."""
     return check_replies(spark, recorded_replies(spark, base), tax or taxonomy(spark, base))
 
 
@@ -55,6 +58,7 @@ def results_from(
     tax: ops.Taxonomy,
     settings: ops.ClassifierSettings = SETTINGS,
 ) -> DataFrame:
+    """Labelling results for the masked samples of ``redacted`` from checked replies."""
     samples = redacted.where(F.col("redacted").isNotNull()).select("sample_id", "redactions")
     return ops.decide(samples, ops.replies_by_sample(checked), tax, settings)
 
@@ -84,16 +88,19 @@ class Batch:
 
 
 def load_taxonomy(spark: SparkSession, base: str) -> DataFrame:
+    """The checked taxonomy as rows, with the fail-closed level marked."""
     return ops.taxonomy_rows(
         read_table(spark, base, "sensitivity_levels"), read_table(spark, base, "categories")
     )
 
 
 def build_prompts(spark: SparkSession, base: str) -> DataFrame:
+    """System and user prompts per sample, holding only masked text wrapped as data."""
     return ops.prompts(redacted_table(spark, base), taxonomy(spark, base))
 
 
 def validate_answers(spark: SparkSession, base: str) -> DataFrame:
+    """Every arrived reply checked against the answer schema and taxonomy."""
     checked = checked_replies(spark, base)
     return checked.where(F.col("call_error").isNull()).select(
         "sample_id", "attempt", "valid", "error",
@@ -102,18 +109,22 @@ def validate_answers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def off_taxonomy_answers(spark: SparkSession, base: str) -> DataFrame:
+    """Levels and categories replies used outside the taxonomy, with counts."""
     return ops.off_taxonomy_answers(checked_replies(spark, base))
 
 
 def repair_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Samples whose first reply failed validation, with the repair outcome."""
     return ops.repair_requests(checked_replies(spark, base))
 
 
 def answer_error_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Share of replies per validation outcome and attempt."""
     return ops.answer_error_breakdown(checked_replies(spark, base))
 
 
 def risk_range_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Valid replies per level whose risk score lies outside the level's range."""
     return ops.risk_range_mismatches(
         checked_replies(spark, base), read_table(spark, base, "sensitivity_levels")
     )
@@ -125,6 +136,7 @@ def classify_samples(spark: SparkSession, base: str) -> DataFrame:
 
 
 def review_queue(spark: SparkSession, base: str) -> DataFrame:
+    """Samples a human must review (low confidence or failed closed), written as a table."""
     return materialize(spark, ops.review_queue(Batch(spark, base).results), "review_queue")
 
 
@@ -139,30 +151,36 @@ def review_backlog_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def failed_calls(spark: SparkSession, base: str) -> DataFrame:
+    """Samples whose deciding model call failed or is missing."""
     b = Batch(spark, base)
     return ops.failed_calls(b.results, ops.replies_by_sample(b.checked))
 
 
 def token_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Calls and tokens per attempt (first calls and repair calls)."""
     return ops.token_usage(Batch(spark, base).consumed())
 
 
 def batch_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Samples, masked values, review rows, failed calls and tokens of one batch."""
     b = Batch(spark, base)
     return ops.batch_summary(b.results, b.consumed())
 
 
 def level_spread(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled samples per level, every level present, in rank order."""
     return ops.level_spread(Batch(spark, base).results, read_table(spark, base, "sensitivity_levels"))
 
 
 def level_share_by_week(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly share of each level among labelled samples."""
     b = Batch(spark, base)
     received = b.samples.select("sample_id", "received_at")
     return ops.level_share_by_week(b.results, received, b.taxonomy)
 
 
 def confidence_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate confidence quantiles per level (failed-closed rows excluded)."""
     return ops.confidence_quantiles(Batch(spark, base).results)
 
 
@@ -172,22 +190,27 @@ def _lookup(spark: SparkSession, base: str) -> tuple[DataFrame, Batch]:
 
 
 def golden_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Each gold label with its sample's label and a status."""
     return _lookup(spark, base)[0]
 
 
 def evaluate_golden(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy of labelled levels against gold labels."""
     return ev.evaluate_golden(ev.require_complete(_lookup(spark, base)[0]))
 
 
 def evaluate_per_class(spark: SparkSession, base: str) -> DataFrame:
+    """Per-level true/false positives, false negatives, precision, recall, support."""
     return ev.evaluate_per_class(ev.require_complete(_lookup(spark, base)[0]))
 
 
 def eval_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of gold level against labelled level."""
     return ev.confusion_matrix(_lookup(spark, base)[0])
 
 
 def abstention_tradeoff(spark: SparkSession, base: str) -> DataFrame:
+    """Coverage and accuracy of accepted labels per review threshold."""
     lookup, b = _lookup(spark, base)
     return ev.abstention_tradeoff(lookup, b.results)
 
@@ -211,6 +234,7 @@ def merge_results(spark: SparkSession, table_root: str, results: DataFrame, batc
 
 
 def read_merged_results(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current content of a merged results table."""
     from shroud.sources.stored import KeyedTable
 
     return KeyedTable(spark, table_root, ["sample_id"], ops.RESULT_SCHEMA).read()

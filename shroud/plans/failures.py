@@ -24,38 +24,47 @@ def failure_report(spark: SparkSession, base: str, threshold: int = 3) -> DataFr
 
 
 def failed_events(spark: SparkSession, base: str) -> DataFrame:
+    """Event rows whose status is 'failure' in any letter case; repeats kept."""
     return ops.failed_events(read_table(spark, base, "ad_events"))
 
 
 def advertiser_display_names(spark: SparkSession, base: str) -> DataFrame:
+    """Each advertiser's 'first last' display name (null if a part is null)."""
     return ops.advertiser_display_names(read_table(spark, base, "advertisers"))
 
 
 def campaign_failure_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Failed events per existing campaign of an existing advertiser."""
     return ops.campaign_failure_counts(*_tables(spark, base))
 
 
 def advertiser_failure_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Failed-event totals for every advertiser with at least one failure."""
     return ops.advertiser_failure_counts(*_tables(spark, base))
 
 
 def unmatched_events(spark: SparkSession, base: str) -> DataFrame:
+    """Events the report's joins drop (unknown campaign or owner), per reason and campaign."""
     return ops.unmatched_events(*_tables(spark, base))
 
 
 def failure_rate_by_advertiser(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each advertiser's joined event rows that failed."""
     return ops.failure_rate_by_advertiser(*_tables(spark, base))
 
 
 def daily_failures(spark: SparkSession, base: str) -> DataFrame:
+    """Failed events per calendar day of the event time and campaign."""
     return ops.daily_failures(read_table(spark, base, "ad_events"))
 
 
 def daily_failing_campaigns_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct failing campaigns and exact failures per day."""
     return ops.daily_failing_campaigns_approx(read_table(spark, base, "ad_events"))
 
 
 def top_failing_campaigns(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` campaigns with the most failed events, ranked."""
     return ops.top_failing_campaigns(ops.campaign_failure_counts(*_tables(spark, base)), k)
 
 

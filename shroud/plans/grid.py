@@ -21,14 +21,17 @@ def board_neighbour_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def board_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Malformed boards with the first rule broken, written as a quarantine table."""
     return materialize(spark, ops.board_violations(_boards(spark, base)), "board_quarantine")
 
 
 def board_cells_from_boards(spark: SparkSession, base: str) -> DataFrame:
+    """One row per cell of every valid board."""
     return ops.board_cells(_boards(spark, base))
 
 
 def board_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Valid boards rebuilt from their cells, shape kept."""
     boards = _boards(spark, base)
     return ops.rebuild_boards(ops.board_cells(boards), ops.board_shapes(boards))
 
@@ -41,16 +44,19 @@ def large_grid_validation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def valid_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Cells of the grids the per-grid checks mark valid."""
     checks = large_grid_validation(spark, base)
     ids = checks.where(F.col("valid")).select("grid_id")
     return join_checked(read_table(spark, base, "board_cells"), ids, "grid_id", "left_semi")
 
 
 def large_grid_neighbour_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Neighbour-mine count for every cell of the valid large grids."""
     return ops.large_grid_neighbour_counts(valid_cells(spark, base))
 
 
 def grid_count_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Cells per neighbour count for every valid large grid."""
     return ops.grid_count_histogram(large_grid_neighbour_counts(spark, base))
 
 

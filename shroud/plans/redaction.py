@@ -60,6 +60,7 @@ def redact_samples(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalize_text(spark: SparkSession, base: str) -> DataFrame:
+    """NFKC form of each sample's text with zero-width characters removed."""
     return ops.normalized_texts(
         distinct_samples(spark, base).select("sample_id", "text")
     ).select("sample_id", "normalized", "changed")
@@ -71,42 +72,52 @@ def _single(spark: SparkSession, base: str, which: str) -> DataFrame:
 
 
 def redact_private_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Samples where PEM private-key blocks were masked, with the masked text."""
     return _single(spark, base, "private_keys")
 
 
 def redact_key_value_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Samples where keyword=value secrets were masked."""
     return _single(spark, base, "key_value_secrets")
 
 
 def redact_jwts(spark: SparkSession, base: str) -> DataFrame:
+    """Samples where JSON web tokens were masked."""
     return _single(spark, base, "jwts")
 
 
 def redact_api_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Samples where vendor-prefixed API keys were masked."""
     return _single(spark, base, "api_tokens")
 
 
 def redact_emails(spark: SparkSession, base: str) -> DataFrame:
+    """Samples where e-mail addresses were masked."""
     return _single(spark, base, "emails")
 
 
 def redact_ibans(spark: SparkSession, base: str) -> DataFrame:
+    """Samples where IBAN-shaped account numbers were masked."""
     return _single(spark, base, "ibans")
 
 
 def redact_generic_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Samples where long letter-and-digit strings were masked."""
     return _single(spark, base, "generic_secrets")
 
 
 def redact_ip_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """Samples where IPv4 addresses were masked."""
     return _single(spark, base, "ip_addresses")
 
 
 def redact_phones(spark: SparkSession, base: str) -> DataFrame:
+    """Samples where phone-like digit runs were masked."""
     return _single(spark, base, "phones")
 
 
 def redact_card_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Samples where card-shaped runs were masked: Luhn-valid as cards, others as numbers."""
     df, (cards, numbers) = ops.mask_only(
         distinct_samples(spark, base).select("sample_id", "text"), "card_numbers"
     )
@@ -116,6 +127,7 @@ def redact_card_numbers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def redact_national_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Samples where CUITs, DNIs and SSNs were masked, counted per kind."""
     df, (cuit, dni, ssn, ssn_bare) = ops.mask_only(
         distinct_samples(spark, base).select("sample_id", "text"), "national_ids"
     )
@@ -136,10 +148,12 @@ def counts_of(redacted: DataFrame) -> DataFrame:
 
 
 def redaction_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Masked values per sample and label."""
     return counts_of(redacted_table(spark, base))
 
 
 def totals_of(counts: DataFrame) -> DataFrame:
+    """Per-label totals of per-sample counts."""
     return counts.groupBy("label").agg(
         F.sum("n").cast("bigint").alias("masked"),
         F.count_distinct("sample_id").alias("samples"),
@@ -147,6 +161,7 @@ def totals_of(counts: DataFrame) -> DataFrame:
 
 
 def redaction_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Masked values and samples per label over the batch."""
     return totals_of(redaction_counts(spark, base))
 
 
@@ -158,6 +173,7 @@ def audit_of(redacted: DataFrame) -> DataFrame:
 
 
 def redaction_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per-sample label counts and masked length; carries no text."""
     return audit_of(redacted_table(spark, base))
 
 
@@ -190,6 +206,7 @@ def masked_by_group(samples: DataFrame, redacted: DataFrame, group: str) -> Data
 
 
 def redaction_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Masked values per sample source and label, with the share of that source's samples."""
     samples = distinct_samples(spark, base)
     return masked_by_group(samples, redacted_table(spark, base, samples), "source")
 
@@ -202,6 +219,7 @@ def redaction_by_language(spark: SparkSession, base: str) -> DataFrame:
 
 
 def redacted_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Exact count and total, approximate p50/p90/p99 of masked length per source."""
     samples = distinct_samples(spark, base)
     audit = audit_of(redacted_table(spark, base, samples)).join(
         samples.select("sample_id", "source"), "sample_id"
