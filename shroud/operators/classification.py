@@ -341,8 +341,14 @@ def ask_model(
 
     ``client_factory(settings)`` runs once per task and returns an object with
     ``complete_json(system, user) -> (content, total_tokens)`` that raises
-    ``ModelCallError`` on failure.  Calls in flight are bounded by the number
-    of running tasks; repartition ``requests`` to change it.
+    ``ModelCallError`` on failure.  The factory reads credentials on the
+    executor (from its environment or a secret store), so no key is ever a
+    literal in the plan.  Calls in flight are bounded by the number of running
+    tasks; repartition ``requests`` to change it.
+
+    Calls are paid and not idempotent: run with ``spark.speculation`` off and
+    write the returned table once (``classify_with_client`` does), because a
+    task that is retried after an executor loss repeats its calls.
     """
 
     def run(batches: Iterator) -> Iterator:
