@@ -214,27 +214,34 @@ def top_failing_campaigns(campaign_counts: DataFrame, k: int = 10) -> DataFrame:
 def ad_events_quality(campaigns: DataFrame, events: DataFrame) -> DataFrame:
     """Event rows per data problem; a row may count under several problems.
 
-    Events are first grouped into identical rows (one shuffle, partially
-    aggregated), and every problem is then a weighted sum over those groups.
+    Events are first grouped into identical rows (shuffled on all three
+    columns, so a hot campaign spreads by time and status) and every row-level
+    problem is a weighted sum over those groups.  Unknown campaigns are found
+    after a second, per-campaign partial aggregation, so only one row per
+    campaign meets the campaign table.
     """
     grouped = events.groupBy("campaign_id", "dt", "status").agg(
         F.count(F.lit(1)).alias("n")
     )
     dt, status, n = F.col("dt"), F.col("status"), F.col("n")
-    known = campaigns.select("campaign_id").withColumn("_known", F.lit(True))
-    flagged = grouped.join(known, "campaign_id", "left")
-    totals = flagged.agg(
+    row_level = grouped.agg(
         F.sum(F.when(dt.isNull(), n).otherwise(0)).alias("null_dt"),
         F.sum(F.when(dt.isNotNull() & event_time(dt).isNull(), n).otherwise(0)).alias("bad_dt"),
         F.sum(F.when(status.isNull(), n).otherwise(0)).alias("null_status"),
         F.sum(
             F.when(status.isNotNull() & ~status.isin("success", "failure"), n).otherwise(0)
         ).alias("other_status"),
-        F.sum(F.when(F.col("_known").isNull(), n).otherwise(0)).alias("unknown_campaign"),
         F.sum(n - 1).alias("repeat"),
     )
-    problems = ["null_dt", "bad_dt", "null_status", "other_status", "unknown_campaign", "repeat"]
+    per_campaign = grouped.groupBy("campaign_id").agg(F.sum("n").alias("n"))
+    unknown = per_campaign.join(campaigns.select("campaign_id"), "campaign_id", "left_anti").agg(
+        F.sum("n").alias("rows")
+    )
+    problems = ["null_dt", "bad_dt", "null_status", "other_status", "repeat"]
     stack = "stack({}, {}) as (problem, rows)".format(
-        len(problems), ", ".join(f"'{p}', coalesce(cast({p} as bigint), 0L)" for p in problems)
+        len(problems), ", ".join(f"'{p}', cast({p} as bigint)" for p in problems)
+    )
+    rows = row_level.selectExpr(stack).unionByName(
+        unknown.select(F.lit("unknown_campaign").alias("problem"), F.col("rows").cast("bigint"))
     )
-    return totals.selectExpr(stack)
+    return rows.select("problem", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
