@@ -35,6 +35,8 @@ class MaskPass:
     needs: tuple[str, ...] = ()
     # Replace only candidates whose digits pass the Luhn mod-10 check.
     luhn: bool = False
+    # Every match holds a decimal digit, so texts without one skip the pass.
+    digits: bool = False
 
     @property
     def placeholder(self) -> str:
@@ -48,16 +50,16 @@ PASSES: tuple[MaskPass, ...] = (
     MaskPass("JWT", P.JWT, needs=("eyJ",)),
     MaskPass("TOKEN", P.API_TOKEN),
     MaskPass("EMAIL", P.EMAIL, needs=("@",)),
-    MaskPass("IBAN", P.IBAN),
-    MaskPass("SECRET", P.GENERIC_SECRET),
-    MaskPass("CARD", P.CARD_CANDIDATE, luhn=True),
-    MaskPass("NUMBER", P.CARD_CANDIDATE),
-    MaskPass("CUIT", P.CUIT, needs=("-",)),
-    MaskPass("DNI", P.DNI),
-    MaskPass("SSN", P.SSN, needs=("-",)),
-    MaskPass("SSN", P.SSN_BARE),
-    MaskPass("IP", P.IPV4, needs=(".",)),
-    MaskPass("PHONE", P.PHONE),
+    MaskPass("IBAN", P.IBAN, digits=True),
+    MaskPass("SECRET", P.GENERIC_SECRET, digits=True),
+    MaskPass("CARD", P.CARD_CANDIDATE, luhn=True, digits=True),
+    MaskPass("NUMBER", P.CARD_CANDIDATE, digits=True),
+    MaskPass("CUIT", P.CUIT, needs=("-",), digits=True),
+    MaskPass("DNI", P.DNI, digits=True),
+    MaskPass("SSN", P.SSN, needs=("-",), digits=True),
+    MaskPass("SSN", P.SSN_BARE, digits=True),
+    MaskPass("IP", P.IPV4, needs=(".",), digits=True),
+    MaskPass("PHONE", P.PHONE, digits=True),
 )
 
 # Labels of the redaction counts, in pass order (SECRET and SSN fire twice).
@@ -101,18 +103,19 @@ def _let(value: Column, body) -> Column:
 
 
 def _step(state: Column, mp: MaskPass) -> Column:
-    """One pass over ``state`` = struct(t: text, n: array of pass counts)."""
+    """One pass over ``state`` = struct(t: text, n: array of pass counts,
+    d: whether the input text held a decimal digit)."""
 
     def plain(s: Column) -> Column:
         t = s["t"]
-        count = F.when(_gate(t, mp.needs), F.regexp_count(t, F.lit(mp.pattern))).otherwise(
-            F.lit(0)
-        ).cast("int")
+        gate = _gate(t, mp.needs) & (s["d"] if mp.digits else F.lit(True))
+        count = F.when(gate, F.regexp_count(t, F.lit(mp.pattern))).otherwise(F.lit(0)).cast("int")
         return _let(count, lambda n: F.struct(
             F.when(n > 0, F.regexp_replace(t, F.lit(mp.pattern), mp.placeholder))
             .otherwise(t)
             .alias("t"),
             F.concat(s["n"], F.array(n)).alias("n"),
+            s["d"].alias("d"),
         ))
 
     def luhn(s: Column) -> Column:
@@ -136,17 +139,27 @@ def _step(state: Column, mp: MaskPass) -> Column:
             return F.struct(
                 F.when(n > 0, rebuilt).otherwise(t).alias("t"),
                 F.concat(s["n"], F.array(n)).alias("n"),
+                s["d"].alias("d"),
             )
 
-        return _let(F.regexp_extract_all(t, F.lit(mp.pattern), F.lit(0)), with_found)
+        found = F.when(s["d"], F.regexp_extract_all(t, F.lit(mp.pattern), F.lit(0))).otherwise(
+            F.array().cast("array<string>")
+        )
+        return _let(found, with_found)
 
     return _let(state, luhn if mp.luhn else plain)
 
 
 def mask_state(text: Column, passes: tuple[MaskPass, ...]) -> Column:
-    """Run ``passes`` in order over ``text``: struct(t, n) with the final text
-    and the per-pass counts; null when ``text`` is null."""
-    state = F.struct(text.alias("t"), F.array().cast("array<int>").alias("n"))
+    """Run ``passes`` in order over ``text``: struct(t, n, d) with the final
+    text and the per-pass counts; null when ``text`` is null.  ``d`` records
+    whether the input held a decimal digit; masking never adds digits, so
+    passes whose matches need one are skipped for texts without."""
+    state = F.struct(
+        text.alias("t"),
+        F.array().cast("array<int>").alias("n"),
+        text.rlike(r"\p{Nd}").alias("d"),
+    )
     for mp in passes:
         state = _step(state, mp)
     return F.when(text.isNotNull(), state)
