@@ -71,14 +71,29 @@ def write_results(spark: SparkSession, results: DataFrame) -> DataFrame:
 
 
 class Batch:
-    """One classification batch: taxonomy, checked replies and written results."""
-
-    def __init__(self, spark: SparkSession, base: str, settings: ops.ClassifierSettings = SETTINGS):
+    """One classification batch: taxonomy, checked replies and written results.
+
+    ``only`` (a frame of sample_ids) restricts the batch to those samples
+    before any masking or reply checking; a sample's result depends only on
+    its own text and replies, so the restricted results equal the full
+    batch's rows for those ids.
+    """
+
+    def __init__(
+        self, spark: SparkSession, base: str, settings: ops.ClassifierSettings = SETTINGS,
+        only: DataFrame | None = None,
+    ):
         self.spark, self.base, self.settings = spark, base, settings
         self.taxonomy = taxonomy(spark, base)
-        self.samples = distinct_samples(spark, base)
+        samples = distinct_samples(spark, base)
+        replies = recorded_replies(spark, base)
+        if only is not None:
+            ids = only.select("sample_id").distinct()
+            samples = samples.join(ids, "sample_id", "left_semi")
+            replies = replies.join(ids, "sample_id", "left_semi")
+        self.samples = samples
         self.redacted = redacted_table(spark, base, self.samples)
-        self.checked = checked_replies(spark, base, self.taxonomy)
+        self.checked = check_replies(spark, replies, self.taxonomy)
         self.results = write_results(
             spark, results_from(spark, self.redacted, self.checked, self.taxonomy, settings)
         )
@@ -185,8 +200,10 @@ def confidence_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _lookup(spark: SparkSession, base: str) -> tuple[DataFrame, Batch]:
-    b = Batch(spark, base)
-    return ev.golden_lookup(read_table(spark, base, "golden_labels"), b.results), b
+    """Gold rows joined to the labels of just the gold samples."""
+    gold = read_table(spark, base, "golden_labels")
+    b = Batch(spark, base, only=gold)
+    return ev.golden_lookup(gold, b.results), b
 
 
 def golden_lookup(spark: SparkSession, base: str) -> DataFrame:
