@@ -83,26 +83,34 @@ def _blank(c: Column) -> Column:
 
 
 def taxonomy_problems(levels: DataFrame, categories: DataFrame) -> list[str]:
-    """Reasons the taxonomy is unusable (empty list when it is fine)."""
-    lv = levels.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("level").alias("names"),
-        F.count_if(_blank(F.col("level"))).alias("blank"),
-        F.count_distinct("rank").alias("ranks"),
-        F.count_if(F.col("rank").isNull()).alias("null_rank"),
-        F.max("rank").alias("top"),
-    ).first()
-    cat = categories.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("category").alias("names"),
-        F.count_if(_blank(F.col("category"))).alias("blank"),
-    ).first()
+    """Reasons the taxonomy is unusable (empty list when it is fine).  One
+    job: both tables are checked in a single aggregation."""
+    entries = levels.select(
+        F.lit("level").alias("kind"), F.col("level").alias("name"), F.col("rank")
+    ).unionByName(
+        categories.select(
+            F.lit("category").alias("kind"), F.col("category").alias("name"),
+            F.lit(0).alias("rank"),
+        )
+    )
+    stats = {
+        r["kind"]: r
+        for r in entries.groupBy("kind").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_distinct("name").alias("names"),
+            F.count_if(_blank(F.col("name"))).alias("blank"),
+            F.count_distinct("rank").alias("ranks"),
+            F.count_if(F.col("rank").isNull()).alias("null_rank"),
+        ).collect()
+    }
+    empty = {"n": 0, "names": 0, "blank": 0, "ranks": 0, "null_rank": 0}
+    lv, cat = stats.get("level", empty), stats.get("category", empty)
     problems = []
     if lv["n"] == 0:
         problems.append("no sensitivity levels")
     if lv["blank"]:
         problems.append("a level name is null or blank")
-    if lv["names"] != lv["n"] - lv["blank"] or (lv["blank"] > 1):
+    if lv["names"] != lv["n"] - lv["blank"] or lv["blank"] > 1:
         problems.append("a level name repeats")
     if lv["null_rank"] or lv["ranks"] != lv["n"]:
         problems.append("level ranks are not distinct")
@@ -143,8 +151,14 @@ def taxonomy_rows(levels: DataFrame, categories: DataFrame) -> DataFrame:
 def load_taxonomy(levels: DataFrame, categories: DataFrame) -> Taxonomy:
     """Check the taxonomy tables and read them (bounded in size) to the driver."""
     check_taxonomy(levels, categories)
-    lv = [r["level"] for r in levels.orderBy("rank").select("level").collect()]
-    cats = [r["category"] for r in categories.select("category").collect()]
+    rows = (
+        levels.select(F.lit(0).alias("kind"), "rank", F.col("level").alias("name"))
+        .unionByName(categories.select(F.lit(1).alias("kind"), F.lit(0).alias("rank"),
+                                       F.col("category").alias("name")))
+        .collect()
+    )
+    lv = [r["name"] for r in sorted((r for r in rows if r["kind"] == 0), key=lambda r: r["rank"])]
+    cats = [r["name"] for r in rows if r["kind"] == 1]
     return Taxonomy(tuple(lv), tuple(cats))
 
 
