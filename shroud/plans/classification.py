@@ -133,6 +133,25 @@ def repair_requests(spark: SparkSession, base: str) -> DataFrame:
     return ops.repair_requests(checked_replies(spark, base))
 
 
+def repair_effectiveness(spark: SparkSession, base: str) -> DataFrame:
+    """Per first-reply error: repair calls, answered and valid repairs, and the
+    tokens the repair calls cost."""
+    checked = checked_replies(spark, base)
+    first = checked.where(
+        (F.col("attempt") == 1) & F.col("call_error").isNull() & ~F.col("valid")
+    ).select("sample_id", "error")
+    second = checked.where(F.col("attempt") == 2).select(
+        "sample_id", F.col("call_error").alias("_ce"), F.col("valid").alias("_ok"),
+        F.col("total_tokens").alias("_tokens"),
+    )
+    return first.join(second, "sample_id", "left").groupBy("error").agg(
+        F.count(F.lit(1)).alias("repairs"),
+        F.count_if(F.col("_ok").isNotNull() & F.col("_ce").isNull()).alias("answered"),
+        F.count_if(F.coalesce(F.col("_ok"), F.lit(False))).alias("valid"),
+        F.sum(F.coalesce(F.col("_tokens"), F.lit(0))).cast("bigint").alias("tokens"),
+    )
+
+
 def answer_error_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Share of replies per validation outcome and attempt."""
     return ops.answer_error_breakdown(checked_replies(spark, base))

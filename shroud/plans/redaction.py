@@ -218,6 +218,25 @@ def redaction_by_language(spark: SparkSession, base: str) -> DataFrame:
     return masked_by_group(samples, redacted_table(spark, base, samples), "lang")
 
 
+def masking_by_week(spark: SparkSession, base: str) -> DataFrame:
+    """Masked values per received week (Monday) and label, per thousand samples
+    with text that week, to see new kinds of sensitive data arrive."""
+    samples = distinct_samples(spark, base)
+    week = F.to_date(F.date_trunc("week", F.col("received_at")))
+    weeks = samples.where(F.col("text").isNotNull()).select("sample_id", week.alias("week"))
+    per_label = (
+        counts_of(redacted_table(spark, base, samples))
+        .join(weeks, "sample_id")
+        .groupBy("week", "label")
+        .agg(F.sum("n").cast("bigint").alias("masked"), F.count(F.lit(1)).alias("samples"))
+    )
+    per_week = weeks.groupBy("week").agg(F.count(F.lit(1)).alias("_texts"))
+    return per_label.join(per_week, "week").select(
+        "week", "label", "masked", "samples",
+        (F.col("masked") * 1000.0 / F.col("_texts")).alias("per_thousand"),
+    )
+
+
 def redacted_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Exact count and total, approximate p50/p90/p99 of masked length per source."""
     samples = distinct_samples(spark, base)

@@ -245,3 +245,25 @@ def test_abstention_matches_review_queue(spark, sf001):
     queued = ops.review_queue(results).select("sample_id")
     not_queued = ok_ids.join(queued, "sample_id", "left_anti").count()
     assert rows[0.55]["accepted"] == not_queued
+
+
+def test_repair_effectiveness_matches_python(spark, odd):
+    tax = plans.taxonomy(spark, odd)
+    replies = {}
+    for r in plans.recorded_replies(spark, odd).collect():
+        err = None
+        if r["call_error"] is None:
+            err, _ = oracle.check(r["response"], tax.levels, tax.categories)
+        replies[(r["sample_id"], r["attempt"])] = (r["call_error"], err, r["total_tokens"])
+    want = {}
+    for (sid, att), (ce, err, _) in replies.items():
+        if att != 1 or ce is not None or err is None:
+            continue
+        second = replies.get((sid, 2))
+        n, a, v, t = want.get(err, (0, 0, 0, 0))
+        answered = second is not None and second[0] is None
+        want[err] = (n + 1, a + answered, v + (answered and second[1] is None),
+                     t + ((second[2] or 0) if second else 0))
+    got = {r["error"]: (r["repairs"], r["answered"], r["valid"], r["tokens"])
+           for r in plans.repair_effectiveness(spark, odd).collect()}
+    assert got == want

@@ -188,3 +188,22 @@ def test_reports_match_python(spark, request, which):
             exact = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - exact) for k in ranks) <= max(0.01 * n, 0) + 1e-9, (q, v)
+
+
+def test_masking_by_week_matches_python(spark, odd):
+    import datetime as dt
+
+    samples = {r["sample_id"]: r for r in plans.distinct_samples(spark, odd).collect()}
+    texts, want = {}, {}
+    for sid, r in samples.items():
+        if r["text"] is None:
+            continue
+        d = r["received_at"].date()
+        week = d - dt.timedelta(days=d.weekday())
+        texts[week] = texts.get(week, 0) + 1
+        for lbl, n in oracle.run(r["text"])[1].items():
+            m, s = want.get((week, lbl), (0, 0))
+            want[(week, lbl)] = (m + n, s + 1)
+    got = {(r["week"], r["label"]): (r["masked"], r["samples"], r["per_thousand"])
+           for r in plans.masking_by_week(spark, odd).collect()}
+    assert got == {k: (m, s, m * 1000.0 / texts[k[0]]) for k, (m, s) in want.items()}
