@@ -17,7 +17,8 @@ from shroud.operators import evaluation as ev
 from shroud.functions.replies import last_key_wins
 from shroud.plans.redaction import distinct_samples, redacted_table
 from shroud.session import fresh_path
-from shroud.sources.stored import materialize
+from shroud.sources.jsonl import read_jsonl, write_jsonl
+from shroud.sources.stored import BatchTable, KeyedTable, materialize
 from shroud.sources.tables import read_table
 
 SETTINGS = ops.ClassifierSettings(model="recorded", confidence_threshold=0.55)
@@ -253,8 +254,6 @@ def abstention_tradeoff(spark: SparkSession, base: str) -> DataFrame:
 
 def export_results_jsonl(spark: SparkSession, base: str) -> DataFrame:
     """Write results as JSON Lines (every key present) and read them back."""
-    from shroud.sources.jsonl import read_jsonl, write_jsonl
-
     path = fresh_path(spark, "results-export")
     write_jsonl(Batch(spark, base).results, path)
     return read_jsonl(spark, path, ops.RESULT_SCHEMA)
@@ -263,16 +262,12 @@ def export_results_jsonl(spark: SparkSession, base: str) -> DataFrame:
 def merge_results(spark: SparkSession, table_root: str, results: DataFrame, batch_id: str) -> bool:
     """Merge a batch of results into the stored results table by sample_id
     (replace or insert, never delete); a repeated batch id is a no-op."""
-    from shroud.sources.stored import KeyedTable
-
     table = KeyedTable(spark, table_root, ["sample_id"], ops.RESULT_SCHEMA)
     return table.merge(results.select(*ops.RESULT_COLUMNS), batch_id)
 
 
 def read_merged_results(spark: SparkSession, table_root: str) -> DataFrame:
     """The current content of a merged results table."""
-    from shroud.sources.stored import KeyedTable
-
     return KeyedTable(spark, table_root, ["sample_id"], ops.RESULT_SCHEMA).read()
 
 
@@ -283,8 +278,6 @@ def classify_pending(
     """Label the samples of ``samples`` that the results table does not hold
     yet and append them as batch ``run_id``; finished samples are never sent
     to the model again.  Returns the whole results table."""
-    from shroud.sources.stored import BatchTable
-
     table = BatchTable(spark, table_root, ops.RESULT_SCHEMA)
     done = table.read().select("sample_id")
     pending = samples.join(done, "sample_id", "left_anti")

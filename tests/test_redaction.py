@@ -207,3 +207,23 @@ def test_masking_by_week_matches_python(spark, odd):
     got = {(r["week"], r["label"]): (r["masked"], r["samples"], r["per_thousand"])
            for r in plans.masking_by_week(spark, odd).collect()}
     assert got == {k: (m, s, m * 1000.0 / texts[k[0]]) for k, (m, s) in want.items()}
+
+
+def test_hostile_texts_stay_linear(spark):
+    import time
+
+    # Made-up worst cases: long runs that almost look like an address or key block.
+    texts = [
+        "a" * 200_000 + "@",
+        "a." * 100_000 + "@x",
+        "-----BEGIN RSA PRIVATE KEY-----\n" * 5_000,
+        "1" * 150_000,
+        "1 " * 100_000,
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "sample_id bigint, text string")
+    start = time.time()
+    got = {r["sample_id"]: r for r in plans.redacted_samples(df).collect()}
+    assert time.time() - start < 120
+    assert got[0]["redacted"] == texts[0] and got[0]["redactions"] == {}
+    assert got[2]["redactions"] == {}
+    assert "PHONE" not in got[3]["redactions"]
