@@ -4,8 +4,9 @@ A reply must be exactly one JSON value (white space around it allowed; a
 repeated key keeps its last value) holding an object with exactly the keys
 sensitivity, category, risk_score, confidence and rationale.  Text fields
 must be JSON strings; risk_score an integer 0..100 (whole-valued numbers,
-integer strings and booleans accepted); confidence a number 0..1 (numeric
-strings and booleans accepted).
+integer strings, also with an all-zero fraction, and booleans accepted);
+confidence a number 0..1 (numeric strings and booleans accepted).  Strings
+may carry surrounding white space and underscores between digits.
 
 Spark's ``try_parse_json`` ignores text after the first value, so the reply
 is also parsed wrapped in an array with a closing sentinel: only a reply that
@@ -20,11 +21,19 @@ from contextlib import contextmanager
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from shroud.functions.regex import SPACE
+
 # The answer's keys, sorted.
 ANSWER_KEYS = ("category", "confidence", "rationale", "risk_score", "sensitivity")
 _SENTINELS = ("shroud:end:a9f3", "shroud:end:4c7e")
-_NUMERIC = r"^[ \t\n\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r]*$"
-_INTEGER = r"^[ \t\n\r]*[+-]?[0-9]+[ \t\n\r]*$"
+# Digit runs may hold single underscores between digits, as in "1_000".
+_DIGITS = r"[0-9]+(?:_[0-9]+)*"
+# A number written in a string: optional sign, decimal or exponent form.
+_NUMERIC = (
+    f"^{SPACE}*[+-]?(?:{_DIGITS}\\.?(?:{_DIGITS})?|\\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?{SPACE}*$"
+)
+# An integer written in a string; an all-zero fraction ("100.0") is allowed.
+_INTEGER = f"^{SPACE}*[+-]?{_DIGITS}(?:\\.0+)?{SPACE}*$"
 
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
@@ -80,7 +89,13 @@ def _lax_number(v: Column, string_shape: str) -> Column:
     text = F.try_variant_get(v, "$", "string")
     return (
         F.when(kind == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), 1.0).otherwise(0.0))
-        .when(kind == "STRING", F.when(text.rlike(string_shape), F.trim(text).cast("double")))
+        .when(
+            kind == "STRING",
+            F.when(
+                text.rlike(string_shape),
+                F.regexp_replace(text, f"{SPACE}|_", "").cast("double"),
+            ),
+        )
         .when(_is_number(kind), F.try_variant_get(v, "$", "double"))
     )
 

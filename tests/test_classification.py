@@ -43,6 +43,13 @@ REPLIES = [
     _answer(risk_score=101),
     _answer(risk_score=90.5),
     _answer(risk_score="90"),
+    _answer(risk_score="100.0"),
+    _answer(risk_score=" 7.000 "),
+    _answer(risk_score="7."),
+    _answer(risk_score="1e2"),
+    _answer(risk_score="5_0"),
+    _answer(confidence="0.0_5"),
+    _answer(confidence=".5"),
     _answer(risk_score=90.0),
     _answer(risk_score=True),
     _answer(risk_score=None),
