@@ -12,6 +12,7 @@ to see supplementary letters and digits whole.
 from __future__ import annotations
 
 import sys
+import unicodedata
 
 WORD = r"[\p{L}\p{N}_]"
 DIGIT = r"\p{Nd}"
@@ -41,3 +42,10 @@ def _class_body(codepoints: list[int]) -> str:
 # Unicode white space: every code point that Python's str.isspace() accepts.
 SPACE_CHARS = _class_body([c for c in range(sys.maxunicode + 1) if chr(c).isspace()])
 SPACE = f"[{SPACE_CHARS}]"
+
+
+# Every Unicode decimal digit, and the ASCII digit of the same value, for
+# reading digits of any script as numbers.
+_DECIMALS = [c for c in range(sys.maxunicode + 1) if chr(c).isdecimal() and c > 0x7F]
+UNICODE_DIGITS = "".join(chr(c) for c in _DECIMALS)
+ASCII_VALUES = "".join(str(unicodedata.decimal(chr(c))) for c in _DECIMALS)

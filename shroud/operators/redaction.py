@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shroud.functions import patterns as P
+from shroud.functions.regex import ASCII_VALUES, UNICODE_DIGITS
 from shroud.functions.text import normalize
 
 
@@ -88,7 +89,8 @@ def _gate(text: Column, needs: tuple[str, ...]) -> Column:
 
 
 def _luhn_ok(candidate: Column) -> Column:
-    digits = F.regexp_replace(candidate, "[ -]", "")
+    """Luhn check of a candidate's digits, read as numbers in any script."""
+    digits = F.translate(F.regexp_replace(candidate, "[ -]", ""), UNICODE_DIGITS, ASCII_VALUES)
     return F.call_function("luhn_check", digits)
 
 

@@ -60,6 +60,7 @@ CASES = [
     ("x\U0001D400123456789", None),
     ("tab\x1ftoken\x1c=\x1dvalue", "SECRET"),
     ("٣٣٣-٣٣-٣٣٣٣ arabic digits", "SSN"),
+    ("card \U000104A04111 1111 1111 1111 end", "CARD"),
 ]
 
 
@@ -96,7 +97,7 @@ def test_built_cases_expected_labels(spark, case_frame):
 
 
 def test_phone_keeps_parenthesised_prefix(spark, case_frame):
-    row = plans.redacted_samples(case_frame).where("sample_id = 30").first()
+    row = plans.redacted_samples(case_frame).where("sample_id = 30").first()  # the phone case
     assert row["redacted"] == "call +1 (743) [REDACTED_PHONE] now"
 
 
