@@ -8,7 +8,7 @@ models that did not see the document, as they will when new texts are judged.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -148,6 +148,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str
     return docs.select("doc_id", "text").join(chosen, "doc_id").withColumnRenamed("doc_id", "id")
 
 
+def judging(chain: Chain) -> Callable[[pa.Array], np.ndarray]:
+    """A function that gives a row of probabilities for each text."""
+    number = chain.features
+    known = Remembered(lambda chunk: tuple(number[f] for f in chunk_features(chunk) if f in number))
+
+    def told(texts: pa.Array) -> np.ndarray:
+        found = [set().union(*map(known.__getitem__, (t or "").lower().split())) for t in texts.to_pylist()]
+        rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        features = np.fromiter((i for f in found for i in f), "i8", len(rows))
+        return chain.probabilities(rows, features, len(found))
+
+    return told
+
+
 def judge(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: ``doc_id``, ``<category>_probability`` for each
     category of the chain, and ``toxic``: whether the last one is over ``threshold``.
@@ -159,19 +173,27 @@ def judge(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFr
     names = [f"{c}_probability" for c in chain.categories]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = chain.features
-        known = Remembered(lambda chunk: tuple(number[f] for f in chunk_features(chunk) if f in number))
+        probabilities = judging(chain)
         for batch in batches:
-            found = [set().union(*map(known.__getitem__, (t or "").lower().split())) for t in batch.column(1).to_pylist()]
-            rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            features = np.fromiter((i for f in found for i in f), "i8", len(rows))
-            told = chain.probabilities(rows, features, len(found))
+            told = probabilities(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, told.T), pa.array(told[:, -1] > threshold)], ["doc_id", *names, "toxic"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {', '.join(f'{n} double' for n in names)}, toxic boolean")
 
 
+def without_toxic(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, whole, that :func:`judge` does not find toxic."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        probabilities = judging(chain)
+        for batch in batches:
+            yield batch.filter(pa.array(probabilities(batch.column(at))[:, -1] <= threshold))
+
+    at = docs.columns.index("text")
+    return docs.mapInArrow(run, docs.schema)
+
+
 def judge_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document judged by a chain learned from the labelled ones."""
     docs = read(spark, base, "documents", "doc_id", "text")
