@@ -24,7 +24,7 @@ from shroud.llm.tables import read, written
 
 HELD_PARTS = 10  # one part in so many of the documents is not learned from
 COUNTED = 400_000  # distinct tokens that a task counts before it hands them on
-FREQUENT = 300_000  # the most frequent tokens, which tasks look up by themselves
+FREQUENT = 200_000  # the most frequent tokens, which tasks look up by themselves
 UNSEEN = 0.1  # added to every count
 LN10 = log(10)
 

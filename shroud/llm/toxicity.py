@@ -24,7 +24,7 @@ CATEGORIES = ("quality", "toxic")  # in the order of the chain
 SAMPLE = 10_000  # labelled documents to learn from
 FOLDS = 3
 MIN_TEXTS = 5  # sampled texts that must have a feature
-TELLING = 400  # features of each category: those that tell most about it
+TELLING = 200  # features of each category: those that tell most about it
 RIDGE = 1.0
 THRESHOLD = 0.5
 RUNS = re.compile(r"\w+|[^\w\s]+")
@@ -97,9 +97,9 @@ class Chain:
 
 def telling(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The features whose share among texts of the category stands out most."""
-    share = x.mean(0)
+    share = x.sum(0) / max(len(x), 1)
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9) * max(y.sum(), 1))
-    return np.sort(np.argsort(-np.abs(y @ x - y.sum() * share) / spread, kind="stable")[:TELLING])
+    return np.sort(np.argsort(-np.abs(x[y > 0].sum(0) - y.sum() * share) / spread, kind="stable")[:TELLING])
 
 
 def learn(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Chain:
@@ -132,12 +132,18 @@ def learn(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Chain:
     )
     names = sorted(r["feature"] for r in common.select("feature").limit(2 * TELLING * len(categories)).collect())
     number = {f: i for i, f in enumerate(names)}
-    sample = texts.select("id", F.array_intersect("features", F.array(*map(F.lit, names)).cast("array<string>")).alias("features"), *categories).orderBy("id").collect()
-    x, y = np.zeros((len(sample), len(names))), np.zeros((len(sample), len(categories)))
-    for i, r in enumerate(sample):
-        x[i, [number[f] for f in r["features"]]] = 1
-        y[i] = [r[c] for c in categories]
-    return Chain.learn(categories, names, x, y)
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.zeros((len(batch), len(number)), bool)
+            for i, found in enumerate(batch.column(1).to_pylist()):
+                x[i, [number[f] for f in found if f in number]] = True
+            bits = pa.array([row.tobytes() for row in np.packbits(x, axis=1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), bits, *batch.columns[2:]], ["id", "bits", *categories])
+
+    sample = texts.mapInArrow(marked, f"id string, bits binary, {', '.join(f'{c} int' for c in categories)}").toPandas().sort_values("id")
+    bits = np.frombuffer(b"".join(sample["bits"]), "u1").reshape(len(sample), -1) if names and len(sample) else np.zeros((len(sample), 0), "u1")
+    return Chain.learn(categories, names, np.unpackbits(bits, axis=1, count=len(names)), sample[list(categories)].to_numpy("f8"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGORIES, size: int = SAMPLE) -> DataFrame:
