@@ -182,9 +182,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col:
         for frame in frames:
             for r in frame.itertuples(index=False):
                 best.see(np.asarray(r.query), np.asarray(r.id), matrix(r.query_vector, size) @ matrix(r.vector, size).T)
-        yield best.frame()
-
-    found = met.mapInPandas(ranked, "query_id long, vec_id long, score double").dropDuplicates(["query_id", "vec_id"])
+        frame = best.frame()
+        queries, first = np.unique(frame["query_id"].to_numpy(), return_index=True)
+        parts = {c: np.split(frame[c].to_numpy(), first[1:]) if len(queries) else [] for c in ("score", "vec_id")}
+        yield pd.DataFrame({"query_id": queries, "away": [-s for s in parts["score"]], "vec_id": parts["vec_id"]})
+
+    # each table can find a vector once
+    closest = F.slice(F.array_sort(F.flatten(F.collect_list(F.arrays_zip("away", "vec_id")))), 1, TABLES * k)
+    merged = met.mapInPandas(ranked, "query_id long, away array<double>, vec_id array<long>").groupBy("query_id").agg(closest.alias("closest"))
+    found = merged.select("query_id", F.inline("closest")).groupBy("query_id", "vec_id").agg(F.max(-F.col("away")).alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
