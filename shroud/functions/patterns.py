@@ -16,8 +16,13 @@ from shroud.functions.regex import (
     SPACE_CHARS as S,
 )
 
+_KEY_END = "-----END[ A-Z0-9]*PRIVATE KEY-----"
+
 # PEM private-key block, BEGIN line to the nearest END line, across line breaks.
-PRIVATE_KEY = r"(?s)-----BEGIN[ A-Z0-9]*PRIVATE KEY-----.*?-----END[ A-Z0-9]*PRIVATE KEY-----"
+PRIVATE_KEY = f"(?s)-----BEGIN[ A-Z0-9]*PRIVATE KEY-----.*?{_KEY_END}"
+# All text up to the last END line: behind it no BEGIN line can start a block, and
+# looking for its end would read the rest of the text each time.
+UP_TO_KEY_END = f"(?s)^.*{_KEY_END}"
 
 # Keywords that introduce a keyword=value secret (English and Spanish), in match order.
 SECRET_KEYWORDS = (
@@ -27,9 +32,12 @@ KEY_VALUE_SECRET = (
     f"(?iu){B}(?:{SECRET_KEYWORDS}){E}[{S}]*[=:][{S}]*[\"']?[^{S}\"']+"
 )
 
-# JSON web token: eyJ and three dot-separated base64url runs.
+# JSON web token: eyJ and three dot-separated base64url runs.  Only the first eyJ of
+# a run is tried (a later one fails if it does), so what the run holds before it is
+# captured, to be kept.
 JWT = (
-    f"{B}eyJ[A-Za-z0-9_-]{{10,}}\\.[A-Za-z0-9_-]{{10,}}\\.[A-Za-z0-9_-]{{10,}}{BOUNDARY}"
+    f"(?<![A-Za-z0-9_-])(?>([A-Za-z0-9_-]*?){B}eyJ)"
+    f"[A-Za-z0-9_-]{{10,}}+\\.[A-Za-z0-9_-]{{10,}}+\\.[A-Za-z0-9_-]{{10,}}{BOUNDARY}"
 )
 
 # Vendor-prefixed API keys and access tokens, tried in this order.

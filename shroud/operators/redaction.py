@@ -38,17 +38,21 @@ class MaskPass:
     luhn: bool = False
     # Every match holds a decimal digit, so texts without one skip the pass.
     digits: bool = False
+    # What the pattern captured and the placeholder must not replace.
+    kept: str = ""
+    # Matches lie within what this pattern finds from the start of the text.
+    within: str = ""
 
     @property
     def placeholder(self) -> str:
-        return f"[REDACTED_{self.label}]"
+        return f"{self.kept}[REDACTED_{self.label}]"
 
 
 # The masking passes in the order they run.
 PASSES: tuple[MaskPass, ...] = (
-    MaskPass("PRIVATE_KEY", P.PRIVATE_KEY, needs=("-----BEGIN", "-----END")),
+    MaskPass("PRIVATE_KEY", P.PRIVATE_KEY, needs=("-----BEGIN", "-----END"), within=P.UP_TO_KEY_END),
     MaskPass("SECRET", P.KEY_VALUE_SECRET),
-    MaskPass("JWT", P.JWT, needs=("eyJ",)),
+    MaskPass("JWT", P.JWT, needs=("eyJ",), kept="$1"),
     MaskPass("TOKEN", P.API_TOKEN),
     MaskPass("EMAIL", P.EMAIL, needs=("@",)),
     MaskPass("IBAN", P.IBAN, digits=True),
@@ -104,6 +108,11 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _searched(text: Column, mp: MaskPass) -> Column:
+    """The part of ``text`` that can hold matches of a pass."""
+    return F.regexp_extract(text, mp.within, 0) if mp.within else text
+
+
 def _step(state: Column, mp: MaskPass) -> Column:
     """One pass over ``state`` = struct(t: text, n: array of pass counts,
     d: whether the input text held a decimal digit)."""
@@ -111,9 +120,13 @@ def _step(state: Column, mp: MaskPass) -> Column:
     def plain(s: Column) -> Column:
         t = s["t"]
         gate = _gate(t, mp.needs) & (s["d"] if mp.digits else F.lit(True))
-        count = F.when(gate, F.regexp_count(t, F.lit(mp.pattern))).otherwise(F.lit(0)).cast("int")
+        part = _searched(t, mp)
+        count = F.when(gate, F.regexp_count(part, F.lit(mp.pattern))).otherwise(F.lit(0)).cast("int")
+        masked = F.regexp_replace(part, F.lit(mp.pattern), mp.placeholder)
+        if mp.within:
+            masked = F.concat(masked, F.substring(t, F.length(part) + 1, F.length(t)))
         return _let(count, lambda n: F.struct(
-            F.when(n > 0, F.regexp_replace(t, F.lit(mp.pattern), mp.placeholder))
+            F.when(n > 0, masked)
             .otherwise(t)
             .alias("t"),
             F.concat(s["n"], F.array(n)).alias("n"),
@@ -223,7 +236,7 @@ def mask_only(df: DataFrame, which: str, text: str = "text") -> tuple[DataFrame,
     t = F.col("_norm")
     hit = F.lit(False)
     for mp in passes:
-        hit = hit | (_gate(t, mp.needs) & t.rlike(mp.pattern))
+        hit = hit | (_gate(t, mp.needs) & _searched(t, mp).rlike(mp.pattern))
     staged = staged.where(hit).withColumn("_state", mask_state(t, passes)).drop(text, "_norm")
     names = [f"_n{i}" for i in range(len(passes))]
     out = staged.select(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shroud.operators import grid as ops
-from shroud.sources.sizing import join_checked
 from shroud.sources.stored import materialize
 from shroud.sources.tables import read_table
 
@@ -47,7 +46,7 @@ def valid_cells(spark: SparkSession, base: str) -> DataFrame:
     """Cells of the grids the per-grid checks mark valid."""
     checks = large_grid_validation(spark, base)
     ids = checks.where(F.col("valid")).select("grid_id")
-    return join_checked(read_table(spark, base, "board_cells"), ids, "grid_id", "left_semi")
+    return read_table(spark, base, "board_cells").join(ids, "grid_id", "left_semi")
 
 
 def large_grid_neighbour_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -274,3 +274,11 @@ def test_repair_effectiveness_matches_python(spark, odd):
     got = {r["error"]: (r["repairs"], r["answered"], r["valid"], r["tokens"])
            for r in plans.repair_effectiveness(spark, odd).collect()}
     assert got == want
+
+
+def test_taxonomy_of_any_size_is_accepted(spark):
+    levels = spark.createDataFrame([("LOW", 1), ("HIGH", 2)], "level string, rank int")
+    categories = spark.range(10_001).select(F.format_string("C%d", "id").alias("category"))
+    taxonomy = ops.load_taxonomy(levels, categories)
+    assert len(taxonomy.categories) == 10_001
+    assert ops.taxonomy_rows(levels, categories).count() == 10_003

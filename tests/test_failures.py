@@ -32,35 +32,25 @@ def test_matches_reference_sql(spark, request, which, name, sql, ordered):
 
 
 def _seed(spark):
-    # The report's worked example: two customers, five campaigns, twenty events.
+    # Made up: one advertiser above the threshold over two campaigns, one below it.
     advertisers = spark.createDataFrame(
-        [(1, "Whitney", "Ferrero"), (2, "Dickie", "Romera")],
-        "advertiser_id bigint, first_name string, last_name string",
+        [(1, "Nadia", "Okoro"), (2, "Piet", "Vos")], "advertiser_id bigint, first_name string, last_name string"
     )
-    campaigns = spark.createDataFrame(
-        [(c, 1 if c < 5 else 2, f"c{c}") for c in range(1, 6)],
-        "campaign_id bigint, advertiser_id bigint, name string",
-    )
-    plan = {1: (1, 3), 2: (2, 2), 3: (1, 2), 4: (2, 3), 5: (3, 1)}
-    events = [
-        (c, "2026-01-01 00:00:00", s)
-        for c, (f, ok) in plan.items()
-        for s in ["failure"] * f + ["success"] * ok
-    ]
-    events = spark.createDataFrame(events, "campaign_id bigint, dt string, status string")
+    campaigns = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 2, "c")], "campaign_id bigint, advertiser_id bigint, name string")
+    rows = [(1, "failure")] * 4 + [(2, "failure"), (2, "success"), (3, "success")] + [(3, "failure")] * 3
+    events = spark.createDataFrame([(c, "2026-03-01 08:00:00", s) for c, s in rows], "campaign_id bigint, dt string, status string")
     return advertisers, campaigns, events
 
 
 def test_worked_example(spark):
-    report = ops.failure_report(*_seed(spark))
-    assert rows_of(report) == [("Whitney Ferrero", 6)]
+    assert rows_of(ops.failure_report(*_seed(spark))) == [("Nadia Okoro", 5)]
 
 
 def test_edge_rows(spark):
     advertisers, campaigns, events = _seed(spark)
     advertisers = advertisers.unionByName(
         spark.createDataFrame(
-            [(3, "Whitney", "Ferrero"), (4, None, "Solo")],
+            [(3, "Nadia", "Okoro"), (4, None, "Solo")],
             "advertiser_id bigint, first_name string, last_name string",
         )
     )
@@ -71,7 +61,7 @@ def test_edge_rows(spark):
     extra += [(42, None, "failure"), (6, None, " failure"), (6, None, None), (7, None, "pending")]
     events = events.unionByName(spark.createDataFrame(extra, events.schema))
     report = rows_of(ops.failure_report(advertisers, campaigns, events))
-    assert report == [("Whitney Ferrero", 6), ("Whitney Ferrero", 6), (None, 6)]
+    assert report == [("Nadia Okoro", 6), (None, 6), ("Nadia Okoro", 5)]
     unmatched = sorted(rows_of(ops.unmatched_events(advertisers, campaigns, events)))
     assert unmatched == [("unknown_advertiser", 8, 9, 9), ("unknown_campaign", 42, 1, 1)]
 

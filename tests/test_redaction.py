@@ -220,6 +220,8 @@ def test_hostile_texts_stay_linear(spark):
         "-----BEGIN RSA PRIVATE KEY-----\n" * 5_000,
         "1" * 150_000,
         "1 " * 100_000,
+        "eyJabcdefghijklmnop-" * 12_000,
+        "-----END PRIVATE KEY-----\n" + "-----BEGIN PRIVATE KEY-----\n" * 8_000,
     ]
     df = spark.createDataFrame(list(enumerate(texts)), "sample_id bigint, text string")
     start = time.time()
