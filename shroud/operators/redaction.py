@@ -5,8 +5,7 @@ non-overlapping match of one detector in the previous pass's output by
 ``[REDACTED_<LABEL>]`` and count the replacements.  Order decides the label a
 value gets (a Luhn-valid card is a CARD before the phone detector can see
 it), so the passes are a chain of projections, not one alternation.  Every
-pass is a built-in JVM regex function inside whole-stage code generation; the
-only Python is the NFKC step.  Rows are independent: no shuffle.
+pass is a built-in JVM regex function; the only Python is the NFKC step.  Rows are independent: no shuffle.
 
 A pass first counts its matches and only rewrites rows that have any, so a
 row costs one scan per detector that does not fire.  The passes thread a
