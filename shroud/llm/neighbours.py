@@ -184,8 +184,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col:
                 best.see(np.asarray(r.query), np.asarray(r.id), matrix(r.query_vector, size) @ matrix(r.vector, size).T)
         frame = best.frame()
         queries, first = np.unique(frame["query_id"].to_numpy(), return_index=True)
-        parts = {c: np.split(frame[c].to_numpy(), first[1:]) if len(queries) else [] for c in ("score", "vec_id")}
-        yield pd.DataFrame({"query_id": queries, "away": [-s for s in parts["score"]], "vec_id": parts["vec_id"]})
+        parts = {c: np.split(frame[c].to_numpy(), first[1:]) for c in ("score", "vec_id")}
+        if len(queries):
+            yield pd.DataFrame({"query_id": queries, "away": [-s for s in parts["score"]], "vec_id": parts["vec_id"]})
 
     # each table can find a vector once
     closest = F.slice(F.array_sort(F.flatten(F.collect_list(F.arrays_zip("away", "vec_id")))), 1, TABLES * k)

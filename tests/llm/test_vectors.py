@@ -44,6 +44,15 @@ def test_search_finds_most_neighbours_and_exact_scores(spark, rows):
     assert {r["query_id"] for r in found} == set(range(0, 600, 20))
 
 
+def test_search_in_more_tasks_than_buckets(spark, rows):
+    df = spark.createDataFrame(rows[:40], SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert neighbours.nearest(df, df.filter("vec_id = 20"), k=3).count() == 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_search_with_fewer_candidates_than_asked_for(spark):
     df = spark.createDataFrame([(20, [1.0, 0.0]), (40, [1.0, 0.0]), (41, [0.0, -1.0])], "vec_id long, embedding array<float>")
     found = neighbours.nearest(df, df.filter("vec_id = 20")).orderBy("rank").collect()
