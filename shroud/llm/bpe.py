@@ -22,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from shroud.llm.tables import read
 
@@ -149,7 +150,10 @@ class WordTokenizer:
         if model["type"] != "BPE" or steps != ["NFC", "Replace", "Lowercase"]:
             raise ValueError("not a lower-casing word-end BPE tokenizer")
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.split = regex.compile(pattern)
+        self.newer_split = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+        self.newer_case = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self.automaton = MergeAutomaton(model["vocab"], [tuple(m) for m in model["merges"]], model["end_of_word_suffix"] or "")
         self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
         self.letters = byte_letters()
@@ -164,6 +168,10 @@ class WordTokenizer:
 
     def _chunk(self, chunk: str) -> bytes:
         if not chunk.isascii():
+            if any(unicodedata.category(c) == "Cn" for c in chunk):
+                # characters newer than Python's tables: the library knows which are letters
+                newer = self.newer_split.pre_tokenize_str(self.newer_case.normalize_str(chunk))
+                return b"".join([self.pieces[piece] for piece, _ in newer])
             chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
         chunk = chunk.lower()
         if chunk.isalpha():
