@@ -34,6 +34,12 @@ def nfkc(texts: pa.Array) -> pa.Array:
     return pa.array(out, type=texts.type)
 
 
+# Marked as non-deterministic so that the optimizer never copies the Python step
+# into a filter above it.
+_nfkc_once = nfkc.asNondeterministic()
+
+
 def normalize(text: Column) -> Column:
-    """NFKC, then delete zero-width characters; null stays null."""
-    return F.translate(nfkc(text), ZERO_WIDTH, "")
+    """NFKC, then delete zero-width characters; null stays null.  Give the result
+    a column of its own before using it more than once."""
+    return F.translate(_nfkc_once(text), ZERO_WIDTH, "")

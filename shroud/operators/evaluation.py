@@ -148,3 +148,31 @@ def abstention_tradeoff(lookup: DataFrame, classified: DataFrame) -> DataFrame:
         F.when(F.col("total") > 0, accepted / F.col("total")).alias("coverage"),
         F.when(accepted > 0, F.col("right") / accepted).alias("accuracy"),
     )
+
+
+def tradeoff_by_level(lookup: DataFrame, classified: DataFrame) -> DataFrame:
+    """``abstention_tradeoff`` for each gold level that occurs.
+
+    Rows are counted per level and highest threshold passed (-1: none, always so
+    for labels that failed closed), and each count adds to all thresholds up to it.
+    """
+    rows = lookup.where(F.col("status") == "ok").join(
+        classified.select("sample_id", "confidence", "error"), "sample_id"
+    )
+    steps = F.sequence(F.lit(0), F.lit(THRESHOLD_STEPS))
+    threshold = lambda i: F.round(i / F.lit(THRESHOLD_STEPS), 2)
+    passed = F.size(F.filter(steps, lambda i: threshold(i) <= F.col("confidence"))) - 1
+    counts = rows.groupBy("gold", F.when(F.col("error").isNull(), passed).otherwise(-1).alias("top")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("predicted") == F.col("gold")).alias("right")
+    )
+    taken = F.col("i") <= F.col("top")
+    sums = counts.select("*", F.explode(steps).alias("i")).groupBy("gold", "i").agg(
+        F.sum("n").alias("gold_rows"),
+        F.sum(F.when(taken, F.col("n")).otherwise(0)).alias("accepted"),
+        F.sum(F.when(taken, F.col("right")).otherwise(0)).alias("right"),
+    )
+    return sums.select(
+        "gold", threshold(F.col("i")).alias("threshold"), "gold_rows", "accepted",
+        (F.col("accepted") / F.col("gold_rows")).alias("coverage"),
+        F.when(F.col("accepted") > 0, F.col("right") / F.col("accepted")).alias("accuracy"),
+    )

@@ -110,17 +110,16 @@ def advertiser_failure_counts(
 def failure_report(
     advertisers: DataFrame, campaigns: DataFrame, events: DataFrame, threshold: int = 3
 ) -> DataFrame:
-    """Advertisers with strictly more than ``threshold`` failed events, busiest
-    first, then by display name (code-point order, nulls last)."""
+    """Advertisers with strictly more than ``threshold`` failed events, in any order."""
     return (
         advertiser_failure_counts(advertisers, campaigns, events)
         .where(F.col("failures") > F.lit(threshold))
         .select("customer", "failures")
-        .orderBy(F.col("failures").desc(), F.col("customer").asc_nulls_last())
     )
 
 
 def order_report(report: DataFrame) -> DataFrame:
+    """Busiest advertisers first, then by display name (code-point order, nulls last)."""
     return report.orderBy(F.col("failures").desc(), F.col("customer").asc_nulls_last())
 
 
@@ -217,8 +216,8 @@ def ad_events_quality(campaigns: DataFrame, events: DataFrame) -> DataFrame:
     Events are first grouped into identical rows (shuffled on all three
     columns, so a hot campaign spreads by time and status) and every row-level
     problem is a weighted sum over those groups.  Unknown campaigns are found
-    after a second, per-campaign partial aggregation, so only one row per
-    campaign meets the campaign table.
+    in a scan of ``campaign_id`` alone, counted per campaign, so only one row per
+    campaign is shuffled and meets the campaign table.
     """
     grouped = events.groupBy("campaign_id", "dt", "status").agg(
         F.count(F.lit(1)).alias("n")
@@ -233,7 +232,7 @@ def ad_events_quality(campaigns: DataFrame, events: DataFrame) -> DataFrame:
         ).alias("other_status"),
         F.sum(n - 1).alias("repeat"),
     )
-    per_campaign = grouped.groupBy("campaign_id").agg(F.sum("n").alias("n"))
+    per_campaign = events.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("n"))
     unknown = per_campaign.join(campaigns.select("campaign_id"), "campaign_id", "left_anti").agg(
         F.sum("n").alias("rows")
     )

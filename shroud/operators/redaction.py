@@ -5,7 +5,8 @@ non-overlapping match of one detector in the previous pass's output by
 ``[REDACTED_<LABEL>]`` and count the replacements.  Order decides the label a
 value gets (a Luhn-valid card is a CARD before the phone detector can see
 it), so the passes are a chain of projections, not one alternation.  Every
-pass is a built-in JVM regex function; the only Python is the NFKC step.  Rows are independent: no shuffle.
+pass is a built-in JVM regex function; the only Python is the NFKC step.  Rows are independent: no
+shuffle.
 
 A pass first counts its matches and only rewrites rows that have any, so a
 row costs one scan per detector that does not fire.  The passes thread a
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shroud.functions import patterns as P
-from shroud.functions.regex import ASCII_VALUES, UNICODE_DIGITS
+from shroud.functions.regex import ASCII_VALUES, SPACE, UNICODE_DIGITS
 from shroud.functions.text import normalize
 
 
@@ -205,7 +206,8 @@ def redact(
     (label -> count for labels that fired).  Null text gives nulls.  The raw
     text column is replaced by the masked one."""
     state = "_state"
-    staged = df.withColumn(state, mask_state(normalize(F.col(text)), PASSES)).drop(text)
+    normal = df.withColumn(text, normalize(F.col(text)))
+    staged = normal.withColumn(state, mask_state(F.col(text), PASSES)).drop(text)
     return staged.select(
         *[c for c in staged.columns if c != state],
         F.col(f"{state}.t").alias(out_text),
@@ -220,6 +222,30 @@ def normalized_texts(df: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def credentials(df: DataFrame, text: str = "text") -> DataFrame:
+    """One row per text and distinct private key, web token or API key in it: the
+    other columns, ``label`` and ``fingerprint``, the SHA-256 of the value without
+    white space.  No part of the text is returned."""
+    t = F.col(text)
+
+    def values(mp: MaskPass) -> Column:
+        part = _searched(t, mp)
+        found = F.regexp_extract_all(part, F.lit(mp.pattern), F.lit(0))
+        if mp.kept:
+            kept = F.regexp_extract_all(part, F.lit(mp.pattern), F.lit(1))
+            found = F.zip_with(found, kept, lambda m, k: F.substring(m, F.length(k) + 1, F.length(m)))
+        digests = F.transform(found, lambda m: F.sha2(F.regexp_replace(m, SPACE, ""), 256))
+        named = F.transform(F.array_distinct(digests), lambda d: F.struct(
+            F.lit(mp.label).alias("label"), d.alias("fingerprint")))
+        return F.when(_gate(t, mp.needs), named).otherwise(F.array().cast(
+            "array<struct<label:string,fingerprint:string>>"))
+
+    normal = df.where(t.isNotNull()).withColumn(text, normalize(t))
+    kinds = [PASS_BY_NAME[k][0] for k in ("private_keys", "jwts", "api_tokens")]
+    others = [c for c in df.columns if c != text]
+    return normal.select(*others, F.inline(F.concat(*[values(mp) for mp in kinds])))
+
+
 def mask_only(df: DataFrame, which: str, text: str = "text") -> tuple[DataFrame, list[str]]:
     """Normalise ``text`` and run only the passes named ``which`` (a key of
     ``PASS_BY_NAME``), keeping rows where any pass replaced something.

@@ -74,6 +74,8 @@ def write_results(spark: SparkSession, results: DataFrame) -> DataFrame:
 class Batch:
     """One classification batch: taxonomy, checked replies and written results.
 
+    Labels come from the replies alone.  Reports that don't count masked values
+    set ``masked=False``: no text is masked then, and ``redactions`` is null.
     ``only`` (a frame of sample_ids) restricts the batch to those samples
     before any masking or reply checking; a sample's result depends only on
     its own text and replies, so the restricted results equal the full
@@ -82,7 +84,7 @@ class Batch:
 
     def __init__(
         self, spark: SparkSession, base: str, settings: ops.ClassifierSettings = SETTINGS,
-        only: DataFrame | None = None,
+        only: DataFrame | None = None, masked: bool = True,
     ):
         self.spark, self.base, self.settings = spark, base, settings
         self.taxonomy = taxonomy(spark, base)
@@ -93,11 +95,22 @@ class Batch:
             samples = samples.join(ids, "sample_id", "left_semi")
             replies = replies.join(ids, "sample_id", "left_semi")
         self.samples = samples
-        self.redacted = redacted_table(spark, base, self.samples)
         self.checked = check_replies(spark, replies, self.taxonomy)
-        self.results = write_results(
-            spark, results_from(spark, self.redacted, self.checked, self.taxonomy, settings)
-        )
+        if masked:
+            redacted = redacted_table(spark, base, samples)
+            self.results = write_results(
+                spark, results_from(spark, redacted, self.checked, self.taxonomy, settings)
+            )
+        else:
+            with_text = read_table(spark, base, "samples").where(F.col("text").isNotNull())
+            ids = with_text.select("sample_id").distinct()
+            if only is not None:
+                ids = ids.join(only.select("sample_id").distinct(), "sample_id", "left_semi")
+            labelled = ops.decide(
+                ids.withColumn("redactions", F.lit(None).cast("map<string,int>")),
+                ops.replies_by_sample(self.checked), self.taxonomy, settings,
+            )
+            self.results = materialize(spark, labelled, "labels")
 
     def consumed(self) -> DataFrame:
         return ops.consumed_replies(self.checked, self.results)
@@ -172,13 +185,13 @@ def classify_samples(spark: SparkSession, base: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, base: str) -> DataFrame:
     """Samples a human must review (low confidence or failed closed), written as a table."""
-    return materialize(spark, ops.review_queue(Batch(spark, base).results), "review_queue")
+    return materialize(spark, ops.review_queue(Batch(spark, base, masked=False).results), "review_queue")
 
 
 def review_backlog_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Samples entering the review queue per received day and reason, to size
     human review."""
-    b = Batch(spark, base)
+    b = Batch(spark, base, masked=False)
     queue = ops.review_queue(b.results).join(b.samples.select("sample_id", "received_at"), "sample_id")
     return queue.groupBy(F.to_date("received_at").alias("day"), "reason").agg(
         F.count(F.lit(1)).alias("samples")
@@ -187,13 +200,13 @@ def review_backlog_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 def failed_calls(spark: SparkSession, base: str) -> DataFrame:
     """Samples whose deciding model call failed or is missing."""
-    b = Batch(spark, base)
+    b = Batch(spark, base, masked=False)
     return ops.failed_calls(b.results, ops.replies_by_sample(b.checked))
 
 
 def token_usage(spark: SparkSession, base: str) -> DataFrame:
     """Calls and tokens per attempt (first calls and repair calls)."""
-    return ops.token_usage(Batch(spark, base).consumed())
+    return ops.token_usage(Batch(spark, base, masked=False).consumed())
 
 
 def batch_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -204,25 +217,27 @@ def batch_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def level_spread(spark: SparkSession, base: str) -> DataFrame:
     """Labelled samples per level, every level present, in rank order."""
-    return ops.level_spread(Batch(spark, base).results, read_table(spark, base, "sensitivity_levels"))
+    return ops.level_spread(
+        Batch(spark, base, masked=False).results, read_table(spark, base, "sensitivity_levels")
+    )
 
 
 def level_share_by_week(spark: SparkSession, base: str) -> DataFrame:
     """Weekly share of each level among labelled samples."""
-    b = Batch(spark, base)
+    b = Batch(spark, base, masked=False)
     received = b.samples.select("sample_id", "received_at")
     return ops.level_share_by_week(b.results, received, b.taxonomy)
 
 
 def confidence_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate confidence quantiles per level (failed-closed rows excluded)."""
-    return ops.confidence_quantiles(Batch(spark, base).results)
+    return ops.confidence_quantiles(Batch(spark, base, masked=False).results)
 
 
 def _lookup(spark: SparkSession, base: str) -> tuple[DataFrame, Batch]:
     """Gold rows joined to the labels of just the gold samples."""
     gold = read_table(spark, base, "golden_labels")
-    b = Batch(spark, base, only=gold)
+    b = Batch(spark, base, only=gold, masked=False)
     return ev.golden_lookup(gold, b.results), b
 
 
@@ -252,6 +267,13 @@ def abstention_tradeoff(spark: SparkSession, base: str) -> DataFrame:
     return ev.abstention_tradeoff(lookup, b.results)
 
 
+def review_threshold_by_level(spark: SparkSession, base: str) -> DataFrame:
+    """Coverage and accuracy of accepted labels per gold level and review threshold,
+    to see whether one level needs a threshold of its own."""
+    lookup, b = _lookup(spark, base)
+    return ev.tradeoff_by_level(lookup, b.results)
+
+
 def export_results_jsonl(spark: SparkSession, base: str) -> DataFrame:
     """Write results as JSON Lines (every key present) and read them back."""
     path = fresh_path(spark, "results-export")

@@ -4,10 +4,8 @@ Samples are delivered at least once and copies are identical rows, so every
 job starts from one row per sample_id: the deduplication is a partial
 aggregation that collapses repeated deliveries on the map side before any
 shuffle (a sample delivered a million times never reaches one task as a
-million rows).  The
-deduplicated rows are then hash-spread over a fixed number of partitions,
-because masking is CPU-bound and adaptive execution would otherwise pack a
-small-in-bytes but costly input into a few tasks.
+million rows).  That is the only time that text is shuffled, and adaptive execution
+sizes the partitions.
 
 Reports built on masked text read the written redacted table, so the pass
 chain runs once and later filters or explodes never reach into it.
@@ -23,21 +21,9 @@ from shroud.sources.stored import materialize
 from shroud.sources.tables import read_table
 
 
-def text_partitions(spark: SparkSession) -> int:
-    """Partitions for CPU-bound text work: the configured shuffle width, and at
-    least four tasks per core, because text lengths are skewed and a few long
-    texts would otherwise leave most cores idle behind one straggler."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
-
-
 def distinct_samples(spark: SparkSession, base: str) -> DataFrame:
-    """One row per sample_id, spread for text work."""
-    return (
-        read_table(spark, base, "samples")
-        .dropDuplicates(["sample_id"])
-        .repartition(text_partitions(spark), "sample_id")
-    )
+    """One row per sample_id."""
+    return read_table(spark, base, "samples").dropDuplicates(["sample_id"])
 
 
 def redacted_samples(samples: DataFrame) -> DataFrame:
@@ -140,6 +126,19 @@ def redact_national_ids(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def leaked_credentials(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct private key, web token and API key in the samples, by
+    fingerprint, with where and when it appeared, so that it can be revoked."""
+    found = ops.credentials(distinct_samples(spark, base).select("sample_id", "received_at", "text"))
+    received = F.col("received_at")
+    return found.groupBy("label", "fingerprint").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.min(received).alias("first_received"),
+        F.max(received).alias("last_received"),
+        F.min(F.struct(received.isNull().alias("undated"), received, "sample_id"))["sample_id"].alias("first_sample"),
+    )
+
+
 def counts_of(redacted: DataFrame) -> DataFrame:
     """One row per sample and label that fired."""
     return redacted.select(
@@ -156,7 +155,7 @@ def totals_of(counts: DataFrame) -> DataFrame:
     """Per-label totals of per-sample counts."""
     return counts.groupBy("label").agg(
         F.sum("n").cast("bigint").alias("masked"),
-        F.count_distinct("sample_id").alias("samples"),
+        F.count(F.lit(1)).alias("samples"),
     )
 
 
@@ -179,43 +178,45 @@ def redaction_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def masked_by_group(samples: DataFrame, redacted: DataFrame, group: str) -> DataFrame:
     """Masked values per ``group`` value (null is its own group) and label:
-    masked, samples with the label, and their share of the group's samples
-    with text."""
-    keys = samples.select("sample_id", group)
+    masked, samples with the label, and texts, the group's samples with text."""
+    texts = (
+        redacted.where(F.col("redacted").isNotNull())
+        .select("sample_id", "redactions")
+        .join(samples.select("sample_id", group), "sample_id")
+    )
     per_label = (
-        counts_of(redacted)
-        .join(keys, "sample_id")
+        texts.select(group, F.explode("redactions").alias("label", "n"))
         .groupBy(group, "label")
         .agg(
             F.sum("n").cast("bigint").alias("masked"),
-            F.count_distinct("sample_id").alias("samples"),
+            F.count(F.lit(1)).alias("samples"),
         )
     )
-    per_group = (
-        samples.where(F.col("text").isNotNull())
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).alias("_texts"))
-    )
+    per_group = texts.groupBy(group).agg(F.count(F.lit(1)).alias("texts"))
     return per_label.join(per_group, per_label[group].eqNullSafe(per_group[group])).select(
         per_label[group],
         "label",
         "masked",
         "samples",
-        (F.col("samples") / F.col("_texts")).alias("share"),
+        "texts",
     )
 
 
+def _shares(spark: SparkSession, base: str, group: str) -> DataFrame:
+    samples = distinct_samples(spark, base)
+    found = masked_by_group(samples, redacted_table(spark, base, samples), group)
+    return found.withColumn("share", F.col("samples") / F.col("texts")).drop("texts")
+
+
 def redaction_by_source(spark: SparkSession, base: str) -> DataFrame:
     """Masked values per sample source and label, with the share of that source's samples."""
-    samples = distinct_samples(spark, base)
-    return masked_by_group(samples, redacted_table(spark, base, samples), "source")
+    return _shares(spark, base, "source")
 
 
 def redaction_by_language(spark: SparkSession, base: str) -> DataFrame:
     """Masked values per sample language and label, to compare how the
     detectors fire on English and Spanish text."""
-    samples = distinct_samples(spark, base)
-    return masked_by_group(samples, redacted_table(spark, base, samples), "lang")
+    return _shares(spark, base, "lang")
 
 
 def masking_by_week(spark: SparkSession, base: str) -> DataFrame:
@@ -223,17 +224,12 @@ def masking_by_week(spark: SparkSession, base: str) -> DataFrame:
     with text that week, to see new kinds of sensitive data arrive."""
     samples = distinct_samples(spark, base)
     week = F.to_date(F.date_trunc("week", F.col("received_at")))
-    weeks = samples.where(F.col("text").isNotNull()).select("sample_id", week.alias("week"))
-    per_label = (
-        counts_of(redacted_table(spark, base, samples))
-        .join(weeks, "sample_id")
-        .groupBy("week", "label")
-        .agg(F.sum("n").cast("bigint").alias("masked"), F.count(F.lit(1)).alias("samples"))
+    weekly = masked_by_group(
+        samples.select("sample_id", week.alias("week")), redacted_table(spark, base, samples), "week"
     )
-    per_week = weeks.groupBy("week").agg(F.count(F.lit(1)).alias("_texts"))
-    return per_label.join(per_week, "week").select(
+    return weekly.where(F.col("week").isNotNull()).select(
         "week", "label", "masked", "samples",
-        (F.col("masked") * 1000.0 / F.col("_texts")).alias("per_thousand"),
+        (F.col("masked") * 1000.0 / F.col("texts")).alias("per_thousand"),
     )
 
 

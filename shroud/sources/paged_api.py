@@ -1,13 +1,11 @@
-"""A Spark data source that reads every page of paged JSON APIs.
-
-``spark.read.format("pagedjson").option("urls", json.dumps({catalog: url}))``
-where each url holds ``{page}``.  Planning reads page 1 of each catalogue to
-learn ``total_pages`` and splits pages 1..total_pages into input partitions of
-``pages_per_partition`` pages; executors fetch their pages, each with a
-timeout and a bounded number of attempts with growing waits.  One row per
-page: the final status, the attempts used, the body (null if every attempt
-failed) and the last error.  Catalogues whose page 1 cannot be read give one
-row for page 1 with the error.
+"""Reads every page of paged JSON APIs.
+
+Catalogues come as rows with a url that holds ``{page}``.  Tasks read page 1 of
+their catalogues to learn ``total_pages``; all pages are then dealt over a fixed
+number of tasks, which bounds the requests in flight.  Each request has a timeout
+and a bounded number of attempts with growing waits.  One row per page: the final
+status, the attempts used, the body (null if every attempt failed) and the last
+error.  A catalogue whose page 1 tells no number of pages gives page 1 alone.
 """
 
 from __future__ import annotations
@@ -16,9 +14,12 @@ import json
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PAGE_SCHEMA = (
     "catalog STRING, page INT, http_status INT, attempts INT, body STRING, error STRING"
@@ -58,57 +59,27 @@ def fetch_page(url: str, timeout_s: float, waits=RETRY_WAITS, sleep=time.sleep)
     return Fetched(status, len(waits) + 1, None, error)
 
 
-class PageRange(InputPartition):
-    def __init__(self, catalog: str, url: str, first: int, last: int):
-        super().__init__((catalog, first, last))
-        self.catalog, self.url, self.first, self.last = catalog, url, first, last
-
-
-class PagedJsonReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.urls = json.loads(options["urls"])
-        self.per_partition = int(options.get("pages_per_partition", "8"))
-        self.timeout_s = float(options.get("timeout_s", "10"))
-
-    def partitions(self):
-        parts = []
-        for catalog, url in sorted(self.urls.items()):
-            first = fetch_page(url.format(page=1), self.timeout_s)
-            total = None
-            if first.body is not None:
-                total = json.loads(first.body).get("total_pages")
-            if not isinstance(total, int) or isinstance(total, bool) or total < 1:
-                parts.append(PageRange(catalog, url, 1, 1))
-                continue
-            for start in range(1, total + 1, self.per_partition):
-                parts.append(PageRange(catalog, url, start, min(total, start + self.per_partition - 1)))
-        return parts
-
-    def read(self, partition: PageRange):
-        for page in range(partition.first, partition.last + 1):
-            got = fetch_page(partition.url.format(page=page), self.timeout_s)
-            yield (partition.catalog, page, got.status, got.attempts, got.body, got.error)
-
-
-class PagedJsonSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "pagedjson"
-
-    def schema(self) -> str:
-        return PAGE_SCHEMA
-
-    def reader(self, schema) -> PagedJsonReader:
-        return PagedJsonReader(self.options)
-
-
-def read_paged_api(spark, urls: dict[str, str], pages_per_partition: int = 8, timeout_s: float = 10.0):
-    """Every page of every catalogue in ``urls`` (catalogue -> url with {page})."""
-    spark.dataSource.register(PagedJsonSource)
-    return (
-        spark.read.format("pagedjson")
-        .option("urls", json.dumps(urls))
-        .option("pages_per_partition", str(pages_per_partition))
-        .option("timeout_s", str(timeout_s))
-        .load()
-    )
+def _total_pages(url: str, timeout_s: float) -> int:
+    first = fetch_page(url.format(page=1), timeout_s).body
+    total = json.loads(first).get("total_pages") if first is not None else None
+    return total if type(total) is int and total >= 1 else 1
+
+
+def read_paged_api(catalogs: DataFrame, requests_in_flight: int = 16, timeout_s: float = 10.0) -> DataFrame:
+    """Every page of every row of ``catalogs`` (catalog, url with {page})."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield b.assign(pages=[_total_pages(u, timeout_s) for u in b["url"]])
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for catalog, url, page in b.itertuples(index=False):
+                got = fetch_page(url.format(page=page), timeout_s)
+                row = (catalog, page, got.status, got.attempts, got.body, got.error)
+                yield pd.DataFrame([row], columns=["catalog", "page", "http_status", "attempts", "body", "error"])
+
+    spread = catalogs.select("catalog", "url").repartition(requests_in_flight, "catalog")
+    sized = spread.mapInPandas(count, "catalog STRING, url STRING, pages INT")
+    pages = sized.select("catalog", "url", F.explode(F.sequence(F.lit(1), "pages")).alias("page"))
+    return pages.repartition(requests_in_flight, "catalog", "page").mapInPandas(fetch, PAGE_SCHEMA)

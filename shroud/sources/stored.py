@@ -12,7 +12,7 @@ merging the same batch twice is a no-op.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,35 +71,29 @@ class KeyedTable:
     def applied(self, batch_id: str) -> bool:
         return self._log().where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
 
-    def merge(
-        self,
-        updates: DataFrame,
-        batch_id: str,
-        combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    ) -> bool:
+    def merge(self, updates: DataFrame, batch_id: str, add: Collection[str] = ()) -> bool:
         """Merge ``updates`` (one row per key) into the table.
 
-        ``combine(current, updates)`` returns the new rows for keys present in
-        both; by default the update replaces the current row.  Keys only in
+        An update replaces the current row of its key, but for the columns
+        named in ``add``, which grow by the update's value.  Keys only in
         ``updates`` are inserted, keys only in the table are kept.  Returns
         False, changing nothing, when ``batch_id`` was already merged.
         """
         if self.applied(batch_id):
             return False
         version = self._version()
-        current = self.read()
         columns = schema_columns(self.spark, self.schema)
-        if combine is None:
-            merged = current.join(updates, self.key, "left_anti").unionByName(
-                updates.select(columns)
-            )
-        else:
-            both = combine(current, updates).select(columns)
-            merged = (
-                current.join(updates, self.key, "left_anti")
-                .unionByName(updates.join(current, self.key, "left_anti").select(columns))
-                .unionByName(both)
-            )
+        row = F.struct(*columns)
+        old, new = F.col("_old"), F.col("_new")
+        both = self.read().select(*self.key, row.alias("_old")).join(
+            updates.select(*self.key, row.alias("_new")), self.key, "full_outer"
+        )
+
+        def value(c: str):
+            latest = old[c] + new[c] if c in add else new[c]
+            return F.when(new.isNull(), old[c]).when(old.isNull(), new[c]).otherwise(latest).alias(c)
+
+        merged = both.select(*[value(c) for c in columns])
         new_version = version + 1
         merged.write.mode("overwrite").parquet(self.version_path(new_version))
         self.spark.createDataFrame([(new_version, batch_id)], _LOG_SCHEMA).write.mode(

@@ -10,7 +10,6 @@ every event row counts exactly once.  Progress lives in the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shroud.operators import failures as ops
@@ -24,20 +23,12 @@ def totals_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, ["advertiser_id"], TOTALS_SCHEMA)
 
 
-def add_failures(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Rows for advertisers in both: failures added, name from the update."""
-    cur = current.select("advertiser_id", F.col("failures").alias("_old"))
-    return updates.join(cur, "advertiser_id").select(
-        "advertiser_id", "customer", (F.col("failures") + F.col("_old")).alias("failures")
-    )
-
-
 def merge_events(
     table: KeyedTable, advertisers: DataFrame, campaigns: DataFrame, events: DataFrame, batch_id: str
 ) -> bool:
     """Add one batch of events to the totals; a repeated batch id is a no-op."""
     increments = ops.advertiser_failure_counts(advertisers, campaigns, events)
-    return table.merge(increments, batch_id, combine=add_failures)
+    return table.merge(increments, batch_id, add=["failures"])
 
 
 def start_failure_totals(

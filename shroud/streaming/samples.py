@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shroud.operators import classification as cls
-from shroud.plans.classification import SETTINGS, check_replies, recorded_replies, results_from, taxonomy
-from shroud.plans.redaction import redacted_samples, text_partitions
-from shroud.sources.stored import BatchTable
+from shroud.plans.classification import SETTINGS, checked_replies, taxonomy
+from shroud.plans.redaction import redacted_samples
+from shroud.sources.stored import BatchTable, materialize
 from shroud.sources.tables import SCHEMAS
 
 REDACTED_SCHEMA = "sample_id BIGINT, redacted STRING, redactions MAP<STRING, INT>"
@@ -49,8 +50,7 @@ def start_redaction(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.committed(str(batch_id)):
             return
-        spread = batch.repartition(text_partitions(spark), "sample_id")
-        table.append(redacted_samples(spread), str(batch_id))
+        table.append(redacted_samples(batch), str(batch_id))
 
     return _start(_stream(spark, samples_dir, files_per_batch), handle, checkpoint)
 
@@ -60,17 +60,19 @@ def start_classification(
     files_per_batch: int = 1, settings: cls.ClassifierSettings = SETTINGS,
 ) -> StreamingQuery:
     """Label arriving samples from the recorded replies of ``base``; the replies
-    and taxonomy are static and checked once before the stream starts."""
+    and taxonomy are static, and are checked and gathered per sample once before
+    the stream starts."""
     tax = taxonomy(spark, base)
-    checked = check_replies(spark, recorded_replies(spark, base), tax)
+    replies = materialize(spark, cls.replies_by_sample(checked_replies(spark, base, tax)), "sample_replies")
     table = BatchTable(spark, table_root, cls.RESULT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.committed(str(batch_id)):
             return
-        spread = batch.repartition(text_partitions(spark), "sample_id")
-        masked = redacted_samples(spread.select("sample_id", "text"))
-        table.append(results_from(spark, masked, checked, tax, settings), str(batch_id))
+        masked = redacted_samples(batch.where(F.col("text").isNotNull()))
+        due = replies.join(batch.select("sample_id"), "sample_id", "left_semi")
+        results = cls.decide(masked.select("sample_id", "redactions"), due, tax, settings)
+        table.append(results, str(batch_id))
 
     return _start(_stream(spark, samples_dir, files_per_batch), handle, checkpoint)
 

@@ -60,7 +60,7 @@ def test_edge_rows(spark):
     extra = [(6, None, "FAILURE")] * 6 + [(7, "bad", "Failure")] * 6 + [(8, None, "failure")] * 9
     extra += [(42, None, "failure"), (6, None, " failure"), (6, None, None), (7, None, "pending")]
     events = events.unionByName(spark.createDataFrame(extra, events.schema))
-    report = rows_of(ops.failure_report(advertisers, campaigns, events))
+    report = rows_of(ops.order_report(ops.failure_report(advertisers, campaigns, events)))
     assert report == [("Nadia Okoro", 6), (None, 6), ("Nadia Okoro", 5)]
     unmatched = sorted(rows_of(ops.unmatched_events(advertisers, campaigns, events)))
     assert unmatched == [("unknown_advertiser", 8, 9, 9), ("unknown_campaign", 42, 1, 1)]

@@ -61,8 +61,7 @@ def test_results_jsonl_round_trip(spark):
 def test_keyed_table_merges_once(spark):
     schema = "k BIGINT, v BIGINT"
     t = KeyedTable(spark, fresh_path(spark, "keyed"), ["k"], schema)
-    add = lambda cur, upd: upd.join(cur.withColumnRenamed("v", "o"), "k").select(
-        "k", (F.col("v") + F.col("o")).alias("v"))
+    add = ["v"]
     assert t.merge(spark.createDataFrame([(1, 1), (2, 2)], schema), "a", add)
     assert t.merge(spark.createDataFrame([(2, 10), (3, 3)], schema), "b", add)
     assert not t.merge(spark.createDataFrame([(2, 10), (3, 3)], schema), "b", add)
@@ -156,7 +155,7 @@ class RepairingClient:
     def complete_json(self, system, user):
         if "sample" not in user:
             raise cls.ModelCallError("server_error")
-        if "twice" in user and "rejected" not in user:
+        if "twice" in user and "invalid_json" not in user:
             return "Sure! here it is", 3
         if "never" in user:
             return "nope", 3
