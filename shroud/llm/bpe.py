@@ -22,12 +22,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from shroud.llm.tables import read
 
-CACHED_WORDS = 200_000  # words whose tokens a task remembers, twice at most
-SHORT = 64
+BEGINNING = 4  # letters by which the longest token that may follow is looked up
+CACHED_WORDS = 500_000  # words whose tokens a task remembers, twice at most
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the tokenizer
 SPACE = regex.compile("[\t-\r \x85\xa0  -     　]+")
 
@@ -64,8 +64,12 @@ class MergeAutomaton:
         self.inner = {t: i for t, i in vocab.items() if i in reached and not (word_end and t.endswith(word_end))}
         self.final = {t.removesuffix(word_end): i for t, i in vocab.items() if i in reached and t.endswith(word_end)}
         self.longest = max(map(len, [*self.inner, *self.final]))
+        # the length of the longest token with the same beginning
+        self.reach: dict[str, int] = {}
+        for token in sorted([*self.inner, *self.final], key=len):
+            if len(token) > BEGINNING:
+                self.reach[token[:BEGINNING]] = len(token)
         self.arcs = Remembered(lambda pair: pair[0] >= 0 and self._arc(*pair, len(merges)))
-        self.starts = Remembered(self._start)
 
     def _arc(self, s: int, t: int, step: int) -> bool:
         """Whether an arc led from ``s`` to ``t`` before merge number ``step``."""
@@ -83,37 +87,31 @@ class MergeAutomaton:
     def encode(self, word: str) -> list[int]:
         """Tokens of a word, given in the vocabulary's letters.
 
-        Each beginning of the word has one path, too; its last token is the one
-        that an arc joins to the path of what is left of it.  Beginnings of up to
-        ``SHORT`` letters are remembered, since many words share them.
+        Walks the automaton from the start of the word, by the longest token that
+        an arc leads to, and steps back from dead ends.  Each beginning of the word
+        has one path only, so a place that once led nowhere is never tried again.
         """
-        size = len(word)
-        if size <= SHORT:
-            before = lambda end: self.starts[word[:end]]
-        else:
-            known = [(-1, 0)]
-            before = known.__getitem__
-            for end in range(1, size):
-                known.append(self._last(word, end, self.inner, before))
-        token, end = self._last(word, size, self.final, before)
-        path = [token]
-        while end:
-            token, end = before(end)
-            path.append(token)
-        if -1 in path:
-            raise ValueError(f"the vocabulary has no letters for {word!r}")
-        return path[::-1]
-
-    def _start(self, start: str) -> tuple[int, int]:
-        return self._last(start, len(start), self.inner, lambda end: self.starts[start[:end]])
-
-    def _last(self, word: str, end: int, tokens: dict[str, int], before: Callable[[int], tuple[int, int]]) -> tuple[int, int]:
-        """The last token of ``word[:end]`` and where it begins."""
-        for begin in range(max(0, end - self.longest), end):
-            token = tokens.get(word[begin:end])
-            if token is not None and (not begin or self.arcs[before(begin)[0], token]):
-                return token, begin
-        return -1, 0
+        inner, final, arcs, reach = self.inner, self.final, self.arcs, self.reach
+        size, path, dead = len(word), [], set()
+        before, begin, end = -1, 0, min(len(word), reach.get(word[:BEGINNING], BEGINNING))
+        while True:
+            while end > begin:
+                token = (inner if end < size else final).get(word[begin:end])
+                if token is not None and end not in dead and (before < 0 or arcs[before, token]):
+                    break
+                end -= 1
+            if end > begin:
+                path.append((token, begin, end))
+                if end == size:
+                    return [step[0] for step in path]
+                before, begin = token, end
+                end = min(size, begin + reach.get(word[begin : begin + BEGINNING], BEGINNING))
+            elif path:
+                dead.add(begin)
+                _, begin, end = path.pop()
+                before, end = path[-1][0] if path else -1, end - 1
+            else:
+                raise ValueError(f"the vocabulary has no letters for {word!r}")
 
 
 class Remembered(dict):
@@ -141,9 +139,10 @@ def _as_bytes(ids: list[int]) -> bytes:
 class WordTokenizer:
     """A word-end byte-pair tokenizer, from the text of its JSON file: composes
     characters (NFC), lower-cases, drops white space, splits words by the file's
-    pattern and encodes each by :class:`MergeAutomaton`."""
+    pattern and encodes each by :class:`MergeAutomaton`, or by the tokenizers
+    library, which gives the same ids in less time."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, by_library: bool = False):
         spec = json.loads(definition)
         model = spec["model"]
         steps = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
@@ -154,7 +153,12 @@ class WordTokenizer:
         self.split = regex.compile(pattern)
         self.newer_split = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self.newer_case = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        self.automaton = MergeAutomaton(model["vocab"], [tuple(m) for m in model["merges"]], model["end_of_word_suffix"] or "")
+        if by_library:
+            merges = Tokenizer.from_str(definition).model
+            self.encode_word = lambda word: [token.id for token in merges.tokenize(word)]
+        else:
+            self.automaton = MergeAutomaton(model["vocab"], [tuple(m) for m in model["merges"]], model["end_of_word_suffix"] or "")
+            self.encode_word = self.automaton.encode
         self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
         self.letters = byte_letters()
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -164,11 +168,11 @@ class WordTokenizer:
     def _piece(self, piece: str) -> bytes:
         if not (piece.isascii() and piece.isprintable()):
             piece = piece.encode().decode("latin-1").translate(self.letters)
-        return _as_bytes(self.automaton.encode(piece))
+        return _as_bytes(self.encode_word(piece))
 
     def _chunk(self, chunk: str) -> bytes:
         if not chunk.isascii():
-            if any(unicodedata.category(c) == "Cn" for c in chunk):
+            if "Cn" in map(unicodedata.category, chunk):
                 # characters newer than Python's tables: the library knows which are letters
                 newer = self.newer_split.pre_tokenize_str(self.newer_case.normalize_str(chunk))
                 return b"".join([self.pieces[piece] for piece, _ in newer])
@@ -200,15 +204,16 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-_ready: dict[str, WordTokenizer] = {}
+_ready: dict[tuple[str, bool], WordTokenizer] = {}
 
 
-def ready_tokenizer(definition: str) -> WordTokenizer:
+def ready_tokenizer(definition: str, by_library: bool = False) -> WordTokenizer:
     """The tokenizer of a definition, built once in each worker process."""
-    if definition not in _ready:
+    key = definition, by_library
+    if key not in _ready:
         _ready.clear()
-        _ready[definition] = WordTokenizer(definition)
-    return _ready[definition]
+        _ready[key] = WordTokenizer(*key)
+    return _ready[key]
 
 
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

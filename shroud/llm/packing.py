@@ -169,7 +169,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: in
     step = 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = ready_tokenizer(shared.value)
+        tokens = ready_tokenizer(shared.value, by_library=True)
         for batch in batches:
             which, rows = [], []
             for i, text in enumerate(batch.column(1).to_pylist()):

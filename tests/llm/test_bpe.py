@@ -26,9 +26,9 @@ def library():
     return tokenizer
 
 
-@pytest.fixture(scope="module")
-def own():
-    return bpe.WordTokenizer(bpe.definition_of(bpe.default_tokenizer()))
+@pytest.fixture(scope="module", params=[False, True])
+def own(request):
+    return bpe.WordTokenizer(bpe.definition_of(bpe.default_tokenizer()), by_library=request.param)
 
 
 def test_odd_texts_encode_and_decode_as_the_library_does(spark, library):
