@@ -176,6 +176,54 @@ def daily_failures(events: DataFrame) -> DataFrame:
     )
 
 
+def campaign_outages(events: DataFrame, threshold: int = 3) -> DataFrame:
+    """Longest runs of more than ``threshold`` failed events of a campaign, with no
+    other event between them: start, end and number of events.
+
+    Events of one second have no order, so a second that also holds another event
+    ends a run.  Events are counted per second first, then runs are numbered
+    within each day by the interruptions before them, and each day is shifted by the
+    interruptions of earlier days; no task sees more than a day's seconds of a
+    campaign, or one row for each of its days.  Events without a valid time are
+    left out; those without a campaign count as one campaign.
+    """
+    at = F.when(F.col("dt").rlike(_EVENT_TIME_SHAPE), F.col("dt").try_cast("timestamp_ntz"))
+    down = F.coalesce(is_failed(F.col("status")), F.lit(False))
+    seconds = (
+        events.select("campaign_id", at.alias("at"), down.alias("down"))
+        .where(F.col("at").isNotNull())
+        .groupBy("campaign_id", "at")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("down").alias("down"))
+        .withColumn("day", F.to_date("at"))
+    )
+    up = F.sum(F.when(F.col("down"), 0).otherwise(1))
+    so_far = Window.partitionBy("campaign_id", "day").orderBy("at")
+    runs = (
+        seconds.withColumn("run", up.over(so_far))
+        .where(F.col("down"))
+        .groupBy("campaign_id", "day", "run")
+        .agg(F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.sum("n").alias("n"))
+    )
+    earlier = Window.partitionBy("campaign").orderBy("on").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        seconds.groupBy(F.col("campaign_id").alias("campaign"), F.col("day").alias("on"))
+        .agg(up.alias("up"))
+        .select("campaign", "on", F.coalesce(F.sum("up").over(earlier), F.lit(0)).alias("before"))
+    )
+    same_day = F.col("campaign_id").eqNullSafe(F.col("campaign")) & (F.col("day") == F.col("on"))
+    return (
+        runs.join(days, same_day)
+        .groupBy("campaign_id", (F.col("before") + F.col("run")).alias("run"))
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("n").alias("failures"),
+        )
+        .where(F.col("failures") > F.lit(threshold))
+        .drop("run")
+    )
+
+
 def daily_failing_campaigns_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct failing campaigns per day (HyperLogLog++ sketches
     merged after a map-side partial aggregation) and the exact failure count."""

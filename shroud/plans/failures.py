@@ -58,6 +58,11 @@ def daily_failures(spark: SparkSession, base: str) -> DataFrame:
     return ops.daily_failures(read_table(spark, base, "ad_events"))
 
 
+def campaign_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Periods in which a campaign's events did nothing but fail, more than three in a row."""
+    return ops.campaign_outages(read_table(spark, base, "ad_events"))
+
+
 def daily_failing_campaigns_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct failing campaigns and exact failures per day."""
     return ops.daily_failing_campaigns_approx(read_table(spark, base, "ad_events"))
@@ -135,6 +140,20 @@ FROM ad_events WHERE {_FAILED} AND dt IS NOT NULL AND {_VALID_DT}
 GROUP BY 1, 2
 """
 
+CAMPAIGN_OUTAGES_SQL = f"""
+WITH seconds AS (
+  SELECT campaign_id, try_strptime(dt, '%Y-%m-%d %H:%M:%S') AS second, count(*) AS n,
+         bool_and(coalesce({_FAILED}, false)) AS down
+  FROM ad_events WHERE dt IS NOT NULL AND {_VALID_DT}
+  GROUP BY 1, 2
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT down) OVER (PARTITION BY campaign_id ORDER BY second) AS run
+  FROM seconds
+)
+SELECT campaign_id, min(second) AS started_at, max(second) AS ended_at, sum(n)::BIGINT AS failures
+FROM numbered WHERE down GROUP BY campaign_id, run HAVING sum(n) > 3
+"""
+
 TOP_FAILING_CAMPAIGNS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY failures DESC, campaign_id) AS INTEGER) AS rank,
        campaign_id, advertiser_id, failures

@@ -19,6 +19,7 @@ ORACLES = [
     ("unmatched_events", plans.UNMATCHED_EVENTS_SQL, False),
     ("failure_rate_by_advertiser", plans.FAILURE_RATE_BY_ADVERTISER_SQL, False),
     ("daily_failures", plans.DAILY_FAILURES_SQL, False),
+    ("campaign_outages", plans.CAMPAIGN_OUTAGES_SQL, False),
     ("top_failing_campaigns", plans.TOP_FAILING_CAMPAIGNS_SQL, True),
     ("ad_events_quality", plans.AD_EVENTS_QUALITY_SQL, False),
 ]
@@ -74,3 +75,25 @@ def test_event_time_rule(spark):
     )
     got = [r[0] for r in df.select(ops.event_day(F.col("dt"))).collect()]
     assert [g is not None for g in got] == [True, False, False, False, False, False, False]
+
+
+def test_outages_span_days_and_end_at_mixed_seconds(spark):
+    # events made up for the test
+    bad, good = "Failure", "success"
+    rows = [
+        *[(f"2024-01-0{d} 23:59:59", 1, bad) for d in (1, 2, 4, 5)],  # one outage over five days
+        *[("2024-01-06 00:00:00", 1, s) for s in (bad, bad, good)],  # ends it, counts for nothing
+        *[("2024-01-06 00:00:01", 1, bad)] * 4,  # repeated rows count
+        *[(f"2024-01-01 00:00:0{s}", 2, bad) for s in (1, 2, 3)],  # three are too few
+        ("2024-01-01 00:00:04", 2, None), ("2024-01-01 00:00:05", 2, bad),
+        *[("2024-02-30 00:00:00", 3, bad)] * 5, *[(None, 3, bad)] * 5,  # no valid time
+        *[("2024-01-01 12:00:00", None, bad)] * 4,
+    ]
+    events = spark.createDataFrame(rows, "dt string, campaign_id long, status string")
+    found = {(r["campaign_id"], str(r["started_at"]), str(r["ended_at"]), r["failures"]) for r in ops.campaign_outages(events).collect()}
+    assert found == {
+        (1, "2024-01-01 23:59:59", "2024-01-05 23:59:59", 4),
+        (1, "2024-01-06 00:00:01", "2024-01-06 00:00:01", 4),
+        (None, "2024-01-01 12:00:00", "2024-01-01 12:00:00", 4),
+    }
+    assert ops.campaign_outages(events.limit(0)).count() == 0
