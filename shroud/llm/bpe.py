@@ -27,7 +27,8 @@ from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 from shroud.llm.tables import read
 
 BEGINNING = 4  # letters by which the longest token that may follow is looked up
-CACHED_WORDS = 500_000  # words whose tokens a task remembers, twice at most
+CACHED_WORDS = 200_000  # words for which a task remembers a value, twice at most
+ENCODED_WORDS = 500_000  # the same for words and their tokens, which take little room
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the tokenizer
 SPACE = regex.compile("[\t-\r \x85\xa0  -     　]+")
 
@@ -162,8 +163,8 @@ class WordTokenizer:
         self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
         self.letters = byte_letters()
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.pieces = Remembered(self._piece)
-        self.chunks = Remembered(self._chunk)
+        self.pieces = Remembered(self._piece, ENCODED_WORDS)
+        self.chunks = Remembered(self._chunk, ENCODED_WORDS)
 
     def _piece(self, piece: str) -> bytes:
         if not (piece.isascii() and piece.isprintable()):
