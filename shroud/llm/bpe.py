@@ -26,9 +26,9 @@ from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from shroud.llm.tables import read
 
-BEGINNING = 4  # letters by which the longest token that may follow is looked up
 CACHED_WORDS = 200_000  # words for which a task remembers a value, twice at most
-ENCODED_WORDS = 500_000  # the same for words and their tokens, which take little room
+LIBRARY_WORDS = 500_000  # the same when the tokenizers library encodes them
+SHORT = 64
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the tokenizer
 SPACE = regex.compile("[\t-\r \x85\xa0  -     　]+")
 
@@ -65,12 +65,8 @@ class MergeAutomaton:
         self.inner = {t: i for t, i in vocab.items() if i in reached and not (word_end and t.endswith(word_end))}
         self.final = {t.removesuffix(word_end): i for t, i in vocab.items() if i in reached and t.endswith(word_end)}
         self.longest = max(map(len, [*self.inner, *self.final]))
-        # the length of the longest token with the same beginning
-        self.reach: dict[str, int] = {}
-        for token in sorted([*self.inner, *self.final], key=len):
-            if len(token) > BEGINNING:
-                self.reach[token[:BEGINNING]] = len(token)
         self.arcs = Remembered(lambda pair: pair[0] >= 0 and self._arc(*pair, len(merges)))
+        self.starts = Remembered(self._start)
 
     def _arc(self, s: int, t: int, step: int) -> bool:
         """Whether an arc led from ``s`` to ``t`` before merge number ``step``."""
@@ -88,31 +84,37 @@ class MergeAutomaton:
     def encode(self, word: str) -> list[int]:
         """Tokens of a word, given in the vocabulary's letters.
 
-        Walks the automaton from the start of the word, by the longest token that
-        an arc leads to, and steps back from dead ends.  Each beginning of the word
-        has one path only, so a place that once led nowhere is never tried again.
+        Each beginning of the word has one path, too; its last token is the one
+        that an arc joins to the path of what is left of it.  Beginnings of up to
+        ``SHORT`` letters are remembered, since many words share them.
         """
-        inner, final, arcs, reach = self.inner, self.final, self.arcs, self.reach
-        size, path, dead = len(word), [], set()
-        before, begin, end = -1, 0, min(len(word), reach.get(word[:BEGINNING], BEGINNING))
-        while True:
-            while end > begin:
-                token = (inner if end < size else final).get(word[begin:end])
-                if token is not None and end not in dead and (before < 0 or arcs[before, token]):
-                    break
-                end -= 1
-            if end > begin:
-                path.append((token, begin, end))
-                if end == size:
-                    return [step[0] for step in path]
-                before, begin = token, end
-                end = min(size, begin + reach.get(word[begin : begin + BEGINNING], BEGINNING))
-            elif path:
-                dead.add(begin)
-                _, begin, end = path.pop()
-                before, end = path[-1][0] if path else -1, end - 1
-            else:
-                raise ValueError(f"the vocabulary has no letters for {word!r}")
+        size = len(word)
+        if size <= SHORT:
+            before = lambda end: self.starts[word[:end]]
+        else:
+            known = [(-1, 0)]
+            before = known.__getitem__
+            for end in range(1, size):
+                known.append(self._last(word, end, self.inner, before))
+        token, end = self._last(word, size, self.final, before)
+        path = [token]
+        while end:
+            token, end = before(end)
+            path.append(token)
+        if -1 in path:
+            raise ValueError(f"the vocabulary has no letters for {word!r}")
+        return path[::-1]
+
+    def _start(self, start: str) -> tuple[int, int]:
+        return self._last(start, len(start), self.inner, lambda end: self.starts[start[:end]])
+
+    def _last(self, word: str, end: int, tokens: dict[str, int], before: Callable[[int], tuple[int, int]]) -> tuple[int, int]:
+        """The last token of ``word[:end]`` and where it begins."""
+        for begin in range(max(0, end - self.longest), end):
+            token = tokens.get(word[begin:end])
+            if token is not None and (not begin or self.arcs[before(begin)[0], token]):
+                return token, begin
+        return -1, 0
 
 
 class Remembered(dict):
@@ -163,8 +165,9 @@ class WordTokenizer:
         self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
         self.letters = byte_letters()
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.pieces = Remembered(self._piece, ENCODED_WORDS)
-        self.chunks = Remembered(self._chunk, ENCODED_WORDS)
+        limit = LIBRARY_WORDS if by_library else CACHED_WORDS
+        self.pieces = Remembered(self._piece, limit)
+        self.chunks = Remembered(self._chunk, limit)
 
     def _piece(self, piece: str) -> bytes:
         if not (piece.isascii() and piece.isprintable()):
