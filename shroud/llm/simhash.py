@@ -80,25 +80,31 @@ def near_links(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     blocks = written(in_blocks(written(listed.join(several, keys), "lists"), keys, "near", BLOCK_ROWS), "blocks")
     others = blocks.select(*keys, F.col("near_block").alias("other_block"), F.col("near").alias("other"))
     pairs = blocks.join(others, keys).filter("near_block <= other_block").select(
-        F.col("near.bits").alias("near"), F.col("other.bits").alias("other")
+        F.col("near.bits").alias("near"), F.col("other.bits").alias("other"), (F.col("near_block") == F.col("other_block")).alias("same")
     )
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for a, b in candidates(frame["near"], frame["other"]):
+            for a, b in candidates(frame["near"], frame["other"], frame["same"]):
                 node, other = spanning_links(*within(a, b, max_bits))
                 yield pd.DataFrame({"node": node.view("i8"), "other": other.view("i8")})
 
     return pairs.mapInPandas(compare, "node long, other long")
 
 
-def candidates(left: pd.Series, right: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of each two lists, of about ``PAIRS_AT_ONCE`` pairs together."""
+def candidates(left: pd.Series, right: pd.Series, same: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of each two lists, of about ``PAIRS_AT_ONCE`` pairs together.  Of
+    two that are the ``same`` list, each pair comes in one order only."""
     a, b, held = [], [], 0
-    for x, y in zip(left, right):
+    for x, y, own in zip(left, right, same):
         x, y = np.asarray(x, "i8").view("u8"), np.asarray(y, "i8").view("u8")
-        a.append(np.repeat(x, len(y)))
-        b.append(np.tile(y, len(x)))
+        if own:
+            i, j = np.nonzero(x[:, None] < y)
+            a.append(x[i])
+            b.append(y[j])
+        else:
+            a.append(np.repeat(x, len(y)))
+            b.append(np.tile(y, len(x)))
         held += len(a[-1])
         if held >= PAIRS_AT_ONCE:
             yield np.concatenate(a), np.concatenate(b)
@@ -111,7 +117,7 @@ def within(a: np.ndarray, b: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.
     """The pairs ``a[i], b[i]`` that differ in 1 to ``max_bits`` bits."""
     values, at = np.unique(np.concatenate([a, b]), return_inverse=True)
     i, j = at[: len(a)], at[len(a) :]
-    i, j = i[i < j], j[i < j]
+    i, j = i[i != j], j[i != j]
     for pivot in PIVOTS:
         distance = np.bitwise_count(values ^ pivot).astype("i2")
         near = np.abs(distance[i] - distance[j]) <= max_bits
