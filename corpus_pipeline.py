@@ -20,8 +20,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    others = simhash.near_duplicates(docs).filter(F.col("doc_id") != F.col("component_id"))
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group of ``docs``, a written table: the one with
+    the smallest id.  Rows are told apart by their place in the table, so of rows with
+    equal ids the first stays; a row without an id stays only if no other has one."""
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    rows = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", place.alias("place")))
+    groups = simhash.near_duplicates(rows, id_col="_row")
+    others = groups.filter(F.col("_row.place") != F.col("component_id.place")).select(F.col("_row.place.*"))
+    placed = docs.select("*", place.alias("_place"))
+    return placed.join(others, (F.col("_place.file") == others["file"]) & (F.col("_place.row") == others["row"]), "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
