@@ -27,6 +27,7 @@ END_ID = 1
 FILLINGS = 64  # fillings looked at for one largest piece before the best is taken
 STEPS = 20_000  # steps of the search, after which the best packing so far stands;
 # the first packing is always finished
+LOOKS = 5_000_000  # pieces looked at for further fillings, after which only the first ones count
 SHARDS = 256  # parts in which the pieces of one length are numbered
 
 
@@ -43,6 +44,7 @@ class Search:
     capacity: int
     counts: dict[int, int]
     sizes: list[int] = field(init=False)  # lengths still to place, ascending
+    looks: int = 0  # pieces looked at for further fillings
 
     def __post_init__(self):
         self.counts = {n: c for n, c in self.counts.items() if c > 0}
@@ -101,6 +103,30 @@ class Search:
         extend((largest,), self.capacity - largest)
         return sorted(found, key=lambda f: (f[0], len(f[1])))
 
+    def all_fillings(self, waste_bound: int) -> Iterator[tuple[int, tuple[int, ...], bool]]:
+        """``(waste, lengths, once)``: the ones of :meth:`fillings`, then every other
+        undominated one, each to be repeated as often as pieces last or taken ``once``.
+
+        Goes on only when asked for more; by then, the pieces must be as they were.
+        """
+        first = self.fillings(waste_bound)
+        yield from ((*f, False) for f in first)
+        if first and not first[0][0] and len(first[0][1]) <= 2:
+            return  # one piece fills the room exactly, which no other filling beats
+        yield from ((*f, True) for f in first)
+        seen = {lengths for _, lengths in first}
+
+        begun = [((self.sizes[-1],), self.capacity - self.sizes[-1])]
+        while begun and self.looks < LOOKS:
+            chosen, room = begun.pop()
+            fit = self.sizes[: bisect_right(self.sizes, min(room, chosen[-1]))]
+            self.looks += (len(fit) + 1) * len(chosen)
+            longer = [((*chosen, n), room - n) for n in fit if self.counts[n] > chosen.count(n)]
+            begun += longer
+            if not longer and room <= waste_bound and chosen not in seen and not self.dominated(chosen, room):
+                yield room, chosen, False
+                yield room, chosen, True
+
     def dominated(self, chosen: tuple[int, ...], room: int) -> bool:
         if not room:
             return False
@@ -120,14 +146,22 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY) -> list[Filli
     lower bound, come back and try the next best fillings, but only while their
     waste leaves room for a better packing than the best one so far.
     """
-    search = Search(capacity, dict(counts))
+    bound = Search(capacity, dict(counts)).least_bins()
+    best = better_packing(Search(capacity, dict(counts)), [], bound, every=False)
+    if sum(f.repeats for f in best) > bound:
+        best = better_packing(Search(capacity, dict(counts)), best, bound, every=True)
+    return best
+
+
+def better_packing(search: Search, best: list[Filling], bound: int, every: bool) -> list[Filling]:
+    """The best packing that the search finds, or ``best`` if none has fewer
+    sequences.  Tries the first fillings of each largest piece, or ``every`` one."""
+    capacity = search.capacity
     tokens = sum(n * c for n, c in search.counts.items())
-    bound = search.least_bins()
-    best: list[Filling] = []
-    fewest = sum(search.counts.values()) + 1
+    fewest = sum(f.repeats for f in best) or sum(search.counts.values()) + 1
     path: list[Filling] = []
     used = waste = 0
-    choices: list[list[tuple[int, tuple[int, ...]]]] = []
+    choices: list[Iterator[tuple[int, tuple[int, ...], bool]]] = []
     steps = 0
     while steps < STEPS or not best:
         steps += 1
@@ -136,11 +170,12 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY) -> list[Filli
                 best, fewest = list(path), used
             if fewest == bound:
                 break
-        options: list[tuple[int, tuple[int, ...]]] = []
+        options: Iterator[tuple[int, tuple[int, ...], bool]] = iter(())
         if search.sizes and used + search.least_bins() < fewest:
-            options = search.fillings((fewest - 1) * capacity - tokens - waste)
-        choices.append(options[::-1])
-        while choices and not choices[-1]:
+            most = (fewest - 1) * capacity - tokens - waste
+            options = search.all_fillings(most) if every else ((*f, False) for f in search.fillings(most))
+        choices.append(options)
+        while choices and (choice := next(choices[-1], None)) is None:
             choices.pop()
             if path:
                 last = path.pop()
@@ -149,8 +184,8 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY) -> list[Filli
                 waste -= last.repeats * (capacity - sum(last.lengths))
         if not choices:
             break
-        left, lengths = choices[-1].pop()
-        repeats = min(search.counts[n] // lengths.count(n) for n in set(lengths))
+        left, lengths, once = choice
+        repeats = 1 if once else min(search.counts[n] // lengths.count(n) for n in set(lengths))
         search.take(lengths, repeats)
         path.append(Filling(lengths, repeats))
         used += repeats
