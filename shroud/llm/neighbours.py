@@ -4,7 +4,8 @@ A hash function projects a vector on a random direction and cuts the line into
 cells; a few of them together name a bucket.  A query looks into its own bucket
 and into neighbouring ones, in the order in which they are likely to hold a
 vector at the distance of its neighbours, until enough of that likelihood is
-covered in each table.
+covered in each table.  Queries whose neighbours turn out to be farther away than
+most look again, into the buckets for that distance.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ COVERED = 0.97  # likelihood that some table finds a neighbour at the typical di
 CELL = 2.0
 BUCKET_ROWS = 1000  # vectors a bucket should hold
 MAX_FUNCTIONS = 15  # cells are 4 bits of a bucket's number
+WIDER = 2.0  # how much farther a query looks that found too few
+FARTHEST = 2.0  # distance of opposite vectors
 TRIED = 64  # queries that the typical distance is measured with
 BLOCK_ROWS = 1024
 HELD_ROWS = 1 << 18
@@ -46,7 +49,7 @@ class Hashing:
 
     @classmethod
     def draw(cls, size: int, rows: int, radius: float) -> Hashing:
-        functions = min(MAX_FUNCTIONS, max(1, ceil(log2(max(rows, 1) / BUCKET_ROWS)))) if rows > BUCKET_ROWS else 1
+        functions = min(MAX_FUNCTIONS, ceil(log2(max(rows / BUCKET_ROWS, 1))))  # none if one bucket holds all
         rng = np.random.default_rng(5)
         return cls(
             rng.standard_normal((TABLES, functions, size)), rng.random((TABLES, functions)), max(radius, 1e-6), 1 - (1 - COVERED) ** (1 / TABLES)
@@ -58,18 +61,18 @@ class Hashing:
     def buckets(self, points: np.ndarray, table: int) -> np.ndarray:
         return numbered(np.floor(self.places(points, table)).astype(int))
 
-    def probes(self, points: np.ndarray, table: int) -> Iterator[np.ndarray]:
-        """The buckets that each point should look into, likeliest first."""
+    def probes(self, points: np.ndarray, radius: np.ndarray, table: int) -> Iterator[np.ndarray]:
+        """The buckets that each point should look into for neighbours within its radius."""
         places = self.places(points, table)
         steps = np.arange(-4, 6)
         edges = np.floor(places)[..., None] + steps - places[..., None]
-        below = 0.5 + 0.5 * np.vectorize(erf)(edges * CELL / self.radius / 2**0.5)
+        below = 0.5 + 0.5 * np.vectorize(erf, otypes=[float])(edges * CELL / radius[:, None, None] / 2**0.5)
         chance = np.diff(below, axis=-1)
         order = np.argsort(-chance, axis=-1, kind="stable")
         chance = np.take_along_axis(chance, order, -1)
         cells = np.floor(places).astype(int)[..., None] + steps[order]
         for p, c in zip(chance.tolist(), cells):
-            picks = np.array(list(likeliest(p, self.covered)))
+            picks = np.array(list(likeliest(p, self.covered)), int)
             yield np.unique(numbered(c[np.arange(len(p)), picks]))
 
 
@@ -167,15 +170,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col:
             points = matrix(frame["vector"], size)
             points = np.column_stack([points / np.linalg.norm(points, axis=1, keepdims=True), np.zeros(len(points))])
             for table in range(TABLES):
-                yield frame.assign(table=table, bucket=list(hashing.probes(points, table)))
+                yield frame.drop(columns="radius").assign(table=table, bucket=list(hashing.probes(points, frame["radius"].to_numpy(), table)))
 
     kind = f"id long, vector {index.schema['vector'].dataType.simpleString()}, table int"
     keys = ["table", "bucket"]
     filled = in_blocks(written(index.mapInPandas(hashed, f"{kind}, bucket long"), "hashed"), keys, "found", BLOCK_ROWS)
-    probed = written(asked.mapInPandas(probing, f"{kind}, bucket array<long>"), "probes").withColumn("bucket", F.explode("bucket"))
-    met = in_blocks(probed, keys, "asked", BLOCK_ROWS).join(filled, keys).select(
-        F.col("asked.id").alias("query"), F.col("asked.vector").alias("query_vector"), F.col("found.id").alias("id"), F.col("found.vector").alias("vector")
-    )
 
     def ranked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best = Best(k)
@@ -190,10 +189,33 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col:
 
     # each table can find a vector once
     closest = F.slice(F.array_sort(F.flatten(F.collect_list(F.arrays_zip("away", "vec_id")))), 1, TABLES * k)
-    merged = met.mapInPandas(ranked, "query_id long, away array<double>, vec_id array<long>").groupBy("query_id").agg(closest.alias("closest"))
-    found = merged.select("query_id", F.inline("closest")).groupBy("query_id", "vec_id").agg(F.max(-F.col("away")).alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def look(queries: DataFrame) -> DataFrame:
+        probed = written(queries.mapInPandas(probing, f"{kind}, bucket array<long>"), "probes").withColumn("bucket", F.explode("bucket"))
+        met = in_blocks(probed, keys, "asked", BLOCK_ROWS).join(filled, keys).select(
+            F.col("asked.id").alias("query"), F.col("asked.vector").alias("query_vector"), F.col("found.id").alias("id"), F.col("found.vector").alias("vector")
+        )
+        merged = met.mapInPandas(ranked, "query_id long, away array<double>, vec_id array<long>").groupBy("query_id").agg(closest.alias("closest"))
+        return merged.select("query_id", F.inline("closest")).select("query_id", "vec_id", (-F.col("away")).alias("score"))
+
+    def best(found: DataFrame) -> DataFrame:
+        once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return once.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    looking = asked.withColumn("radius", F.lit(hashing.radius))
+    found = written(best(look(looking)), "found")
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda t, x: t + x.cast("double") * x))
+    while hashing.directions.shape[1]:
+        last = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("last"))
+        away = F.when(F.col("last").isNotNull(), F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * F.col("last") / length / longest)))
+        needed = F.coalesce(away, F.least(F.lit(FARTHEST), F.col("radius") * WIDER))
+        farther = looking.join(last, "id", "left").withColumn("needed", needed).filter(F.col("needed") > F.col("radius") * (1 + 1e-9))
+        looking = written(farther.select("id", "vector", F.col("needed").alias("radius")), "queries")
+        if looking.isEmpty():
+            break
+        found = written(best(found.select("query_id", "vec_id", "score").union(look(looking))), "found")
+    return found
 
 
 def typical_distance(index: DataFrame, tried: pd.DataFrame, k: int, size: int, longest: float) -> float:

@@ -44,6 +44,23 @@ def test_search_finds_most_neighbours_and_exact_scores(spark, rows):
     assert {r["query_id"] for r in found} == set(range(0, 600, 20))
 
 
+def test_search_finds_far_neighbours_of_isolated_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 20)
+    rng = np.random.default_rng(12)
+    points = np.repeat(rng.standard_normal((40, 16)), 40, axis=0) + 0.01 * rng.standard_normal((1600, 16))
+    points = np.float32(np.concatenate([points, rng.standard_normal((40, 16))])).astype("f8")
+    points = np.float32(points / np.linalg.norm(points, axis=1, keepdims=True)).astype("f8")
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(df, df.filter("vec_id % 4 = 0")).toPandas()
+    assert (found.groupby("query_id").size() == 20).all() and found["query_id"].nunique() == 410
+    hits = 0
+    for q in range(1600, 1640, 4):
+        scores = points @ points[q]
+        scores[q] = -9
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & set(found[found["query_id"] == q]["vec_id"]))
+    assert hits >= 0.9 * 200
+
+
 def test_search_in_more_tasks_than_buckets(spark, rows):
     df = spark.createDataFrame(rows[:40], SCHEMA)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
