@@ -22,3 +22,13 @@ def in_blocks(rows: DataFrame, keys: list[str], name: str, size: int) -> DataFra
         F.coalesce(F.pmod(F.xxhash64(*others), F.ceil(F.col("_n") / size)), F.lit(0)),
     )
     return dealt.groupBy(*keys, f"{name}_block").agg(F.collect_list(F.struct(*others)).alias(name))
+
+
+def block_pairs(left: DataFrame, right: DataFrame, keys: list[str], other: str, size: int, rows: DataFrame) -> DataFrame:
+    """Each block of ``left`` beside each block ``other`` of ``right`` with the same
+    keys.  ``right`` was gathered from ``rows`` in blocks of ``size``; pairs of blocks
+    are dealt one by one, so those of a very common key spread over many tasks.
+    """
+    large = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("_blocks")).filter(F.col("_blocks") > 1)
+    met = left.join(large, keys, "left").withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1)))
+    return met.drop("_blocks").join(right, [*keys, f"{other}_block"])

@@ -26,9 +26,8 @@ from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from shroud.llm.tables import read
 
-CACHED_WORDS = 200_000  # words for which a task remembers a value, twice at most
+CACHED_WORDS = 50_000  # words and arcs that a task remembers, twice at most
 LIBRARY_WORDS = 500_000  # the same when the tokenizers library encodes them
-SHORT = 64
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the tokenizer
 SPACE = regex.compile("[\t-\r \x85\xa0  -     　]+")
 
@@ -65,8 +64,7 @@ class MergeAutomaton:
         self.inner = {t: i for t, i in vocab.items() if i in reached and not (word_end and t.endswith(word_end))}
         self.final = {t.removesuffix(word_end): i for t, i in vocab.items() if i in reached and t.endswith(word_end)}
         self.longest = max(map(len, [*self.inner, *self.final]))
-        self.arcs = Remembered(lambda pair: pair[0] >= 0 and self._arc(*pair, len(merges)))
-        self.starts = Remembered(self._start)
+        self.arcs = Remembered(lambda pair: self._arc(*pair, len(merges)))
 
     def _arc(self, s: int, t: int, step: int) -> bool:
         """Whether an arc led from ``s`` to ``t`` before merge number ``step``."""
@@ -84,37 +82,27 @@ class MergeAutomaton:
     def encode(self, word: str) -> list[int]:
         """Tokens of a word, given in the vocabulary's letters.
 
-        Each beginning of the word has one path, too; its last token is the one
-        that an arc joins to the path of what is left of it.  Beginnings of up to
-        ``SHORT`` letters are remembered, since many words share them.
+        From each state, the longest token that an arc allows comes next.  A place that
+        leads nowhere is left for good, since a single path leads to it.
         """
-        size = len(word)
-        if size <= SHORT:
-            before = lambda end: self.starts[word[:end]]
-        else:
-            known = [(-1, 0)]
-            before = known.__getitem__
-            for end in range(1, size):
-                known.append(self._last(word, end, self.inner, before))
-        token, end = self._last(word, size, self.final, before)
-        path = [token]
-        while end:
-            token, end = before(end)
-            path.append(token)
-        if -1 in path:
-            raise ValueError(f"the vocabulary has no letters for {word!r}")
-        return path[::-1]
-
-    def _start(self, start: str) -> tuple[int, int]:
-        return self._last(start, len(start), self.inner, lambda end: self.starts[start[:end]])
-
-    def _last(self, word: str, end: int, tokens: dict[str, int], before: Callable[[int], tuple[int, int]]) -> tuple[int, int]:
-        """The last token of ``word[:end]`` and where it begins."""
-        for begin in range(max(0, end - self.longest), end):
-            token = tokens.get(word[begin:end])
-            if token is not None and (not begin or self.arcs[before(begin)[0], token]):
-                return token, begin
-        return -1, 0
+        size, path, dead = len(word), [], set()
+        begin, end, state = 0, min(len(word), self.longest), -1
+        while begin < size:
+            while end > begin:
+                token = self.final.get(word[begin:]) if end == size else None if end in dead else self.inner.get(word[begin:end])
+                if token is not None and (state < 0 or self.arcs[state, token]):
+                    break
+                end -= 1
+            if end > begin:
+                path.append((token, begin))
+                begin, end, state = end, min(size, end + self.longest), token
+            elif not path:
+                raise ValueError(f"the vocabulary has no letters for {word!r}")
+            else:
+                dead.add(begin)
+                end, begin = begin - 1, path.pop()[1]
+                state = path[-1][0] if path else -1
+        return [token for token, _ in path]
 
 
 class Remembered(dict):
@@ -152,6 +140,7 @@ class WordTokenizer:
         if model["type"] != "BPE" or steps != ["NFC", "Replace", "Lowercase"]:
             raise ValueError("not a lower-casing word-end BPE tokenizer")
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.size = max([*model["vocab"].values(), *self.special.values()]) + 1
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = regex.compile(pattern)
         self.newer_split = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
@@ -162,7 +151,6 @@ class WordTokenizer:
         else:
             self.automaton = MergeAutomaton(model["vocab"], [tuple(m) for m in model["merges"]], model["end_of_word_suffix"] or "")
             self.encode_word = self.automaton.encode
-        self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
         self.letters = byte_letters()
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         limit = LIBRARY_WORDS if by_library else CACHED_WORDS
@@ -220,8 +208,25 @@ def ready_tokenizer(definition: str, by_library: bool = False) -> WordTokenizer:
     return _ready[key]
 
 
-def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``<id_col>, ids``, the tokens of its whole text.
+_labels: dict[str, dict[int, str]] = {}
+
+
+def labels_of(definition: str) -> dict[int, str]:
+    """What each token of a definition stands for, read once in each worker process."""
+    if definition not in _labels:
+        spec = json.loads(definition)
+        _labels.clear()
+        _labels[definition] = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return _labels[definition]
+
+
+def as_text(ids: list[int], labels: dict[int, str]) -> str:
+    return " ".join([labels[i] for i in ids if i in labels])
+
+
+def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """One row per document: ``<id_col>, ids``, the tokens of its whole text, and what
+    they decode to in a column ``decoded`` if asked for.
 
     ``tokenizer`` is the path of the tokenizer's file.  Null and empty texts have
     no tokens.  Null ids and repeated rows are encoded like others; other columns
@@ -232,13 +237,17 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = ready_tokenizer(shared.value)
         for batch in batches:
-            coded = [tokens.encode(t) if t else b"" for t in batch.column(1).to_pylist()]
-            ends = np.concatenate([[0], np.cumsum([len(c) // 4 for c in coded])]).astype("i4")
+            coded = [tokens.encode(t.as_py() or "") for t in batch.column(1)]
+            ends = np.cumsum([0, *[len(c) // 4 for c in coded]]).astype("i4")
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], [id_col, "ids"])
+            columns = {id_col: batch.column(0), "ids": ids}
+            if decoded:
+                labels = labels_of(shared.value)
+                columns["decoded"] = pa.array([as_text(np.frombuffer(c, "<i4").tolist(), labels) for c in coded], pa.string())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, ids array<int>")
+    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, ids array<int>" + ", decoded string" * decoded)
 
 
 def decode(coded: DataFrame, tokenizer: str) -> DataFrame:
@@ -249,9 +258,9 @@ def decode(coded: DataFrame, tokenizer: str) -> DataFrame:
     kept = coded.drop("decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = ready_tokenizer(shared.value).labels
+        labels = labels_of(shared.value)
         for batch in batches:
-            texts = [None if x is None else " ".join([labels[i] for i in x if i in labels]) for x in batch.column("ids").to_pylist()]
+            texts = [None if x is None else as_text(x, labels) for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
@@ -261,8 +270,7 @@ def decode(coded: DataFrame, tokenizer: str) -> DataFrame:
 def encode_documents(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
     """Every document encoded and decoded: its number of tokens, and digests of
     its ids and of the decoded text."""
-    path = tokenizer or default_tokenizer()
-    coded = decode(encode(read(spark, base, "documents", "doc_id", "text"), path), path)
+    coded = encode(read(spark, base, "documents", "doc_id", "text"), tokenizer or default_tokenizer(), decoded=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

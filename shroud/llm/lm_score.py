@@ -75,7 +75,7 @@ def piece_scores(tokens: DataFrame, definition: str) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = ready_tokenizer(shared.value)
-        total = np.zeros(len(tokenizer.labels), "i8")
+        total = np.zeros(tokenizer.size, "i8")
         for batch in batches:
             for token in batch.column(0).to_pylist():
                 for piece in tokenizer.automaton.encode(spelled(token, tokenizer)):
@@ -86,7 +86,7 @@ def piece_scores(tokens: DataFrame, definition: str) -> np.ndarray:
     found = tokens.filter("n > 0").select("token").mapInArrow(run, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     tokenizer = ready_tokenizer(definition)
     pieces = [*tokenizer.automaton.inner.values(), *tokenizer.automaton.final.values()]
-    scores = np.full(max(tokenizer.labels) + 1, -np.inf)
+    scores = np.full(tokenizer.size, -np.inf)
     scores[pieces] = UNSEEN
     for piece, n in found.collect():  # no more rows than the vocabulary has pieces
         scores[piece] += n

@@ -13,23 +13,25 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, erf, log2
+from functools import reduce
+from math import erf
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shroud.llm.blocks import in_blocks
+from shroud.llm.blocks import block_pairs, in_blocks
 from shroud.llm.tables import read, written
-from shroud.llm.vectors import matrix, same_size, sampled, usable
+from shroud.llm.vectors import matrix, sampled, sizes, usable
 
 NEIGHBOURS = 20
 TABLES = 2
-COVERED = 0.97  # likelihood that some table finds a neighbour at the typical distance
+COVERED = 0.95  # likelihood that some table finds a neighbour at the typical distance
 CELL = 2.0
-BUCKET_ROWS = 1000  # vectors a bucket should hold
-MAX_FUNCTIONS = 15  # cells are 4 bits of a bucket's number
+BUCKET_ROWS = 1000  # vectors that are compared in the time that a visit to a bucket takes
+FUNCTIONS = range(4, 16)  # of a table; cells are 4 bits of a bucket's number
+MEASURED = 4000  # vectors that the share of buckets is measured with
 WIDER = 2.0  # how much farther a query looks that found too few
 FARTHEST = 2.0  # distance of opposite vectors
 TRIED = 64  # queries that the typical distance is measured with
@@ -48,12 +50,39 @@ class Hashing:
     covered: float
 
     @classmethod
-    def draw(cls, size: int, rows: int, radius: float) -> Hashing:
-        functions = min(MAX_FUNCTIONS, ceil(log2(max(rows / BUCKET_ROWS, 1))))  # none if one bucket holds all
+    def draw(cls, functions: int, size: int, radius: float) -> Hashing:
         rng = np.random.default_rng(5)
-        return cls(
-            rng.standard_normal((TABLES, functions, size)), rng.random((TABLES, functions)), max(radius, 1e-6), 1 - (1 - COVERED) ** (1 / TABLES)
-        )
+        directions = rng.standard_normal((TABLES, FUNCTIONS[-1], size))[:, :functions]
+        return cls(directions, rng.random((TABLES, FUNCTIONS[-1]))[:, :functions], max(radius, 1e-6), 1 - (1 - COVERED) ** (1 / TABLES))
+
+    @classmethod
+    def fit(cls, points: np.ndarray, queries: np.ndarray, rows: int, radius: float) -> Hashing:
+        """As many functions as make the search cheapest, as measured with some of the
+        ``rows`` vectors and queries; none if one bucket can hold all.
+
+        More functions pay as long as they spare comparisons.  Among vectors in groups
+        they spare most; among random directions hardly any, so few functions are best.
+        """
+        best = cls.draw(0, points.shape[1], radius)
+        if rows <= BUCKET_ROWS or not len(queries):
+            return best
+        least = np.inf
+        for functions in FUNCTIONS:
+            hashing = cls.draw(functions, points.shape[1], radius)
+            cost = hashing.cost(points, queries, rows)
+            if cost >= least:
+                break
+            best, least = hashing, cost
+        return best
+
+    def cost(self, points: np.ndarray, queries: np.ndarray, rows: int) -> float:
+        """Vectors that a query is compared with, and as many for each bucket it visits."""
+        total = 0.0
+        for table in range(TABLES):
+            held = self.buckets(points, table)
+            for visited in self.probes(queries, np.full(len(queries), self.radius), table):
+                total += rows * np.isin(held, visited).mean() + BUCKET_ROWS * len(visited)
+        return total / len(queries)
 
     def places(self, points: np.ndarray, table: int) -> np.ndarray:
         return points @ self.directions[table].T / CELL + self.offsets[table]
@@ -138,17 +167,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col:
     ``query_id, rank, vec_id, score``, nearest first, ties to the smaller id.
 
     ``vectors`` and ``queries`` have ``id_col`` and ``vector_col``; a row with the
-    query's own id is no answer to it.  Rows without an id, vectors that are null,
-    zero or hold a null or infinite component, and those of another size than the
-    longest take no part; repeated rows count once.  A few neighbours may be
-    missed, those found are exact.  Other columns are not read.
+    query's own id is no answer to it.  Rows without an id and vectors that are null,
+    zero or hold a null or infinite component take no part; repeated rows count once.
+    Vectors of another size have no inner product with a query and are no answer to it.
+    A few neighbours may be missed, those found are exact.  Other columns are not read.
 
     To look for inner products by distance, vectors get one more component that
     brings all to the same length.
     """
     plain = lambda df: df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).filter(usable(F.col("vector")) & F.col("id").isNotNull())
-    candidates, size = same_size(plain(vectors), "vector")
-    asked = written(plain(queries).filter(F.size("vector") == size).distinct(), "queries")
+    candidates, asked = plain(vectors), written(plain(queries).distinct(), "queries")
+    same = lambda df, size: df.filter(F.size("vector") == size)
+    return reduce(DataFrame.union, [nearest_of_size(same(candidates, size), same(asked, size), size, k) for size in sizes(asked, "vector") or [0]])
+
+
+def nearest_of_size(candidates: DataFrame, asked: DataFrame, size: int, k: int) -> DataFrame:
+    """The same for vectors of one size: columns ``id, vector``."""
     # of equal vectors, only those with the smallest ids can be among the first k
     copies = Window.partitionBy("vector").orderBy("id")
     index = written(candidates.distinct().withColumn("_n", F.row_number().over(copies)).filter(F.col("_n") <= k + 1).drop("_n"), "vectors")
@@ -156,25 +190,28 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col:
     rows, longest = index.agg(F.count("*"), F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda t, x: t + x.cast("double") * x)))).first()
     longest = longest or 1.0
     tried = sampled(asked, "id", asked.count(), TRIED).limit(2 * TRIED).toPandas()
-    hashing = Hashing.draw(size + 1, rows, typical_distance(index, tried, k, size, longest))
+    some = sampled(index, "id", rows, MEASURED).limit(2 * MEASURED).toPandas()
+    lifted = lambda points: np.column_stack([points, np.sqrt(np.maximum(0, 1 - (points**2).sum(1)))])
+    looking_from = lambda points: np.column_stack([points / np.linalg.norm(points, axis=1, keepdims=True), np.zeros(len(points))])
+    radius = typical_distance(index, tried, k, size, longest)
+    hashing = Hashing.fit(lifted(matrix(some["vector"], size) / longest), looking_from(matrix(tried["vector"], size)), rows, radius)
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            points = matrix(frame["vector"], size) / longest
-            points = np.column_stack([points, np.sqrt(np.maximum(0, 1 - (points**2).sum(1)))])
+            points = lifted(matrix(frame["vector"], size) / longest)
             for table in range(TABLES):
                 yield frame.assign(table=table, bucket=hashing.buckets(points, table))
 
     def probing(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            points = matrix(frame["vector"], size)
-            points = np.column_stack([points / np.linalg.norm(points, axis=1, keepdims=True), np.zeros(len(points))])
+            points = looking_from(matrix(frame["vector"], size))
             for table in range(TABLES):
                 yield frame.drop(columns="radius").assign(table=table, bucket=list(hashing.probes(points, frame["radius"].to_numpy(), table)))
 
     kind = f"id long, vector {index.schema['vector'].dataType.simpleString()}, table int"
     keys = ["table", "bucket"]
-    filled = in_blocks(written(index.mapInPandas(hashed, f"{kind}, bucket long"), "hashed"), keys, "found", BLOCK_ROWS)
+    placed = written(index.mapInPandas(hashed, f"{kind}, bucket long"), "hashed")
+    filled = in_blocks(placed, keys, "found", BLOCK_ROWS)
 
     def ranked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best = Best(k)
@@ -193,7 +230,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col:
 
     def look(queries: DataFrame) -> DataFrame:
         probed = written(queries.mapInPandas(probing, f"{kind}, bucket array<long>"), "probes").withColumn("bucket", F.explode("bucket"))
-        met = in_blocks(probed, keys, "asked", BLOCK_ROWS).join(filled, keys).select(
+        met = block_pairs(in_blocks(probed, keys, "asked", BLOCK_ROWS), filled, keys, "found", BLOCK_ROWS, placed).select(
             F.col("asked.id").alias("query"), F.col("asked.vector").alias("query_vector"), F.col("found.id").alias("id"), F.col("found.vector").alias("vector")
         )
         merged = met.mapInPandas(ranked, "query_id long, away array<double>, vec_id array<long>").groupBy("query_id").agg(closest.alias("closest"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,6 +26,7 @@ from shroud.llm.tables import read, written
 CAPACITY = 4096
 END_ID = 1
 FILLINGS = 64  # fillings looked at for one largest piece before the best is taken
+PLACE_LENGTHS = 8  # lengths tried at each place of these
 STEPS = 20_000  # steps of the search, after which the best packing so far stands;
 # the first packing is always finished
 LOOKS = 5_000_000  # pieces looked at for further fillings, after which only the first ones count
@@ -80,27 +82,24 @@ class Search:
         largest = self.sizes[-1]
         found: list[tuple[int, tuple[int, ...]]] = []
 
-        def extend(chosen: tuple[int, ...], room: int) -> bool:
-            """Whether the search for fillings is over."""
-            at = bisect_right(self.sizes, min(room, chosen[-1])) - 1
+        # each entry: lengths chosen, room left, the next length to add, and how many were tried
+        begun = [[(largest,), self.capacity - largest, None, 0]]
+        while begun:
+            chosen, room, at, tried = begun[-1]
+            if at is None:
+                at = bisect_right(self.sizes, min(room, chosen[-1])) - 1
             while at >= 0 and self.counts[self.sizes[at]] <= chosen.count(self.sizes[at]):
                 at -= 1
-            if at < 0:
+            if at >= 0 and tried < PLACE_LENGTHS:
+                begun[-1][2:] = at - 1, tried + 1
+                begun.append([(*chosen, self.sizes[at]), room - self.sizes[at], None, 0])
+                continue
+            begun.pop()
+            if at < 0 and not tried:
                 if room <= waste_bound and not self.dominated(chosen, room):
                     found.append((room, chosen))
-                return not room or len(found) >= FILLINGS
-            tried = 0
-            while at >= 0 and tried < 8:
-                size = self.sizes[at]
-                at -= 1
-                if self.counts[size] <= chosen.count(size):
-                    continue
-                tried += 1
-                if extend((*chosen, size), room - size):
-                    return True
-            return False
-
-        extend((largest,), self.capacity - largest)
+                if not room or len(found) >= FILLINGS:
+                    break
         return sorted(found, key=lambda f: (f[0], len(f[1])))
 
     def all_fillings(self, waste_bound: int) -> Iterator[tuple[int, tuple[int, ...], bool]]:
@@ -148,6 +147,16 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY) -> list[Filli
     """
     bound = Search(capacity, dict(counts)).least_bins()
     best = better_packing(Search(capacity, dict(counts)), [], bound, every=False)
+    if sum(f.repeats for f in best) > bound:
+        # full sequences can stay if the pieces of the others fit into fewer
+        full = [f for f in best if sum(f.lengths) == capacity]
+        rest: Counter[int] = Counter()
+        for f in best:
+            if sum(f.lengths) < capacity:
+                rest.update({n: f.repeats * c for n, c in Counter(f.lengths).items()})
+        fewest = bound - sum(f.repeats for f in full)
+        repacked = better_packing(Search(capacity, dict(rest)), [f for f in best if sum(f.lengths) < capacity], fewest, every=True)
+        best = full + repacked
     if sum(f.repeats for f in best) > bound:
         best = better_packing(Search(capacity, dict(counts)), best, bound, every=True)
     return best

@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shroud.llm.blocks import in_blocks
+from shroud.llm.blocks import block_pairs, in_blocks
 from shroud.llm.components import connected_components, spanning_links
 from shroud.llm.tables import read, written
-from shroud.llm.vectors import k_means, matrix, nearest_centre, same_size, sampled, usable
+from shroud.llm.vectors import k_means, matrix, nearest_centre, sampled, sizes, usable
 
 MIN_COSINE = 0.93
 SAMPLE = 20_000  # vectors that centres and codes are learned from
@@ -81,14 +82,27 @@ def near_vectors(
     ``kept`` marks the vector with that id.
 
     Vectors without a label, without a direction (null, zero, or with a null or
-    infinite component) or of another size than the longest have no links, nor
-    have rows without an id.  Equal vectors are compared once and counted as often
-    as they occur.  Other columns are not read.
+    infinite component) have no links, nor have rows without an id.  Vectors of
+    different size have no angle and are not linked.  Equal vectors are compared once
+    and counted as often as they occur.  Other columns are not read.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
-    usable_rows, size = same_size(rows.filter(usable(F.col("vector")) & F.col("label").isNotNull() & F.col("id").isNotNull()), "vector")
-    distinct = written(usable_rows.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "vectors")
+    fit = rows.filter(usable(F.col("vector")) & F.col("label").isNotNull() & F.col("id").isNotNull())
+    distinct = written(fit.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "vectors")
+    known = reduce(DataFrame.union, [linked(distinct.filter(F.size("vector") == size), size, min_cosine) for size in sizes(distinct, "vector") or [0]])
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id"))
+    return rows.join(known, ["label", "vector"], "left").select(
+        F.col("id").alias(id_col),
+        # a vector finds itself and its copies, too
+        F.when(F.col("id").isNull(), 0).otherwise(F.greatest(F.coalesce("links", F.lit(1)) - 1, F.lit(0))).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"),
+    )
+
 
+def linked(distinct: DataFrame, size: int, min_cosine: float) -> DataFrame:
+    """Links and component of distinct vectors of one size, by their label:
+    ``label, vector, first, links, component``."""
     count = distinct.count()
     learned = matrix(sampled(distinct, "first", count, SAMPLE).select("vector").toPandas()["vector"], size)
     quantiser = Quantiser.learn(unit(learned), max(1, min(MAX_LISTS, count // LIST_ROWS)))
@@ -105,9 +119,10 @@ def near_vectors(
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in distinct.schema)
     indexed = written(distinct.mapInPandas(index, f"{fields}, home int, codes binary, missed double, visits array<int>"), "indexed")
     keys = ["label", "list"]
-    members = in_blocks(indexed.select("label", F.col("home").alias("list"), "first", "copies", "vector", "codes", "missed"), keys, "members", BLOCK_ROWS)
+    listed = indexed.select("label", F.col("home").alias("list"), "first", "copies", "vector", "codes", "missed")
+    members = in_blocks(listed, keys, "members", BLOCK_ROWS)
     visitors = in_blocks(indexed.select("label", F.explode("visits").alias("list"), "first", "vector"), keys, "visitors", BLOCK_ROWS)
-    met = visitors.join(members, keys).select(
+    met = block_pairs(visitors, members, keys, "members", BLOCK_ROWS, listed).select(
         "list", F.col("visitors.first").alias("visitor"), F.col("visitors.vector").alias("visitor_vector"),
         F.col("members.first").alias("member"), F.col("members.vector").alias("member_vector"), "members.copies", "members.codes", "members.missed",
     )
@@ -119,25 +134,17 @@ def near_vectors(
                 codes = np.frombuffer(b"".join(r.codes), "u1").reshape(len(there), -1)
                 close = quantiser.distances(here, r.list, codes) <= reach + np.asarray(r.missed) + ROUNDING
                 i, j = np.flatnonzero(close.any(1)), np.flatnonzero(close.any(0))
-                linked = close[np.ix_(i, j)] & (here[i] @ there[j].T >= min_cosine)
+                near = close[np.ix_(i, j)] & (here[i] @ there[j].T >= min_cosine)
                 visitor, member = np.asarray(r.visitor)[i], np.asarray(r.member)[j]
-                links = linked @ np.asarray(r.copies)[j]
-                a, b = np.nonzero(linked)
+                links = near @ np.asarray(r.copies)[j]
+                a, b = np.nonzero(near)
                 node, other = spanning_links(visitor[a], member[b])
                 yield pd.DataFrame({"node": np.concatenate([visitor, node]), "other": np.concatenate([visitor, other]), "links": np.concatenate([links, 0 * node])})
 
     found = written(met.mapInPandas(compare, "node long, other long, links long"), "found")
     roots = connected_components(found.filter("node <> other").select("node", "other")).withColumnRenamed("node", "first")
     links = found.groupBy(F.col("node").alias("first")).agg(F.sum("links").alias("links"))
-    known = distinct.join(links, "first", "left").join(roots, "first", "left").select("label", "vector", "first", "links", "component")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id"))
-    return rows.join(known, ["label", "vector"], "left").select(
-        F.col("id").alias(id_col),
-        # a vector finds itself and its copies, too
-        F.when(F.col("id").isNull(), 0).otherwise(F.greatest(F.coalesce("links", F.lit(1)) - 1, F.lit(0))).cast("long").alias("n_links"),
-        component.alias("component_id"),
-        F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"),
-    )
+    return distinct.join(links, "first", "left").join(roots, "first", "left").select("label", "vector", "first", "links", "component")
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:

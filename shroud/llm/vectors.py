@@ -15,10 +15,10 @@ def usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, number) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def same_size(vectors: DataFrame, column: str) -> tuple[DataFrame, int]:
-    """The rows whose vector has the size of the longest one, and that size."""
-    size = vectors.agg(F.max(F.size(column))).first()[0] or 0
-    return vectors.filter(F.size(column) == size), size
+def sizes(vectors: DataFrame, column: str) -> list[int]:
+    """How many components vectors have: each number that occurs.  Only vectors of one
+    size can be compared, so each size is searched apart."""
+    return sorted(r[0] for r in vectors.select(F.size(column)).distinct().collect())
 
 
 def matrix(vectors: pd.Series | np.ndarray, size: int) -> np.ndarray:

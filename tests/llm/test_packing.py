@@ -30,3 +30,10 @@ def test_no_packing_has_fewer_sequences():
         assert all(sum(f.lengths) <= 40 for f in packed)
         assert sorted(n for f in packed for n in f.lengths * f.repeats) == sorted(lengths)
         assert sum(f.repeats for f in packed) == fewest(lengths, 40), lengths
+
+
+def test_many_short_documents_fill_sequences():
+    assert sum(f.repeats for f in pack_lengths({1: 5000})) == 2
+    packed = pack_lengths({1: 5000, 3: 2000, 4096: 3})
+    assert sum(f.repeats for f in packed) == 3 + 3
+    assert sum(f.lengths.count(1) * f.repeats for f in packed) == 5000

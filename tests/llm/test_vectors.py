@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from shroud.llm import neighbours, vector_dedup
+from shroud.llm import blocks, neighbours, vector_dedup
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score double, component long"
 
@@ -105,3 +105,30 @@ def test_groups_equal_brute_force(spark, rows, monkeypatch, block, lists):
 def test_no_vectors_form_no_groups(spark):
     assert vector_dedup.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert vector_dedup.near_vectors(spark.createDataFrame([(1, None, None, 1.0, 1)], SCHEMA).limit(1)).first()["kept"]
+
+
+def test_longer_vectors_change_no_other_result(spark, rows):
+    few, longer = rows[:200], [(900 + 20 * i, [1.0, float(i)] + [0.5] * 15, 1, 1.0, 5) for i in range(3)]
+    alone, mixed = spark.createDataFrame(few, SCHEMA), spark.createDataFrame(few + longer, SCHEMA)
+    search = lambda df: {tuple(r) for r in neighbours.nearest(df, df.filter("vec_id % 20 = 0")).collect()}
+    before, after = search(alone), search(mixed)
+    assert before and before == {r for r in after if r[0] < 900}
+    assert {(r[0], r[2]) for r in after - before} == {(a, b) for a in (900, 920, 940) for b in (900, 920, 940) if a != b}
+    groups = lambda df: {tuple(r) for r in vector_dedup.near_vectors(df).filter("vec_id < 900").collect()}
+    assert groups(alone) == groups(mixed)
+
+
+def test_pairs_of_a_common_key_lie_in_several_tasks(spark):
+    rows = spark.range(400).selectExpr("1 as key", "id")
+    held = blocks.in_blocks(rows, ["key"], "members", 20)
+    other = blocks.in_blocks(rows, ["key"], "visitors", 20)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        met = blocks.block_pairs(other, held, ["key"], "members", 20, rows)
+        found = met.selectExpr("spark_partition_id() as task", "size(members) * size(visitors) as pairs").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(r["pairs"] for r in found) == 400 * 400
+    assert len({r["task"] for r in found}) > 4
