@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,7 @@ RESULT_SCHEMA = (
 REPLY_SCHEMA = (
     "sample_id BIGINT, attempt INT, response STRING, total_tokens INT, call_error STRING"
 )
+LIVE_REPLY_SCHEMA = f"{REPLY_SCHEMA}, requests INT, wait_s DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,7 @@ class ClassifierSettings:
     temperature: float = 0.0
     timeout_s: float = 30.0
     max_attempts: int = 4
+    calls_in_flight: int = 4  # of each task
 
     def __post_init__(self):
         if not 0.0 <= self.confidence_threshold <= 1.0:
@@ -62,6 +66,8 @@ class ClassifierSettings:
             raise ValueError("timeout_s must be > 0")
         if self.max_attempts < 1:
             raise ValueError("max_attempts must be >= 1")
+        if self.calls_in_flight < 1:
+            raise ValueError("calls_in_flight must be >= 1")
 
 
 @dataclass(frozen=True)
@@ -335,39 +341,62 @@ def ask_model(
     client_factory: Callable[[ClassifierSettings], object],
     settings: ClassifierSettings,
     attempt: int,
+    sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
     """Call the model once per row of ``requests`` (sample_id, system_prompt,
-    user_prompt) on the executors; return rows of ``REPLY_SCHEMA``.
+    user_prompt) on the executors; return rows of
+    ``LIVE_REPLY_SCHEMA``.
 
     ``client_factory(settings)`` runs once per task and returns an object with
     ``complete_json(system, user) -> (content, total_tokens)`` that raises
     ``ModelCallError`` on failure.  The factory reads credentials on the
     executor (from its environment or a secret store), so no key is ever a
-    literal in the plan.  Calls in flight are bounded by the number of running
-    tasks; repartition ``requests`` to change it.
+    literal in the plan.  Each task keeps ``settings.calls_in_flight`` calls running,
+    so the client is used by that many threads at once.  ``sleep`` waits before a
+    retry; ``requests`` and ``wait_s`` say how often a call was sent and how long it
+    waited.  Further columns of ``requests``, such as an idempotency key, go to the
+    client as keyword arguments, together with ``attempt``.
 
     Calls are paid and not idempotent: run with ``spark.speculation`` off and
     write the returned table once (``classify_with_client`` does), because a
     task that is retried after an executor loss repeats its calls.
     """
 
-    def run(batches: Iterator) -> Iterator:
-        import pandas as pd
+    context = [c for c in requests.columns if c not in ("sample_id", "system_prompt", "user_prompt")]
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory(settings)
-        for pdf in batches:
-            out = []
-            for sid, system, user in zip(pdf["sample_id"], pdf["system_prompt"], pdf["user_prompt"]):
-                content, tokens, err = call_with_retries(
-                    lambda: client.complete_json(system, user), settings.max_attempts
+
+        def ask(sample_id: int, system: str, user: str, *values: object) -> tuple:
+            waits: list[float] = []
+
+            def wait(seconds: float) -> None:
+                waits.append(seconds)
+                sleep(seconds)
+
+            more = dict(zip(context, values), attempt=attempt) if context else {}
+            reply = call_with_retries(lambda: client.complete_json(system, user, **more), settings.max_attempts, sleep=wait)
+            return sample_id, attempt, *reply, len(waits) + 1, float(sum(waits))
+
+        with ThreadPoolExecutor(settings.calls_in_flight) as calls:
+            for pdf in batches:
+                rows = calls.map(ask, *(pdf[c] for c in pdf.columns))
+                yield pd.DataFrame(
+                    list(rows),
+                    columns=["sample_id", "attempt", "response", "total_tokens", "call_error", "requests", "wait_s"],
                 )
-                out.append((sid, attempt, content, tokens, err))
-            yield pd.DataFrame(
-                out, columns=["sample_id", "attempt", "response", "total_tokens", "call_error"]
-            )
 
-    return requests.select("sample_id", "system_prompt", "user_prompt").mapInPandas(
-        run, REPLY_SCHEMA
+    return requests.select("sample_id", "system_prompt", "user_prompt", *context).mapInPandas(
+        run, LIVE_REPLY_SCHEMA
+    )
+
+
+def call_effort(replies: DataFrame) -> DataFrame:
+    """Requests, seconds of waiting and tokens of all calls for each sample."""
+    return replies.groupBy("sample_id").agg(
+        F.sum("requests").cast("int").alias("requests"),
+        F.sum("wait_s").alias("wait_s"),
+        F.sum(F.coalesce("total_tokens", F.lit(0))).alias("tokens"),
     )
 
 
@@ -378,6 +407,8 @@ def classify_with_client(
     settings: ClassifierSettings,
     check: Callable[[DataFrame], DataFrame],
     on_error: str = "record",
+    context: DataFrame | None = None,
+    sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
     """The whole labelling pipeline with a live model client.
 
@@ -386,25 +417,29 @@ def classify_with_client(
     validation get one repair call whose prompt names the error; then the
     same decision as for recorded replies.  ``check`` validates and stores a
     reply table (so paid calls are made once); ``on_error='fail'`` raises
-    when any call failed, 'record' keeps the failure on its row.
+    when any call failed, 'record' keeps the failure on its row.  ``context`` has
+    further columns by sample_id for the client.  Besides the labels, results have
+    the columns of ``call_effort``.
     """
     if on_error not in ("record", "fail"):
         raise ValueError("on_error must be 'record' or 'fail'")
     asked = prompts(redacted, taxonomy)
-    first = check(ask_model(asked, client_factory, settings, attempt=1))
+    if context is not None:
+        asked = asked.join(context, "sample_id", "left")
+    first = check(ask_model(asked, client_factory, settings, attempt=1, sleep=sleep))
     retry = first.where(F.col("call_error").isNull() & ~F.col("valid")).select("sample_id", "error")
-    repair = asked.join(retry, "sample_id").select(
-        "sample_id", "system_prompt",
-        repair_prompt(F.col("user_prompt"), F.col("error")).alias("user_prompt"),
-    )
-    second = check(ask_model(repair, client_factory, settings, attempt=2))
+    repair = asked.join(retry, "sample_id").withColumn(
+        "user_prompt", repair_prompt(F.col("user_prompt"), F.col("error"))
+    ).drop("error")
+    second = check(ask_model(repair, client_factory, settings, attempt=2, sleep=sleep))
     replies = first.unionByName(second)
     if on_error == "fail":
         failed = replies.where(F.col("call_error").isNotNull()).count()
         if failed:
             raise RuntimeError(f"{failed} model calls failed")
     samples = redacted.where(F.col("redacted").isNotNull()).select("sample_id", "redactions")
-    return decide(samples, replies_by_sample(replies), taxonomy, settings)
+    labels = decide(samples, replies_by_sample(replies), taxonomy, settings)
+    return labels.join(call_effort(replies), "sample_id", "left")
 
 
 # ------------------------------------------------------------------ reports

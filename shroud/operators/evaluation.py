@@ -8,6 +8,7 @@ the exact quotient, computed in integers.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -176,3 +177,22 @@ def tradeoff_by_level(lookup: DataFrame, classified: DataFrame) -> DataFrame:
         (F.col("accepted") / F.col("gold_rows")).alias("coverage"),
         F.when(F.col("accepted") > 0, F.col("right") / F.col("accepted")).alias("accuracy"),
     )
+
+
+def calibrated_confidence(lookup: DataFrame, classified: DataFrame) -> DataFrame:
+    """How likely each label is right: ``sample_id, confidence, probability``.
+
+    The model's confidence is only its claim.  The curve from confidence to
+    probability is the rising one that lies closest to the gold labels of ``lookup``;
+    it is linear between neighbouring confidences seen there and constant beyond them.
+    ``probability`` is null if no gold label can be compared.  Only labels from a
+    valid reply are learned from and rated.
+    """
+    rated = classified.where(F.col("error").isNull() & F.col("call_error").isNull()).select("sample_id", "confidence")
+    right = (F.col("gold") == F.col("predicted")).cast("double")
+    known = lookup.where(F.col("status") == "ok").join(rated, "sample_id")
+    learned = known.groupBy("confidence").agg(F.avg(right).alias("right"), F.count(F.lit(1)).cast("double").alias("labels"))
+    if learned.isEmpty():
+        return rated.withColumn("probability", F.lit(None).cast("double"))
+    curve = IsotonicRegression(featuresCol="confidence", labelCol="right", weightCol="labels", predictionCol="probability").fit(learned)
+    return curve.transform(rated)

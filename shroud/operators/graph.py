@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shroud.llm.tables import written
+from shroud.sources.stored import materialize
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -31,7 +31,7 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach.
 
-    ``links`` holds two columns of node ids.  Returns ``node, component`` for
+    ``links`` holds two columns of node ids, of any type that has an order.  Returns ``node, component`` for
     every node with a link to another one, the smallest node of a component
     included; links of a node to itself and links with a null end count for
     nothing.
@@ -42,7 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     never gathered in one place, and each round is written to the shared folder.
     """
     a, b = links.columns
-    edges = written(
+    spark = links.sparkSession
+    edges = materialize(
+        spark,
         links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
         .filter("u > v")
         .distinct(),
@@ -61,6 +63,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = far.groupBy("u").agg(F.min("v").alias("m"))
         near = far.join(least, "u")
         near = near.select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-        edges = written(near.select("e.*").filter("u > v").distinct(), "links")
+        edges = materialize(spark, near.select("e.*").filter("u > v").distinct(), "links")
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)

@@ -6,14 +6,20 @@ and large grids stored as one row per cell (counted with a distributed
 stencil: each mine emits its eight neighbour positions, the emissions are
 counted per position, and the counts meet the cells in an equi-join on
 (grid_id, row, col), which spreads even one huge grid over all partitions).
-A mine cell becomes 9; any other cell the number of mines around it.
+A mine cell becomes 9; any other cell the number of mines around it.  The areas
+without neighbouring mines are solved square by square and joined along the edges.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shroud.operators.graph import connected_components, spanning_links
+from shroud.sources.stored import materialize
+
 # Offsets of the eight neighbours (row, column), the cell itself excluded.
 NEIGHBOUR_OFFSETS = [(-1, -1), (-1, 0), (-1, 1), (0, -1), (0, 1), (1, -1), (1, 0), (1, 1)]
 MINE = 9
@@ -181,3 +187,95 @@ def large_grid_neighbour_counts(cells: DataFrame) -> DataFrame:
 
 def grid_count_histogram(counts: DataFrame) -> DataFrame:
     return counts.groupBy("grid_id", "count").agg(F.count(F.lit(1)).alias("cells"))
+
+
+# --------------------------------------------------------------- openings
+
+TILE = 128  # cells on each side of the squares that tasks solve
+STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))  # from a cell to half of those it touches
+
+
+def grid_openings(counts: DataFrame, tile: int = TILE) -> DataFrame:
+    """The areas that one click uncovers: ``grid_id, row, col, zeros, uncovered``.
+
+    An opening is a largest set of touching cells with count 0, named by its first
+    cell; it uncovers its own cells and those with a count that touch one of them.
+    ``counts`` holds every cell of each grid, as ``large_grid_neighbour_counts``
+    returns them.  A grid without a count of 0 has no row.
+
+    Tasks solve squares of ``tile`` cells a side, each with the cells around it, so
+    neighbouring squares know some cells both.  An area that crosses an edge is found
+    in pieces, which are linked by these cells and joined as components of a graph
+    that has no cells from the inside of squares.  No grid is gathered in one place.
+    """
+    squares = lambda c: F.array_distinct(F.array(F.expr(f"greatest({c} - 1, 0) div {tile}"), F.expr(f"({c} + 1) div {tile}")))
+    dealt = (
+        counts.where(F.col("count") < MINE)
+        .withColumn("square_row", F.explode(squares("row")))
+        .withColumn("square_col", F.explode(squares("col")))
+    )
+
+    def solve(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+        found = square_areas(cells, key[1] * tile - 1, key[2] * tile - 1, tile + 2)
+        return found.assign(grid_id=key[0])
+
+    schema = "grid_id bigint, kind string, row int, col int, other_row int, other_col int, zeros bigint, around bigint"
+    solved = dealt.groupBy("grid_id", "square_row", "square_col").applyInPandas(solve, schema)
+    parts = materialize(counts.sparkSession, solved, "grid_areas").withColumn("area", F.struct("grid_id", "row", "col"))
+    other = F.struct("grid_id", F.col("other_row").alias("row"), F.col("other_col").alias("col"))
+    roots = connected_components(parts.where("kind = 'link'").select("area", other.alias("other")))
+    whole = parts.join(roots.withColumnRenamed("node", "area"), "area", "left").withColumn("opening", F.coalesce("component", "area"))
+
+    sizes = whole.where("kind = 'area'").groupBy("opening").agg(F.sum("zeros").alias("zeros"), F.sum("around").alias("around"))
+    between = whole.where("kind = 'between'").select("opening", "other_row", "other_col").distinct()
+    further = between.groupBy("opening").agg(F.count(F.lit(1)).alias("further"))
+    return sizes.join(further, "opening", "left").select(
+        "opening.*", "zeros", (F.col("zeros") + F.col("around") + F.coalesce("further", F.lit(0))).alias("uncovered")
+    )
+
+
+def square_areas(cells: pd.DataFrame, top: int, left: int, side: int) -> pd.DataFrame:
+    """The areas of cells with count 0 in a square of ``side`` cells, of which the
+    outermost belong to other squares.
+
+    Rows of three kinds: an ``area`` with its own cells and the counted cells that
+    touch no other area here; a ``link`` to each cell that another square knows, too;
+    and a counted cell ``between`` this area and another one, which may be the same.
+    """
+    counts = np.full((side, side), MINE)
+    counts[cells["row"] - top, cells["col"] - left] = cells["count"]
+    zero = counts == 0
+    place = np.arange(side * side).reshape(side, side)
+    ends = []
+    for down, right in STEPS:
+        here = np.s_[: side - down, max(0, -right) : side - max(0, right)]
+        there = np.s_[down:, max(0, right) : side + min(0, right)]
+        both = zero[here] & zero[there]
+        ends.append((place[here][both], place[there][both]))
+    area = place.ravel().copy()
+    moved, first = spanning_links(*(np.concatenate(e) for e in zip(*ends)))
+    area[moved] = first
+    area = np.where(zero, area.reshape(side, side), -1)
+
+    inner = np.s_[1:-1, 1:-1]
+    near = np.stack([area[1 + r : side - 1 + r, 1 + c : side - 1 + c] for r, c in NEIGHBOUR_OFFSETS])
+    counted = (counts[inner] > 0) & (counts[inner] < MINE) & (near.max(0) >= 0)
+    alone = near.max(0) == np.where(near < 0, side * side, near).min(0)
+    zeros = np.bincount(area[inner][zero[inner]], minlength=side * side)
+    around = np.bincount(near.max(0)[counted & alone], minlength=side * side)
+
+    known = zero.copy()
+    known[2:-2, 2:-2] = False
+    linked = known & (area != place)
+    several = counted & ~alone
+    touching = np.stack([near[:, several], np.broadcast_to(place[inner][several], (len(near), several.sum()))], axis=-1).reshape(-1, 2)
+    touching = np.unique(touching[touching[:, 0] >= 0], axis=0)
+    names = np.unique(area[zero])
+    kinds = [("area", names, names), ("link", area[linked], place[linked]), ("between", *touching.T)]
+    return pd.concat([
+        pd.DataFrame({
+            "kind": kind, "row": a // side + top, "col": a % side + left, "other_row": b // side + top, "other_col": b % side + left,
+            "zeros": zeros[a], "around": around[a],
+        })
+        for kind, a, b in kinds
+    ])

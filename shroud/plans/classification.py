@@ -9,6 +9,9 @@ Lines), and every report reads those tables.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -274,6 +277,12 @@ def review_threshold_by_level(spark: SparkSession, base: str) -> DataFrame:
     return ev.tradeoff_by_level(lookup, b.results)
 
 
+def calibrated_confidence(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each sample's label is right, learned from the gold labels."""
+    results = Batch(spark, base, masked=False).results
+    return ev.calibrated_confidence(ev.golden_lookup(read_table(spark, base, "golden_labels"), results), results)
+
+
 def export_results_jsonl(spark: SparkSession, base: str) -> DataFrame:
     """Write results as JSON Lines (every key present) and read them back."""
     path = fresh_path(spark, "results-export")
@@ -310,20 +319,33 @@ def classify_pending(
     return table.read()
 
 
-def classify_live(
+def live_results(
     spark: SparkSession,
     base: str,
-    client_factory,
+    client_factory: Callable[[ops.ClassifierSettings], object],
     settings: ops.ClassifierSettings,
     on_error: str = "record",
+    context: DataFrame | None = None,
+    sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
-    """Label every distinct sample by calling a live model client on the
-    executors (one client per task); results are written once."""
+    """Every distinct sample labelled by a live model client on the executors (one
+    client per task), with the requests, seconds of waiting and tokens that its calls
+    took.  See ``operators.classification.classify_with_client``."""
     tax = taxonomy(spark, base)
-    redacted = redacted_table(spark, base)
-    results = ops.classify_with_client(
-        redacted, tax, client_factory, settings,
+    return ops.classify_with_client(
+        redacted_table(spark, base), tax, client_factory, settings,
         check=lambda replies: check_replies(spark, replies, tax),
-        on_error=on_error,
+        on_error=on_error, context=context, sleep=sleep,
     )
-    return write_results(spark, results)
+
+
+def classify_live(
+    spark: SparkSession,
+    base: str,
+    client_factory: Callable[[ops.ClassifierSettings], object],
+    settings: ops.ClassifierSettings,
+    on_error: str = "record",
+) -> DataFrame:
+    """Label every distinct sample by calling a live model client; results are
+    written once."""
+    return write_results(spark, live_results(spark, base, client_factory, settings, on_error))

@@ -59,6 +59,11 @@ def grid_count_histogram(spark: SparkSession, base: str) -> DataFrame:
     return ops.grid_count_histogram(large_grid_neighbour_counts(spark, base))
 
 
+def grid_openings(spark: SparkSession, base: str) -> DataFrame:
+    """The areas of each valid large grid that a single click uncovers."""
+    return ops.grid_openings(large_grid_neighbour_counts(spark, base))
+
+
 # Reference SQL (DuckDB dialect) for the per-grid checks of the cell table.
 LARGE_GRID_VALIDATION_SQL = """
 WITH p AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -282,3 +284,23 @@ def test_taxonomy_of_any_size_is_accepted(spark):
     taxonomy = ops.load_taxonomy(levels, categories)
     assert len(taxonomy.categories) == 10_001
     assert ops.taxonomy_rows(levels, categories).count() == 10_003
+
+
+def test_calibration_is_the_closest_rising_curve(spark):
+    rng = random.Random(6)
+    rows = [(i, rng.choice([0.1, 0.25, 0.3, 0.5, 0.7, 0.8, 0.95]), rng.random()) for i in range(120)]
+    rows = [(i, x, int(y < x**2 + 0.1)) for i, x, y in rows]
+    labels = [(i, x, None, None) for i, x, _ in rows] + [(500, 0.0, None, None), (501, 0.4, None, None), (502, 1.0, None, None), (503, 0.0, "schema", None), (504, None, None, "timeout")]
+    classified = spark.createDataFrame(labels, "sample_id bigint, confidence double, error string, call_error string")
+    lookup = spark.createDataFrame([(i, "A", "A" if y else "a", "ok") for i, _, y in rows] + [(503, "A", "A", "ok")], "sample_id bigint, gold string, predicted string, status string")
+    got = {r["sample_id"]: r["probability"] for r in ev.calibrated_confidence(lookup, classified).collect()}
+    xs = sorted({x for _, x, _ in rows})
+    mean = lambda low, high: sum(y for _, x, y in rows if low <= x <= high) / sum(low <= x <= high for _, x, _ in rows)
+    # the largest of the least means of all spans that hold a confidence
+    curve = {x: max(min(mean(a, b) for b in xs if b >= x) for a in xs if a <= x) for x in xs}
+    assert all(abs(got[i] - curve[x]) < 1e-12 for i, x, _ in rows)
+    assert abs(got[501] - (curve[0.3] + curve[0.5]) / 2) < 1e-12
+    assert got[500] == got[min(rows, key=lambda r: r[1])[0]] and got[502] == got[max(rows, key=lambda r: r[1])[0]]
+    assert set(got) == {i for i, *_ in rows} | {500, 501, 502}
+    none = ev.calibrated_confidence(lookup.limit(0), classified).collect()
+    assert len(none) == 123 and {r["probability"] for r in none} == {None}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -134,3 +136,42 @@ def test_large_grid_counts_match_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(plans.large_grid_neighbour_counts(spark, base), plans.LARGE_GRID_NEIGHBOUR_COUNTS_SQL, base)
     assert_same(plans.grid_count_histogram(spark, base), plans.GRID_COUNT_HISTOGRAM_SQL, base)
+
+
+def openings(counts: dict[tuple[int, int], int]) -> set[tuple[int, int, int, int]]:
+    """By walking from cell to cell."""
+    around = lambda cell: [(cell[0] + r, cell[1] + c) for r in (-1, 0, 1) for c in (-1, 0, 1)]
+    left, found = {cell for cell, n in counts.items() if n == 0}, set()
+    while left:
+        first = min(left)
+        area, edge = {first}, [first]
+        while edge:
+            edge = [c for cell in edge for c in around(cell) if c in left and not (c in area or area.add(c))]
+        left -= area
+        found.add((*first, len(area), len({c for cell in area for c in around(cell) if c in counts})))
+    return found
+
+
+@pytest.mark.parametrize("tile", [2, 5, 128])
+def test_openings_of_winding_and_random_grids(spark, tile):
+    rng = random.Random(tile)
+    side = 23
+    # walls of mines, open at alternating ends
+    wall = lambda r, c: r % 4 == 3 and (c >= 5 if r % 8 == 3 else c < side - 5)
+    winding = {(r, c): int(wall(r, c)) for r in range(side) for c in range(side)}
+    grids = {-1: winding, 2: dict.fromkeys(winding, 1), 2**40: {(0, 0): 0}}
+    grids |= {10 + i: {cell: int(rng.random() < share) for cell in winding} for i, share in enumerate((0.02, 0.06, 0.12))}
+    cells = [(g, r, c, v) for g, values in grids.items() for (r, c), v in values.items()]
+    counts = ops.large_grid_neighbour_counts(spark.createDataFrame(cells, "grid_id bigint, row int, col int, value int"))
+    want = set()
+    for r in counts.groupBy("grid_id").agg(F.collect_list(F.struct("row", "col", "count")).alias("cells")).collect():
+        known = {(c["row"], c["col"]): c["count"] for c in r["cells"]}
+        want |= {(r["grid_id"], *o) for o in openings(known)}
+    assert any(o[0] == -1 and o[4] > side * side // 2 for o in want)
+    assert {tuple(r) for r in ops.grid_openings(counts, tile).collect()} == want
+    assert ops.grid_openings(counts.limit(0), tile).collect() == []
+
+
+def test_openings_hold_all_cells_without_mines(spark, odd):
+    zeros = {r["grid_id"]: r["zeros"] for r in plans.grid_openings(spark, odd).groupBy("grid_id").agg(F.sum("zeros").alias("zeros")).collect()}
+    assert zeros == {r["grid_id"]: r["cells"] for r in plans.grid_count_histogram(spark, odd).where("count = 0").collect()}

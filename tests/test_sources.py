@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
+import threading
 
 import pytest
 from pyspark import cloudpickle
@@ -130,6 +131,33 @@ def test_ask_model_with_client(spark):
     assert res[3]["call_error"] == "insufficient_credits"
 
 
+class MeetingClient:
+    """A scripted model (made up for the test) that answers only while three calls
+    wait for it at once; it turns away the first request of call b."""
+
+    def __init__(self, settings):
+        self.met = threading.Barrier(3)
+        self.sent = set()
+
+    def complete_json(self, system, user, attempt, trace):
+        self.met.wait(20)
+        if trace == "b" and trace not in self.sent:
+            self.sent.add(trace)
+            raise cls.ModelCallError("timeout")
+        return f"{attempt} {trace}", 2
+
+
+def test_calls_run_at_once_and_are_counted(spark):
+    settings = cls.ClassifierSettings(calls_in_flight=3)
+    rows = [(1, "s", "u", "a"), (2, "s", "u", "b"), (3, "s", "u", "c"), (4, "s", "u", "d"), (5, "s", "u", "e")]
+    asked = spark.createDataFrame(rows, "sample_id bigint, system_prompt string, user_prompt string, trace string").coalesce(1)
+    replies = {r["sample_id"]: r for r in cls.ask_model(asked, MeetingClient, settings, 1, sleep=lambda _: None).collect()}
+    assert {i: r["response"] for i, r in replies.items()} == {i: f"1 {t}" for i, _, _, t in rows}
+    assert {i: (r["requests"], r["wait_s"]) for i, r in replies.items()} == {i: (2, 1.0) if i == 2 else (1, 0.0) for i in replies}
+    with pytest.raises(ValueError):
+        cls.ClassifierSettings(calls_in_flight=0)
+
+
 def test_fetch_page_retries_then_reports(tmp_path):
     from shroud.sources.paged_api import fetch_page
 
