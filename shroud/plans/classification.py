@@ -21,7 +21,7 @@ from shroud.functions.replies import last_key_wins
 from shroud.plans.redaction import distinct_samples, redacted_table
 from shroud.session import fresh_path
 from shroud.sources.jsonl import read_jsonl, write_jsonl
-from shroud.sources.stored import BatchTable, KeyedTable, materialize
+from shroud.sources.stored import latest, materialize, read_batches, read_if_any, write_batch
 from shroud.sources.tables import read_table
 
 SETTINGS = ops.ClassifierSettings(model="recorded", confidence_threshold=0.55)
@@ -290,33 +290,31 @@ def export_results_jsonl(spark: SparkSession, base: str) -> DataFrame:
     return read_jsonl(spark, path, ops.RESULT_SCHEMA)
 
 
-def merge_results(spark: SparkSession, table_root: str, results: DataFrame, batch_id: str) -> bool:
-    """Merge a batch of results into the stored results table by sample_id
-    (replace or insert, never delete); a repeated batch id is a no-op."""
-    table = KeyedTable(spark, table_root, ["sample_id"], ops.RESULT_SCHEMA)
-    return table.merge(results.select(*ops.RESULT_COLUMNS), batch_id)
+def merge_results(table_root: str, results: DataFrame, batch: int) -> None:
+    """Merge a batch of results into the stored ones by sample_id (replace or insert,
+    never delete); the same batch again changes nothing."""
+    write_batch(results.select(*ops.RESULT_COLUMNS), table_root, batch)
 
 
 def read_merged_results(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current content of a merged results table."""
-    return KeyedTable(spark, table_root, ["sample_id"], ops.RESULT_SCHEMA).read()
+    """The current result of each sample."""
+    return latest(read_batches(spark, table_root, ops.RESULT_SCHEMA), "sample_id")
 
 
 def classify_pending(
-    spark: SparkSession, base: str, samples: DataFrame, table_root: str, run_id: str,
+    spark: SparkSession, base: str, samples: DataFrame, table_root: str,
     settings: ops.ClassifierSettings = SETTINGS,
 ) -> DataFrame:
-    """Label the samples of ``samples`` that the results table does not hold
-    yet and append them as batch ``run_id``; finished samples are never sent
-    to the model again.  Returns the whole results table."""
-    table = BatchTable(spark, table_root, ops.RESULT_SCHEMA)
-    done = table.read().select("sample_id")
+    """Label the samples of ``samples`` that the results table does not hold yet and
+    append them; finished samples are never sent to the model again.  Returns the
+    whole results table."""
+    done = read_if_any(spark, table_root, ops.RESULT_SCHEMA).select("sample_id")
     pending = samples.join(done, "sample_id", "left_anti")
     tax = taxonomy(spark, base)
-    checked = checked_replies(spark, base, tax)
     masked = redacted_table(spark, base, pending)
-    table.append(results_from(spark, masked, checked, tax, settings), run_id)
-    return table.read()
+    results = results_from(spark, masked, checked_replies(spark, base, tax), tax, settings)
+    results.select(*ops.RESULT_COLUMNS).write.mode("append").parquet(table_root)
+    return read_if_any(spark, table_root, ops.RESULT_SCHEMA)
 
 
 def live_results(

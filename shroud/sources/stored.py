@@ -1,32 +1,21 @@
 """Tables written under the shared folder.
 
-``write_table`` materialises a result once (cutting its lineage) so that
-reports and their follow-ups read a stable copy instead of recomputing it.
-
-``KeyedTable`` is a keyed Parquet table updated by merges.  Each merge writes
-a complete new version folder and then appends one row to the table's commit
-log; a version that is not in the log (a crash between the two writes) is
-ignored and rewritten.  The log also records which batch ids were applied, so
-merging the same batch twice is a no-op.
+``materialize`` writes a result once (cutting its lineage) so that reports and their
+follow-ups read a stable copy instead of recomputing it.
+
+Results that arrive in batches are appended as one partition for each batch.  Writing a
+batch again replaces its own partition, so a repeat changes nothing, and what holds now
+is read by an aggregation over all batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shroud.session import fresh_path
 
-_LOG_SCHEMA = "version BIGINT, batch_id STRING"
-
-
-def schema_columns(spark: SparkSession, schema: str) -> list[str]:
-    """Column names of a DDL schema string."""
-    return spark.createDataFrame([], schema).columns
-
 
 def write_table(spark: SparkSession, df: DataFrame, name: str) -> str:
     """Write ``df`` as Parquet to a new folder; return the folder."""
@@ -40,111 +29,32 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(write_table(spark, df, name))
 
 
-class KeyedTable:
-    """A Parquet table with one row per key, changed only through merges."""
-
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = list(key)
-        self.schema = schema
-
-    def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
-        except AnalysisException:
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
-
-    def _version(self) -> int:
-        latest = self._log().agg(F.max("version").alias("v")).first()["v"]
-        return -1 if latest is None else int(latest)
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:010d}"
-
-    def read(self) -> DataFrame:
-        version = self._version()
-        if version < 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(version))
-
-    def applied(self, batch_id: str) -> bool:
-        return self._log().where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
-
-    def merge(self, updates: DataFrame, batch_id: str, add: Collection[str] = ()) -> bool:
-        """Merge ``updates`` (one row per key) into the table.
-
-        An update replaces the current row of its key, but for the columns
-        named in ``add``, which grow by the update's value.  Keys only in
-        ``updates`` are inserted, keys only in the table are kept.  Returns
-        False, changing nothing, when ``batch_id`` was already merged.
-        """
-        if self.applied(batch_id):
-            return False
-        version = self._version()
-        columns = schema_columns(self.spark, self.schema)
-        row = F.struct(*columns)
-        old, new = F.col("_old"), F.col("_new")
-        both = self.read().select(*self.key, row.alias("_old")).join(
-            updates.select(*self.key, row.alias("_new")), self.key, "full_outer"
-        )
-
-        def value(c: str):
-            latest = old[c] + new[c] if c in add else new[c]
-            return F.when(new.isNull(), old[c]).when(old.isNull(), new[c]).otherwise(latest).alias(c)
-
-        merged = both.select(*[value(c) for c in columns])
-        new_version = version + 1
-        merged.write.mode("overwrite").parquet(self.version_path(new_version))
-        self.spark.createDataFrame([(new_version, batch_id)], _LOG_SCHEMA).write.mode(
-            "append"
-        ).parquet(f"{self.root}/_log")
-        return True
-
-
-class BatchTable:
-    """A Parquet table grown one batch at a time.
-
-    Each batch is written to its own folder (rewritten whole if the batch is
-    replayed) and then recorded in the commit log; readers see only committed
-    batches.  ``committed(batch_id)`` lets a writer skip work for a batch that
-    is already stored, so a replayed micro-batch or a restarted job never
-    recomputes (or re-calls a model for) rows already written.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema("batch_id STRING").parquet(f"{self.root}/_log")
-        except AnalysisException:
-            return self.spark.createDataFrame([], "batch_id STRING")
-
-    def committed(self, batch_id: str) -> bool:
-        return self._log().where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
-
-    def _path(self, batch_id: str) -> str:
-        return f"{self.root}/data/batch={batch_id}"
-
-    def append(self, rows: DataFrame, batch_id: str) -> bool:
-        """Store ``rows`` as batch ``batch_id``; False if already committed."""
-        if self.committed(batch_id):
-            return False
-        columns = schema_columns(self.spark, self.schema)
-        rows.select(columns).write.mode("overwrite").parquet(self._path(batch_id))
-        self.spark.createDataFrame([(batch_id,)], "batch_id STRING").write.mode("append").parquet(
-            f"{self.root}/_log"
-        )
-        return True
-
-    def read(self) -> DataFrame:
-        ids = self._log().select(F.col("batch_id").alias("batch")).distinct()
-        try:
-            data = self.spark.read.schema(f"{self.schema}, batch STRING").parquet(f"{self.root}/data")
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
-        columns = schema_columns(self.spark, self.schema)
-        return data.join(ids, "batch", "left_semi").select(columns)
+def read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, empty if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def write_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Write ``rows`` as partition ``batch`` of the table at ``path``, in place of what
+    was written under that number before.  Later batches have larger numbers."""
+    numbered = rows.withColumn("batch", F.lit(batch).cast("bigint"))
+    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches, with their number in column ``batch``."""
+    return read_if_any(spark, path, f"{schema}, batch BIGINT")
+
+
+def has_batch(spark: SparkSession, path: str, batch: int) -> bool:
+    """Whether rows of a batch are stored; reads its partition only."""
+    return not read_batches(spark, path, "_ INT").where(F.col("batch") == batch).isEmpty()
+
+
+def latest(batches: DataFrame, key: str) -> DataFrame:
+    """For each value of ``key``, its row from the last batch that has one."""
+    columns = [c for c in batches.columns if c != "batch"]
+    return batches.groupBy(key).agg(F.max_by(F.struct(*columns), "batch").alias("_row")).select("_row.*")

@@ -1,34 +1,37 @@
 """Advertiser failure totals kept current while ad events arrive as files.
 
-Each micro-batch is reduced like the batch report (events -> per-campaign
-failures -> per-advertiser increments, joined with the static dimension
-tables) and merged into a keyed totals table by adding.  The merge records the
-micro-batch id, so a batch replayed after a failure or restart is skipped:
-every event row counts exactly once.  Progress lives in the checkpoint.
+Each micro-batch is reduced like the batch report (events -> per-campaign failures ->
+per-advertiser increments, joined with the static dimension tables) and stored under its
+number; the totals are the sums of all increments.  A batch replayed after a failure or
+restart replaces its own increments, so every event row counts exactly once.  Progress
+lives in the checkpoint.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shroud.operators import failures as ops
-from shroud.sources.stored import KeyedTable
+from shroud.sources.stored import read_batches, write_batch
 from shroud.sources.tables import SCHEMAS, read_table
 
 TOTALS_SCHEMA = "advertiser_id BIGINT, customer STRING, failures BIGINT"
 
 
-def totals_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, ["advertiser_id"], TOTALS_SCHEMA)
+def add_events(
+    table_root: str, advertisers: DataFrame, campaigns: DataFrame, events: DataFrame, batch: int
+) -> None:
+    """Add one batch of events to the totals; the same batch again changes nothing."""
+    write_batch(ops.advertiser_failure_counts(advertisers, campaigns, events), table_root, batch)
 
 
-def merge_events(
-    table: KeyedTable, advertisers: DataFrame, campaigns: DataFrame, events: DataFrame, batch_id: str
-) -> bool:
-    """Add one batch of events to the totals; a repeated batch id is a no-op."""
-    increments = ops.advertiser_failure_counts(advertisers, campaigns, events)
-    return table.merge(increments, batch_id, add=["failures"])
+def read_totals(spark: SparkSession, table_root: str) -> DataFrame:
+    """Failures of each advertiser in all batches, with the name that the last one had."""
+    return read_batches(spark, table_root, TOTALS_SCHEMA).groupBy("advertiser_id").agg(
+        F.max_by("customer", "batch").alias("customer"), F.sum("failures").alias("failures")
+    )
 
 
 def start_failure_totals(
@@ -39,18 +42,17 @@ def start_failure_totals(
     first) and stop; call again after more files arrive to resume."""
     advertisers = read_table(spark, base, "advertisers")
     campaigns = read_table(spark, base, "campaigns")
-    table = totals_table(spark, table_root)
     events = (
         spark.readStream.schema(SCHEMAS["ad_events"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(events_dir)
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_events(table, advertisers, campaigns, batch, f"stream-{batch_id}")
+    def add(batch: DataFrame, number: int) -> None:
+        add_events(table_root, advertisers, campaigns, batch, number)
 
     return (
-        events.writeStream.foreachBatch(merge)
+        events.writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -3,8 +3,8 @@
 Samples are delivered at least once, so the stream drops repeated sample_ids
 with streaming state (kept in the checkpoint, so a copy arriving after a
 restart is dropped too).  Each micro-batch is then masked, and optionally
-labelled, with the batch operators and appended to a batch table; a replayed
-micro-batch that was already committed is skipped before any model call.
+labelled, with the batch operators and stored under its number; a replayed
+micro-batch whose rows are stored is skipped before any model call.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shroud.operators import classification as cls
 from shroud.plans.classification import SETTINGS, checked_replies, taxonomy
 from shroud.plans.redaction import redacted_samples
-from shroud.sources.stored import BatchTable, materialize
+from shroud.sources.stored import has_batch, materialize, read_batches, write_batch
 from shroud.sources.tables import SCHEMAS
 
 REDACTED_SCHEMA = "sample_id BIGINT, redacted STRING, redactions MAP<STRING, INT>"
@@ -45,12 +45,9 @@ def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoi
 def start_redaction(
     spark: SparkSession, samples_dir: str, table_root: str, checkpoint: str, files_per_batch: int = 1
 ) -> StreamingQuery:
-    table = BatchTable(spark, table_root, REDACTED_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(str(batch_id)):
-            return
-        table.append(redacted_samples(batch), str(batch_id))
+    def handle(batch: DataFrame, number: int) -> None:
+        if not has_batch(spark, table_root, number):
+            write_batch(redacted_samples(batch), table_root, number)
 
     return _start(_stream(spark, samples_dir, files_per_batch), handle, checkpoint)
 
@@ -64,22 +61,21 @@ def start_classification(
     the stream starts."""
     tax = taxonomy(spark, base)
     replies = materialize(spark, cls.replies_by_sample(checked_replies(spark, base, tax)), "sample_replies")
-    table = BatchTable(spark, table_root, cls.RESULT_SCHEMA)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(str(batch_id)):
+    def handle(batch: DataFrame, number: int) -> None:
+        if has_batch(spark, table_root, number):
             return
         masked = redacted_samples(batch.where(F.col("text").isNotNull()))
         due = replies.join(batch.select("sample_id"), "sample_id", "left_semi")
         results = cls.decide(masked.select("sample_id", "redactions"), due, tax, settings)
-        table.append(results, str(batch_id))
+        write_batch(results, table_root, number)
 
     return _start(_stream(spark, samples_dir, files_per_batch), handle, checkpoint)
 
 
 def read_redacted(spark: SparkSession, table_root: str) -> DataFrame:
-    return BatchTable(spark, table_root, REDACTED_SCHEMA).read()
+    return read_batches(spark, table_root, REDACTED_SCHEMA).drop("batch")
 
 
 def read_results(spark: SparkSession, table_root: str) -> DataFrame:
-    return BatchTable(spark, table_root, cls.RESULT_SCHEMA).read()
+    return read_batches(spark, table_root, cls.RESULT_SCHEMA).drop("batch")

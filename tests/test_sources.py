@@ -14,7 +14,7 @@ from shroud.operators import classification as cls
 from shroud.plans import classification as plans
 from shroud.session import fresh_path
 from shroud.sources.jsonl import MalformedJsonLines, load_strict, read_jsonl, write_jsonl
-from shroud.sources.stored import BatchTable, KeyedTable
+from shroud.sources.stored import has_batch, latest, read_batches, write_batch
 from shroud.sources.text_lines import read_lines
 
 
@@ -59,22 +59,14 @@ def test_results_jsonl_round_trip(spark):
         map(tuple, results.collect()), key=str)
 
 
-def test_keyed_table_merges_once(spark):
-    schema = "k BIGINT, v BIGINT"
-    t = KeyedTable(spark, fresh_path(spark, "keyed"), ["k"], schema)
-    add = ["v"]
-    assert t.merge(spark.createDataFrame([(1, 1), (2, 2)], schema), "a", add)
-    assert t.merge(spark.createDataFrame([(2, 10), (3, 3)], schema), "b", add)
-    assert not t.merge(spark.createDataFrame([(2, 10), (3, 3)], schema), "b", add)
-    assert sorted(map(tuple, t.read().collect())) == [(1, 1), (2, 12), (3, 3)]
-
-
-def test_batch_table_skips_committed(spark):
-    t = BatchTable(spark, fresh_path(spark, "batches"), "k BIGINT")
-    assert t.append(spark.createDataFrame([(1,)], "k BIGINT"), "0")
-    assert not t.append(spark.createDataFrame([(9,)], "k BIGINT"), "0")
-    assert t.append(spark.createDataFrame([(2,)], "k BIGINT"), "1")
-    assert sorted(r["k"] for r in t.read().collect()) == [1, 2]
+def test_batches_replace_rows_and_repeats_change_nothing(spark):
+    schema, path = "k BIGINT, v MAP<STRING, INT>", fresh_path(spark, "batches")
+    assert latest(read_batches(spark, path, schema), "k").collect() == [] and not has_batch(spark, path, 2)
+    for batch, rows in ((2, [(1, 1), (2, 2)]), (10, [(2, 10), (3, 3)]), (10, [(2, 10), (3, 3)]), (2, [(1, 1), (2, 2)]), (11, [])):
+        write_batch(spark.createDataFrame([(k, {"n": v}) for k, v in rows], schema), path, batch)
+    assert sorted((r["k"], r["v"]["n"]) for r in latest(read_batches(spark, path, schema), "k").collect()) == [(1, 1), (2, 10), (3, 3)]
+    assert read_batches(spark, path, schema).count() == 4
+    assert has_batch(spark, path, 2) and not has_batch(spark, path, 11)
 
 
 # The fake client below runs on executors, which cannot import this test module.

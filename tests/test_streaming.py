@@ -32,7 +32,7 @@ def test_failure_totals_survive_restart(spark, odd):
     _append(spark, thirds[2], SCHEMAS["ad_events"], src)
     sfail.start_failure_totals(spark, odd, src, root, ckpt).awaitTermination()
     sfail.start_failure_totals(spark, odd, src, root, ckpt).awaitTermination()
-    got = sorted(rows_of(sfail.totals_table(spark, root).read()), key=str)
+    got = sorted(rows_of(sfail.read_totals(spark, root)), key=str)
     all_events = spark.createDataFrame(events, SCHEMAS["ad_events"])
     want = sorted(rows_of(fops.advertiser_failure_counts(advertisers, campaigns, all_events)), key=str)
     assert got == want
