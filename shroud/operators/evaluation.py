@@ -8,6 +8,7 @@ the exact quotient, computed in integers.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -196,3 +197,35 @@ def calibrated_confidence(lookup: DataFrame, classified: DataFrame) -> DataFrame
         return rated.withColumn("probability", F.lit(None).cast("double"))
     curve = IsotonicRegression(featuresCol="confidence", labelCol="right", weightCol="labels", predictionCol="probability").fit(learned)
     return curve.transform(rated)
+
+
+REDRAWS = 4000
+INTERVAL = (0.025, 0.975)
+
+
+def accuracy_intervals(lookup: DataFrame) -> DataFrame:
+    """Scores and how far off they may be: ``score, label, value, low, high``.
+
+    Rows are ``accuracy``, and ``precision`` and ``recall`` of each label.  ``low`` and
+    ``high`` enclose 95% of the values that a score takes when every compared sample
+    counts a random number of times, drawn from the Poisson distribution with mean 1.
+    Such draws of n samples add up to one draw with mean n, so it is enough to draw for
+    each pair of gold and given label, of which there are few.
+    """
+    pairs = confusion_matrix(lookup).collect()
+    counts = {(r["gold"], r["predicted"]): r["n"] for r in pairs}
+    labels = sorted({label for pair in counts for label in pair})
+    table = np.array([[counts.get((g, p), 0) for p in labels] for g in labels]).reshape(len(labels), len(labels))
+    drawn = np.random.default_rng(17).poisson(table, (REDRAWS, *table.shape))
+
+    def scores(n: np.ndarray) -> np.ndarray:
+        """Accuracy, then precision and recall of each label, for each table of counts."""
+        right = np.diagonal(n, axis1=1, axis2=2)
+        hits = np.concatenate([right.sum(1, keepdims=True), right, right], axis=1)
+        of = np.concatenate([n.sum((1, 2))[:, None], n.sum(1), n.sum(2)], axis=1)
+        return np.divide(hits, of, out=np.zeros(hits.shape), where=of > 0)
+
+    names = [("accuracy", ""), *[("precision", x) for x in labels], *[("recall", x) for x in labels]]
+    low, high = np.quantile(scores(drawn), INTERVAL, axis=0, method="inverted_cdf")
+    rows = [(*name, *map(float, values)) for name, *values in zip(names, scores(table[None])[0], low, high)]
+    return lookup.sparkSession.createDataFrame(rows if labels else [], "score string, label string, value double, low double, high double")

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shroud.sources.stored import materialize
+
 # The status that marks a failed event, compared ignoring letter case only.
 FAILED_STATUS = "failure"
 # The text layout of a valid event time.
@@ -224,6 +226,63 @@ def campaign_outages(events: DataFrame, threshold: int = 3) -> DataFrame:
     )
 
 
+def with_earlier(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``rows``, one for each ``key`` and time ``at``, with the sums of ``columns`` over
+    the key's earlier rows as ``<column>_before``.
+
+    Sums run within each day and are then raised by those of earlier days, so no task
+    sees more than a day of one key, or one row for each of its days.
+    """
+    dated = rows.withColumn("day", F.to_date("at"))
+    earlier = lambda *by: Window.partitionBy(*by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy(key, "day").agg(*[F.sum(c).alias(c) for c in columns])
+    days = days.select(key, "day", *[F.coalesce(F.sum(c).over(earlier(key, "day")), F.lit(0)).alias(f"_{c}") for c in columns])
+    within = [(F.coalesce(F.sum(c).over(earlier(key, "day", "at")), F.lit(0))).alias(f"{c}_before") for c in columns]
+    joined = dated.select("*", *within).join(days, [key, "day"])
+    return joined.select(*rows.columns, *[(F.col(f"{c}_before") + F.col(f"_{c}")).alias(f"{c}_before") for c in columns])
+
+
+def joint_outages(advertisers: DataFrame, campaigns: DataFrame, outages: DataFrame, least: int = 2) -> DataFrame:
+    """Longest periods in which ``least`` campaigns of one advertiser or more are down
+    at every instant: ``advertiser_id, started_at, ended_at, campaigns, most_at_once``.
+
+    ``outages`` are those of :func:`campaign_outages`, both ends included.  Two that
+    share one instant overlap there.  Outages of unknown campaigns or advertisers are
+    left out.
+
+    A sweep over all starts and ends keeps count of the campaigns that are down.  It
+    also numbers the periods, so each outage knows those that it overlaps.
+    """
+    spark = outages.sparkSession
+    owned = campaigns.select("campaign_id", "advertiser_id").join(advertisers.select("advertiser_id"), "advertiser_id")
+    known = materialize(spark, outages.join(owned, "campaign_id").select("advertiser_id", "campaign_id", "started_at", "ended_at"), "outages")
+    ends = F.array(
+        F.struct(F.col("started_at").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.col("ended_at").alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
+    )
+    instants = known.select("advertiser_id", F.inline(ends)).groupBy("advertiser_id", "at").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    before = F.col("starts_before") - F.col("ends_before")
+    down = before + F.col("starts")
+    joint = down >= least
+    swept = with_earlier(instants, "advertiser_id", ["starts", "ends"]).select(
+        "advertiser_id", "at", down.alias("down"),
+        (joint & (before < least)).cast("int").alias("opens"),
+        (joint & (down - F.col("ends") < least)).cast("int").alias("closes"),
+    )
+    numbered = with_earlier(swept, "advertiser_id", ["opens", "closes"])
+    numbered = materialize(spark, numbered.withColumn("period", F.col("opens_before") + F.col("opens")), "instants")
+
+    periods = numbered.where(F.col("down") >= least).groupBy("advertiser_id", "period").agg(
+        F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.max("down").alias("most_at_once")
+    )
+    first = numbered.select("advertiser_id", F.col("at").alias("started_at"), (F.col("closes_before") + 1).alias("first"))
+    last = numbered.select("advertiser_id", F.col("at").alias("ended_at"), F.col("period").alias("last"))
+    overlaps = known.join(first, ["advertiser_id", "started_at"]).join(last, ["advertiser_id", "ended_at"]).where("first <= last")
+    involved = overlaps.select("advertiser_id", "campaign_id", F.explode(F.sequence("first", "last")).alias("period")).distinct()
+    counts = involved.groupBy("advertiser_id", "period").agg(F.count(F.lit(1)).alias("campaigns"))
+    return periods.join(counts, ["advertiser_id", "period"]).select("advertiser_id", "started_at", "ended_at", "campaigns", "most_at_once")
+
+
 def daily_failing_campaigns_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct failing campaigns per day (HyperLogLog++ sketches
     merged after a map-side partial aggregation) and the exact failure count."""

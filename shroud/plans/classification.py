@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shroud.operators import classification as ops
 from shroud.operators import evaluation as ev
 from shroud.functions.replies import last_key_wins
-from shroud.plans.redaction import distinct_samples, redacted_table
+from shroud.plans.redaction import distinct_samples, masked_or_new, redacted_table
 from shroud.session import fresh_path
 from shroud.sources.jsonl import read_jsonl, write_jsonl
 from shroud.sources.stored import latest, materialize, read_batches, read_if_any, write_batch
@@ -78,7 +78,8 @@ class Batch:
     """One classification batch: taxonomy, checked replies and written results.
 
     Labels come from the replies alone.  Reports that don't count masked values
-    set ``masked=False``: no text is masked then, and ``redactions`` is null.
+    set ``masked=False``: no text is masked then, and ``redactions`` is null.  A
+    table of masked samples as ``masked`` is used instead of masking them again.
     ``only`` (a frame of sample_ids) restricts the batch to those samples
     before any masking or reply checking; a sample's result depends only on
     its own text and replies, so the restricted results equal the full
@@ -87,7 +88,7 @@ class Batch:
 
     def __init__(
         self, spark: SparkSession, base: str, settings: ops.ClassifierSettings = SETTINGS,
-        only: DataFrame | None = None, masked: bool = True,
+        only: DataFrame | None = None, masked: bool | DataFrame = True,
     ):
         self.spark, self.base, self.settings = spark, base, settings
         self.taxonomy = taxonomy(spark, base)
@@ -99,8 +100,10 @@ class Batch:
             replies = replies.join(ids, "sample_id", "left_semi")
         self.samples = samples
         self.checked = check_replies(spark, replies, self.taxonomy)
-        if masked:
-            redacted = redacted_table(spark, base, samples)
+        if masked is not False:
+            redacted = redacted_table(spark, base, samples) if masked is True else masked
+            if only is not None and masked is not True:
+                redacted = redacted.join(ids, "sample_id", "left_semi")
             self.results = write_results(
                 spark, results_from(spark, redacted, self.checked, self.taxonomy, settings)
             )
@@ -126,9 +129,9 @@ def load_taxonomy(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def build_prompts(spark: SparkSession, base: str) -> DataFrame:
+def build_prompts(spark: SparkSession, base: str, masked: DataFrame | None = None) -> DataFrame:
     """System and user prompts per sample, holding only masked text wrapped as data."""
-    return ops.prompts(redacted_table(spark, base), taxonomy(spark, base))
+    return ops.prompts(masked_or_new(spark, base, masked), taxonomy(spark, base))
 
 
 def validate_answers(spark: SparkSession, base: str) -> DataFrame:
@@ -212,9 +215,9 @@ def token_usage(spark: SparkSession, base: str) -> DataFrame:
     return ops.token_usage(Batch(spark, base, masked=False).consumed())
 
 
-def batch_summary(spark: SparkSession, base: str) -> DataFrame:
+def batch_summary(spark: SparkSession, base: str, masked: DataFrame | None = None) -> DataFrame:
     """Samples, masked values, review rows, failed calls and tokens of one batch."""
-    b = Batch(spark, base)
+    b = Batch(spark, base, masked=True if masked is None else masked)
     return ops.batch_summary(b.results, b.consumed())
 
 
@@ -259,6 +262,12 @@ def evaluate_per_class(spark: SparkSession, base: str) -> DataFrame:
     return ev.evaluate_per_class(ev.require_complete(_lookup(spark, base)[0]))
 
 
+def accuracy_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy, precision and recall with the range in which they may lie, since only
+    some samples have gold labels."""
+    return ev.accuracy_intervals(_lookup(spark, base)[0])
+
+
 def eval_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Counts of gold level against labelled level."""
     return ev.confusion_matrix(_lookup(spark, base)[0])

@@ -63,6 +63,14 @@ def campaign_outages(spark: SparkSession, base: str) -> DataFrame:
     return ops.campaign_outages(read_table(spark, base, "ad_events"))
 
 
+def advertiser_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Periods in which several campaigns of one advertiser were down together, to tell
+    an advertiser's own fault from a single broken campaign."""
+    return ops.joint_outages(
+        read_table(spark, base, "advertisers"), read_table(spark, base, "campaigns"), campaign_outages(spark, base)
+    )
+
+
 def daily_failing_campaigns_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct failing campaigns and exact failures per day."""
     return ops.daily_failing_campaigns_approx(read_table(spark, base, "ad_events"))
@@ -154,6 +162,29 @@ SELECT campaign_id, min(second) AS started_at, max(second) AS ended_at, sum(n)::
 FROM numbered WHERE down GROUP BY campaign_id, run HAVING sum(n) > 3
 """
 
+ADVERTISER_OUTAGES_SQL = f"""
+WITH outages AS (
+  SELECT advertiser_id, campaign_id, started_at, ended_at
+  FROM ({CAMPAIGN_OUTAGES_SQL}) JOIN campaigns USING (campaign_id) JOIN advertisers USING (advertiser_id)
+), ends AS (
+  SELECT advertiser_id, started_at AS moment FROM outages UNION SELECT advertiser_id, ended_at FROM outages
+), instants AS (
+  SELECT *, lead(moment) OVER (PARTITION BY advertiser_id ORDER BY moment) AS next FROM ends
+), depth AS (
+  SELECT advertiser_id, moment, count(*) AS down, count(*) FILTER (WHERE ended_at >= next) AS onward
+  FROM instants JOIN outages USING (advertiser_id) WHERE moment BETWEEN started_at AND ended_at GROUP BY 1, 2
+), runs AS (
+  SELECT *, count(*) FILTER (WHERE onward < 2) OVER (
+    PARTITION BY advertiser_id ORDER BY moment ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run
+  FROM depth WHERE down >= 2
+), periods AS (
+  SELECT advertiser_id, min(moment) AS first, max(moment) AS last, max(down) AS most_at_once FROM runs GROUP BY advertiser_id, run
+)
+SELECT p.advertiser_id, first AS started_at, last AS ended_at, count(DISTINCT campaign_id) AS campaigns, most_at_once
+FROM periods p JOIN outages o ON o.advertiser_id = p.advertiser_id AND started_at <= last AND ended_at >= first
+GROUP BY ALL
+"""
+
 TOP_FAILING_CAMPAIGNS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY failures DESC, campaign_id) AS INTEGER) AS rank,
        campaign_id, advertiser_id, failures

@@ -8,7 +8,8 @@ million rows).  That is the only time that text is shuffled, and adaptive execut
 sizes the partitions.
 
 Reports built on masked text read the written redacted table, so the pass
-chain runs once and later filters or explodes never reach into it.
+chain runs once and later filters or explodes never reach into it.  Give several
+reports the same table as ``masked``, and the text is masked for none of them.
 """
 
 from __future__ import annotations
@@ -40,6 +41,11 @@ def redacted_table(spark: SparkSession, base: str, samples: DataFrame | None = N
     return materialize(spark, redacted_samples(samples), "redacted")
 
 
+def masked_or_new(spark: SparkSession, base: str, masked: DataFrame | None) -> DataFrame:
+    """``masked``, a table that ``redacted_table`` wrote before, or a new one."""
+    return redacted_table(spark, base) if masked is None else masked
+
+
 def redact_samples(spark: SparkSession, base: str) -> DataFrame:
     """Masked text and per-label counts per sample, written as a table."""
     return redacted_table(spark, base)
@@ -146,9 +152,9 @@ def counts_of(redacted: DataFrame) -> DataFrame:
     )
 
 
-def redaction_counts(spark: SparkSession, base: str) -> DataFrame:
+def redaction_counts(spark: SparkSession, base: str, masked: DataFrame | None = None) -> DataFrame:
     """Masked values per sample and label."""
-    return counts_of(redacted_table(spark, base))
+    return counts_of(masked_or_new(spark, base, masked))
 
 
 def totals_of(counts: DataFrame) -> DataFrame:
@@ -159,9 +165,9 @@ def totals_of(counts: DataFrame) -> DataFrame:
     )
 
 
-def redaction_totals(spark: SparkSession, base: str) -> DataFrame:
+def redaction_totals(spark: SparkSession, base: str, masked: DataFrame | None = None) -> DataFrame:
     """Masked values and samples per label over the batch."""
-    return totals_of(redaction_counts(spark, base))
+    return totals_of(redaction_counts(spark, base, masked))
 
 
 def audit_of(redacted: DataFrame) -> DataFrame:
@@ -171,9 +177,9 @@ def audit_of(redacted: DataFrame) -> DataFrame:
     )
 
 
-def redaction_audit(spark: SparkSession, base: str) -> DataFrame:
+def redaction_audit(spark: SparkSession, base: str, masked: DataFrame | None = None) -> DataFrame:
     """Per-sample label counts and masked length; carries no text."""
-    return audit_of(redacted_table(spark, base))
+    return audit_of(masked_or_new(spark, base, masked))
 
 
 def masked_by_group(samples: DataFrame, redacted: DataFrame, group: str) -> DataFrame:
@@ -202,30 +208,29 @@ def masked_by_group(samples: DataFrame, redacted: DataFrame, group: str) -> Data
     )
 
 
-def _shares(spark: SparkSession, base: str, group: str) -> DataFrame:
-    samples = distinct_samples(spark, base)
-    found = masked_by_group(samples, redacted_table(spark, base, samples), group)
+def _shares(spark: SparkSession, base: str, group: str, masked: DataFrame | None) -> DataFrame:
+    found = masked_by_group(distinct_samples(spark, base), masked_or_new(spark, base, masked), group)
     return found.withColumn("share", F.col("samples") / F.col("texts")).drop("texts")
 
 
-def redaction_by_source(spark: SparkSession, base: str) -> DataFrame:
+def redaction_by_source(spark: SparkSession, base: str, masked: DataFrame | None = None) -> DataFrame:
     """Masked values per sample source and label, with the share of that source's samples."""
-    return _shares(spark, base, "source")
+    return _shares(spark, base, "source", masked)
 
 
-def redaction_by_language(spark: SparkSession, base: str) -> DataFrame:
+def redaction_by_language(spark: SparkSession, base: str, masked: DataFrame | None = None) -> DataFrame:
     """Masked values per sample language and label, to compare how the
     detectors fire on English and Spanish text."""
-    return _shares(spark, base, "lang")
+    return _shares(spark, base, "lang", masked)
 
 
-def masking_by_week(spark: SparkSession, base: str) -> DataFrame:
+def masking_by_week(spark: SparkSession, base: str, masked: DataFrame | None = None) -> DataFrame:
     """Masked values per received week (Monday) and label, per thousand samples
     with text that week, to see new kinds of sensitive data arrive."""
     samples = distinct_samples(spark, base)
     week = F.to_date(F.date_trunc("week", F.col("received_at")))
     weekly = masked_by_group(
-        samples.select("sample_id", week.alias("week")), redacted_table(spark, base, samples), "week"
+        samples.select("sample_id", week.alias("week")), masked_or_new(spark, base, masked), "week"
     )
     return weekly.where(F.col("week").isNotNull()).select(
         "week", "label", "masked", "samples",
@@ -233,10 +238,10 @@ def masking_by_week(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def redacted_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+def redacted_length_quantiles(spark: SparkSession, base: str, masked: DataFrame | None = None) -> DataFrame:
     """Exact count and total, approximate p50/p90/p99 of masked length per source."""
     samples = distinct_samples(spark, base)
-    audit = audit_of(redacted_table(spark, base, samples)).join(
+    audit = audit_of(masked_or_new(spark, base, masked)).join(
         samples.select("sample_id", "source"), "sample_id"
     )
     q = F.percentile_approx("redacted_chars", [0.5, 0.9, 0.99], 10000)

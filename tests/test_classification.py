@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -304,3 +305,26 @@ def test_calibration_is_the_closest_rising_curve(spark):
     assert set(got) == {i for i, *_ in rows} | {500, 501, 502}
     none = ev.calibrated_confidence(lookup.limit(0), classified).collect()
     assert len(none) == 123 and {r["probability"] for r in none} == {None}
+
+
+def test_intervals_hold_the_given_share_of_redraws(spark):
+    counts = {("A", "A"): 60, ("A", "B"): 9, ("B", "B"): 25, ("B", "A"): 4, ("C", "B"): 2}
+    rows = [(g, p, "ok") for (g, p), n in counts.items() for _ in range(n)] + [("A", None, "call_failed")]
+    lookup = spark.createDataFrame(rows, "gold string, predicted string, status string")
+    found = ev.accuracy_intervals(lookup).collect()
+    assert found == ev.accuracy_intervals(lookup.repartition(5)).collect()
+    gold, given = np.array([r[0] for r in rows[:-1]]), np.array([r[1] for r in rows[:-1]])
+    weights = np.random.default_rng(1).poisson(1, (5000, len(gold)))
+    share = lambda hit, of: np.divide(weights @ hit, weights @ of, out=np.zeros(5000), where=weights @ of > 0)
+    expected = {("accuracy", ""): (85 / 100, share(gold == given, gold == gold))}
+    for x in "ABC":
+        hit = (gold == x) & (given == x)
+        expected["precision", x] = hit.sum() / max(1, (given == x).sum()), share(hit, given == x)
+        expected["recall", x] = hit.sum() / (gold == x).sum(), share(hit, gold == x)
+    assert {(r["score"], r["label"]) for r in found} == set(expected)
+    for r in found:
+        value, redraws = expected[r["score"], r["label"]]
+        assert r["value"] == pytest.approx(value)
+        assert (redraws < r["low"]).mean() <= 0.04 and (redraws <= r["low"]).mean() >= 0.01
+        assert (redraws > r["high"]).mean() <= 0.04 and (redraws >= r["high"]).mean() >= 0.01
+    assert ev.accuracy_intervals(lookup.limit(0)).collect() == []

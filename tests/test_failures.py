@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ ORACLES = [
     ("failure_rate_by_advertiser", plans.FAILURE_RATE_BY_ADVERTISER_SQL, False),
     ("daily_failures", plans.DAILY_FAILURES_SQL, False),
     ("campaign_outages", plans.CAMPAIGN_OUTAGES_SQL, False),
+    ("advertiser_outages", plans.ADVERTISER_OUTAGES_SQL, False),
     ("top_failing_campaigns", plans.TOP_FAILING_CAMPAIGNS_SQL, True),
     ("ad_events_quality", plans.AD_EVENTS_QUALITY_SQL, False),
 ]
@@ -97,3 +101,34 @@ def test_outages_span_days_and_end_at_mixed_seconds(spark):
         (None, "2024-01-01 12:00:00", "2024-01-01 12:00:00", 4),
     }
     assert ops.campaign_outages(events.limit(0)).count() == 0
+
+
+def test_joint_outages_equal_a_count_at_every_half_hour(spark):
+    rng = random.Random(9)
+    start = datetime(2026, 1, 30)
+    outages = []
+    for campaign in range(24):
+        ends = sorted(rng.sample(range(0, 300), 8))
+        outages += [(campaign, a, b) for a, b in zip(ends[::2], ends[1::2])]
+        outages[-1] = (campaign, outages[-1][1], outages[-1][1])  # down for an instant
+    owner = {c: c % 5 for c in range(24)}
+    at = lambda hour: start + timedelta(hours=hour)
+    want = set()
+    for advertiser in range(4):  # advertiser 4 does not exist
+        own = [o for o in outages if owner[o[0]] == advertiser]
+        down = {h: {c for c, a, b in own if 2 * a <= h <= 2 * b} for h in range(-1, 602)}
+        begin = None
+        for h in range(0, 602):
+            if len(down[h]) >= 2 and begin is None:
+                begin = h
+            if len(down[h]) < 2 and begin is not None:
+                held = [down[i] for i in range(begin, h)]
+                want.add((advertiser, at(begin / 2), at((h - 1) / 2), len(set().union(*held)), max(map(len, held))))
+                begin = None
+    rows = [(c, at(a), at(b), 4) for c, a, b in outages] + [(99, at(0), at(300), 9)]
+    found = ops.joint_outages(
+        spark.createDataFrame([(i,) for i in range(4)], "advertiser_id bigint"),
+        spark.createDataFrame(list(owner.items()), "campaign_id bigint, advertiser_id bigint"),
+        spark.createDataFrame(rows, "campaign_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, failures bigint"),
+    )
+    assert len(want) > 8 and {tuple(r) for r in found.collect()} == want
