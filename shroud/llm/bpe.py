@@ -26,7 +26,7 @@ from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from shroud.llm.tables import read
 
-CACHED_WORDS = 50_000  # words and arcs that a task remembers, twice at most
+CACHED_WORDS = 100_000  # words and arcs that a task remembers, twice at most
 LIBRARY_WORDS = 500_000  # the same when the tokenizers library encodes them
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the tokenizer
 SPACE = regex.compile("[\t-\r \x85\xa0  -     　]+")
@@ -63,9 +63,15 @@ class MergeAutomaton:
             self.born[w], self.left[w], self.right[w] = step, u, v
         self.inner = {t: i for t, i in vocab.items() if i in reached and not (word_end and t.endswith(word_end))}
         self.final = {t.removesuffix(word_end): i for t, i in vocab.items() if i in reached and t.endswith(word_end)}
-        self.longest = max(map(len, [*self.inner, *self.final]))
+        self.reach: dict[str, int] = {}  # length of the longest token with the same first three letters
+        for token in [*self.inner, *self.final]:
+            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 2))
         self.arcs = Remembered(lambda pair: self._arc(*pair, len(merges)))
 
+    @property
+    def longest(self) -> int:
+        return max(self.reach.values())
+
     def _arc(self, s: int, t: int, step: int) -> bool:
         """Whether an arc led from ``s`` to ``t`` before merge number ``step``."""
         while True:
@@ -86,7 +92,7 @@ class MergeAutomaton:
         leads nowhere is left for good, since a single path leads to it.
         """
         size, path, dead = len(word), [], set()
-        begin, end, state = 0, min(len(word), self.longest), -1
+        begin, end, state = 0, min(len(word), self.reach.get(word[:3], 2)), -1
         while begin < size:
             while end > begin:
                 token = self.final.get(word[begin:]) if end == size else None if end in dead else self.inner.get(word[begin:end])
@@ -95,7 +101,7 @@ class MergeAutomaton:
                 end -= 1
             if end > begin:
                 path.append((token, begin))
-                begin, end, state = end, min(size, end + self.longest), token
+                begin, end, state = end, min(size, end + self.reach.get(word[end : end + 3], 2)), token
             elif not path:
                 raise ValueError(f"the vocabulary has no letters for {word!r}")
             else:
