@@ -15,6 +15,11 @@ from shroud.llm.tables import read, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents that a model learned from the labelled ones doesn't find toxic.
+
+    Each row is judged by its text alone: equal texts stay or go together, and null and
+    empty ones count as texts without words.  Without labels nothing is toxic.
+    """
     labels = read(spark, sf_dir, "labels", "doc_id", *toxicity.CATEGORIES)
     return toxicity.without_toxic(docs, toxicity.learn(toxicity.labelled_sample(docs, labels)))
 
@@ -32,11 +37,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with secrets in their texts replaced and ``n_chars`` counted anew;
+    null and empty texts stay as they are."""
     masked = secret_scan.mask_secrets(docs)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens.  Null and
+    empty texts are one end token each; an empty table has no pieces."""
     return packing.pack(docs, default_tokenizer())
 
 

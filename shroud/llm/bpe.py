@@ -66,7 +66,7 @@ class MergeAutomaton:
         self.reach: dict[str, int] = {}  # length of the longest token with the same first three letters
         for token in [*self.inner, *self.final]:
             self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 2))
-        self.arcs = Remembered(lambda pair: self._arc(*pair, len(merges)))
+        self.arcs = Remembered(lambda pair: self._arc(*pair, len(merges)), CACHED_WORDS)
 
     @property
     def longest(self) -> int:
@@ -115,7 +115,7 @@ class Remembered(dict):
     """Values of a function by its argument.  When ``limit`` are held, those not
     asked for since the last time that happened are forgotten."""
 
-    def __init__(self, function: Callable, limit: int = CACHED_WORDS):
+    def __init__(self, function: Callable, limit: int = 200_000):
         self.function, self.limit, self.older = function, limit, {}
 
     def __missing__(self, key):
