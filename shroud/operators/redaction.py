@@ -98,7 +98,7 @@ def _luhn_ok(candidate: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
-def _let(value: Column, body) -> Column:
+def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
     Binding through a lambda keeps every pass's input referenced once in the
@@ -125,7 +125,7 @@ def _step(state: Column, mp: MaskPass) -> Column:
         masked = F.regexp_replace(part, F.lit(mp.pattern), mp.placeholder)
         if mp.within:
             masked = F.concat(masked, F.substring(t, F.length(part) + 1, F.length(t)))
-        return _let(count, lambda n: F.struct(
+        return let(count, lambda n: F.struct(
             F.when(n > 0, masked)
             .otherwise(t)
             .alias("t"),
@@ -160,9 +160,9 @@ def _step(state: Column, mp: MaskPass) -> Column:
         found = F.when(s["d"], F.regexp_extract_all(t, F.lit(mp.pattern), F.lit(0))).otherwise(
             F.array().cast("array<string>")
         )
-        return _let(found, with_found)
+        return let(found, with_found)
 
-    return _let(state, luhn if mp.luhn else plain)
+    return let(state, luhn if mp.luhn else plain)
 
 
 def mask_state(text: Column, passes: tuple[MaskPass, ...]) -> Column:
