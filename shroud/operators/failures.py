@@ -35,6 +35,11 @@ def event_time(dt: Column) -> Column:
     return F.when(dt.rlike(_EVENT_TIME_SHAPE), parsed)
 
 
+def local_time(dt: Column) -> Column:
+    """:func:`event_time` without a time zone."""
+    return F.when(dt.rlike(_EVENT_TIME_SHAPE), dt.try_cast("timestamp_ntz"))
+
+
 def event_day(dt: Column) -> Column:
     """Calendar day of a valid event time, else null."""
     return F.to_date(event_time(dt))
@@ -178,26 +183,37 @@ def daily_failures(events: DataFrame) -> DataFrame:
     )
 
 
-def campaign_outages(events: DataFrame, threshold: int = 3) -> DataFrame:
-    """Longest runs of more than ``threshold`` failed events of a campaign, with no
-    other event between them: start, end and number of events.
-
-    Events of one second have no order, so a second that also holds another event
-    ends a run.  Events are counted per second first, then runs are numbered
-    within each day by the interruptions before them, and each day is shifted by the
-    interruptions of earlier days; no task sees more than a day's seconds of a
-    campaign, or one row for each of its days.  Events without a valid time are
-    left out; those without a campaign count as one campaign.
-    """
-    at = F.when(F.col("dt").rlike(_EVENT_TIME_SHAPE), F.col("dt").try_cast("timestamp_ntz"))
+def event_seconds(events: DataFrame) -> DataFrame:
+    """One row per campaign and second with events: how many (``n``), and whether all of
+    them failed (``down``).  Events without a valid time are left out."""
+    at = local_time(F.col("dt"))
     down = F.coalesce(is_failed(F.col("status")), F.lit(False))
-    seconds = (
+    return (
         events.select("campaign_id", at.alias("at"), down.alias("down"))
         .where(F.col("at").isNotNull())
         .groupBy("campaign_id", "at")
         .agg(F.count(F.lit(1)).alias("n"), F.min("down").alias("down"))
-        .withColumn("day", F.to_date("at"))
     )
+
+
+def campaign_outages(events: DataFrame, threshold: int = 3) -> DataFrame:
+    """Longest runs of more than ``threshold`` failed events of a campaign, with no
+    other event between them: start, end and number of events.
+
+    Events without a valid time are left out; those without a campaign count as one
+    campaign."""
+    return outages_of_seconds(event_seconds(events), threshold)
+
+
+def outages_of_seconds(seconds: DataFrame, threshold: int = 3) -> DataFrame:
+    """:func:`campaign_outages` of events that :func:`event_seconds` has counted.
+
+    Events of one second have no order, so a second that also holds another event
+    ends a run.  Runs are numbered within each day by the interruptions before them, and
+    each day is shifted by the interruptions of earlier days; no task sees more than a
+    day's seconds of a campaign, or one row for each of its days.
+    """
+    seconds = seconds.withColumn("day", F.to_date("at"))
     up = F.sum(F.when(F.col("down"), 0).otherwise(1))
     so_far = Window.partitionBy("campaign_id", "day").orderBy("at")
     runs = (
@@ -298,6 +314,39 @@ def daily_failing_campaigns_approx(events: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
+def daily_summaries(events: DataFrame, log2_size: int = 14) -> DataFrame:
+    """One small row per day with failed events: their exact number, and a sketch of the
+    campaigns that failed (``2 ** log2_size`` bytes at most, off by 0.8% on average)."""
+    return (
+        events.where(is_failed(F.col("status")))
+        .withColumn("day", event_day(F.col("dt")))
+        .where(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("failures"),
+            F.hll_sketch_agg("campaign_id", log2_size).alias("campaigns"),
+        )
+    )
+
+
+def failures_in_ranges(summaries: DataFrame) -> DataFrame:
+    """Failed events and about how many campaigns they hit, for each pair of days of
+    :func:`daily_summaries` as first and last day.
+
+    Each first day takes in one later summary after the other, so a range costs one merge
+    however long it is, and no event is read.
+    """
+    # One date for each day of the calendar, at most.
+    starts = F.broadcast(summaries.select(F.col("day").alias("first_day")))
+    so_far = Window.partitionBy("first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return summaries.join(starts, F.col("first_day") <= F.col("day")).select(
+        "first_day",
+        F.col("day").alias("last_day"),
+        F.sum("failures").over(so_far).alias("failures"),
+        F.hll_sketch_estimate(F.hll_union_agg("campaigns").over(so_far)).alias("campaigns"),
+    )
+
+
 def top_failing_campaigns(campaign_counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` campaigns with most failures (ties to the smaller campaign_id).
 

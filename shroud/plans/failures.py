@@ -76,6 +76,13 @@ def daily_failing_campaigns_approx(spark: SparkSession, base: str) -> DataFrame:
     return ops.daily_failing_campaigns_approx(read_table(spark, base, "ad_events"))
 
 
+def failures_in_any_range(spark: SparkSession, base: str) -> DataFrame:
+    """Failed events and approximate failing campaigns for every range of days, answered
+    from stored daily summaries instead of the events."""
+    summaries = ops.daily_summaries(read_table(spark, base, "ad_events"))
+    return ops.failures_in_ranges(materialize(spark, summaries, "daily_failure_summaries"))
+
+
 def top_failing_campaigns(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` campaigns with the most failed events, ranked."""
     return ops.top_failing_campaigns(ops.campaign_failure_counts(*_tables(spark, base)), k)

@@ -11,6 +11,7 @@ from shroud.plans import redaction as rplans
 from shroud.session import fresh_path
 from shroud.sources.tables import SCHEMAS
 from shroud.streaming import failures as sfail
+from shroud.streaming import outages as sout
 from shroud.streaming import samples as ssamp
 
 from conftest import rows_of
@@ -54,3 +55,37 @@ def test_masking_stream_drops_redelivered_samples(spark):
     batch = spark.createDataFrame(first + second, schema).dropDuplicates(["sample_id"])
     want = sorted(rows_of(rplans.redacted_samples(batch)), key=str)
     assert got == want and len(got) == 3
+
+
+def _outages_now(spark, events):
+    """Outages of all events at once, and whether each campaign had an event since."""
+    last = {}
+    for r in fops.event_seconds(events).collect():
+        last[r["campaign_id"]] = max(r["at"], last.get(r["campaign_id"], r["at"]))
+    return sorted(((*r, r["ended_at"] == last[r["campaign_id"]]) for r in fops.campaign_outages(events).select(
+        "campaign_id", "started_at", "ended_at", "failures").collect()), key=str)
+
+
+def test_late_events_correct_outages(spark):
+    schema = SCHEMAS["ad_events"]
+    at = lambda *seconds, status="failure", campaign=1: [(campaign, f"2026-01-01 00:00:{s:02d}", status) for s in seconds]
+    files = [
+        at(1, 2, 3, 4, 11, 12, 13, 14) + at(5, 5, 5, 5, campaign=2),
+        at(8, status="success"),  # splits the outage
+        at(5, campaign=2, status=None) + at(20, status="success"),  # withdraws one, ends another
+        at(15, 15) + [(3, None, "failure"), (3, "2026-02-30 00:00:00", "failure")],  # lengthens it
+    ]
+    src, root, ckpt = (fresh_path(spark, x) for x in ("ev", "outages", "ckpt"))
+    seen = []
+    for rows in files:
+        rows = [dict(campaign_id=c, dt=dt, status=st) for c, dt, st in rows]
+        order = [f.strip().split()[0] for f in schema.split(",")]
+        seen += [tuple(r[c] for c in order) for r in rows]
+        _append(spark, seen[-len(rows):], schema, src)
+        sout.start_outages(spark, src, root, ckpt).awaitTermination()
+        want = _outages_now(spark, spark.createDataFrame(seen, schema))
+        assert sorted(map(tuple, sout.read_outages(spark, root).collect()), key=str) == want
+    assert [(r[0], r[3], r[4]) for r in want] == [(1, 4, False), (1, 6, False)]
+    # A batch that is processed again changes nothing.
+    sout.add_events(root, spark.createDataFrame(seen[-4:], schema), 3)
+    assert sorted(map(tuple, sout.read_outages(spark, root).collect()), key=str) == want
