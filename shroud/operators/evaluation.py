@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # Review thresholds scanned by the abstention trade-off: 0.00, 0.05, ..., 1.00.
 THRESHOLD_STEPS = 20
@@ -229,3 +230,24 @@ def accuracy_intervals(lookup: DataFrame) -> DataFrame:
     low, high = np.quantile(scores(drawn), INTERVAL, axis=0, method="inverted_cdf")
     rows = [(*name, *map(float, values)) for name, *values in zip(names, scores(table[None])[0], low, high)]
     return lookup.sparkSession.createDataFrame(rows if labels else [], "score string, label string, value double, low double, high double")
+
+
+def priority_sample(rows: DataFrame, key: str, weight: str, k: int) -> DataFrame:
+    """``k`` rows, heavier ones more likely, and how many rows each one ``stands_for``.
+
+    The sum of ``stands_for * x`` over the sample estimates the total of any x over all
+    rows without bias.  A row's priority is its weight divided by a random number that the
+    SHA-256 of its ``key`` gives, so the sample depends on neither order nor partitions,
+    and each task passes on its ``k + 1`` best rows only.  Ties go to the smaller key.  All
+    rows, each standing for itself, if there are ``k`` or fewer.  Weights are positive.
+    """
+    # 13 hex digits are 52 bits, which a double holds exactly.
+    drawn = F.conv(F.substring(F.sha2(F.col(key).cast("string"), 256), 1, 13), 16, 10).cast("double")
+    priority = F.col(weight).cast("double") * F.lit(float(2**52)) / (drawn + 1)
+    order = [F.col("_priority").desc(), F.col(key).asc()]
+    best = rows.withColumn("_priority", priority).orderBy(*order).limit(k + 1)
+    # At most k + 1 rows reach these unpartitioned windows.
+    ranked = best.withColumn("_place", F.row_number().over(Window.orderBy(*order)))
+    left_out = F.max(F.when(F.col("_place") > k, F.col("_priority"))).over(Window.partitionBy())
+    stands_for = F.greatest(F.lit(1.0), F.coalesce(left_out, F.lit(0.0)) / F.col(weight))
+    return ranked.withColumn("stands_for", stands_for).where(F.col("_place") <= k).drop("_priority", "_place")

@@ -292,6 +292,16 @@ def calibrated_confidence(spark: SparkSession, base: str) -> DataFrame:
     return ev.calibrated_confidence(ev.golden_lookup(read_table(spark, base, "golden_labels"), results), results)
 
 
+def audit_sample(spark: SparkSession, base: str, k: int = 200, masked: DataFrame | None = None) -> DataFrame:
+    """Automatically accepted labels for people to check, texts with many masked values
+    first of all, from which totals over all accepted labels can be estimated."""
+    results = Batch(spark, base, masked=True if masked is None else masked).results
+    accepted = results.where(F.col("call_error").isNull() & ~F.col("needs_review"))
+    masks = F.aggregate(F.map_values("redactions"), F.lit(0).cast("bigint"), lambda a, n: a + n)
+    weighed = accepted.select("sample_id", "sensitivity", (F.coalesce(masks, F.lit(0)) + 1).alias("weight"))
+    return ev.priority_sample(weighed, "sample_id", "weight", k)
+
+
 def export_results_jsonl(spark: SparkSession, base: str) -> DataFrame:
     """Write results as JSON Lines (every key present) and read them back."""
     path = fresh_path(spark, "results-export")
