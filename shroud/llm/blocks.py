@@ -3,7 +3,7 @@ against block inside tasks instead of row against row in a join."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -32,3 +32,20 @@ def block_pairs(left: DataFrame, right: DataFrame, keys: list[str], other: str,
     large = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("_blocks")).filter(F.col("_blocks") > 1)
     met = left.join(large, keys, "left").withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1)))
     return met.drop("_blocks").join(right, [*keys, f"{other}_block"])
+
+
+def in_pairs(rows: DataFrame, keys: list[str], id_col: str, count: int, size: int) -> GroupedData:
+    """``rows``, ``count`` in all, grouped so that any two with equal ``keys`` meet in a
+    group: the blocks ``low`` and ``high``, of about ``size`` rows at most.  The column
+    ``block`` says in which of them a row lies.
+
+    Rare keys share a block, so groups are few; a common one is dealt over several by
+    a hash of ``id_col``.  ``rows`` is read twice; give a written table.
+    """
+    tasks = count // 8192 + 1
+    dealt = rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(tasks)))
+    blocks = dealt.groupBy("bucket").agg(F.ceil(F.count("*") / size).alias("_blocks"))
+    dealt = dealt.join(F.broadcast(blocks), "bucket").withColumn("block", F.pmod(F.xxhash64(id_col), "_blocks"))
+    met = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+    met = met.select("*", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high")).drop("_blocks", "_other")
+    return met.repartition(tasks, "bucket", "low", "high").groupBy("bucket", "low", "high")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from shroud.llm import blocks, neighbours, vector_dedup
@@ -102,6 +105,24 @@ def test_groups_equal_brute_force(spark, rows, monkeypatch, block, lists):
         assert r["kept"] == (r["component_id"] == i)
 
 
+def test_learning_for_many_vectors_takes_little_memory():
+    units = vector_dedup.unit(np.random.default_rng(5).standard_normal((vector_dedup.SAMPLE, 64)))
+    tracemalloc.start()
+    try:
+        vector_dedup.Quantiser.learn(units, vector_dedup.MAX_LISTS)
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_codes_never_hide_a_near_vector():
+    rng = np.random.default_rng(6)
+    units = vector_dedup.unit(np.repeat(rng.standard_normal((100, 50)), 3, axis=0) + 0.3 * rng.standard_normal((300, 50)))
+    quantiser = vector_dedup.Quantiser.learn(units[:60], 4)
+    for one, other in quantiser.bounds(pd.DataFrame(quantiser.coded(units))):
+        assert (one @ other.T >= units @ units.T - vector_dedup.ROUNDING).all()
+
+
 def test_no_vectors_form_no_groups(spark):
     assert vector_dedup.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert vector_dedup.near_vectors(spark.createDataFrame([(1, None, None, 1.0, 1)], SCHEMA).limit(1)).first()["kept"]
