@@ -66,12 +66,9 @@ class MergeAutomaton:
         self.reach: dict[str, int] = {}  # length of the longest token with the same first three letters
         for token in [*self.inner, *self.final]:
             self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 2))
+        self.longest = max(self.reach.values())
         self.arcs = Remembered(lambda pair: self._arc(*pair, len(merges)), CACHED_WORDS)
 
-    @property
-    def longest(self) -> int:
-        return max(self.reach.values())
-
     def _arc(self, s: int, t: int, step: int) -> bool:
         """Whether an arc led from ``s`` to ``t`` before merge number ``step``."""
         while True:

@@ -130,3 +130,9 @@ def test_few_pieces_are_packed_as_well_as_can_be(lengths):
     placed = [n for f in fillings for n in f.lengths * f.repeats]
     assert sorted(placed) == sorted(lengths) and all(sum(f.lengths) <= 20 for f in fillings)
     assert sum(f.repeats for f in fillings) == fewest_bins(sorted(lengths, reverse=True), 20)
+
+
+def test_longest_token_is_found_once():
+    automaton = bpe.MergeAutomaton({"a": 0, "b": 1, "ab": 2, "abab": 3}, [("a", "b"), ("ab", "ab")])
+    automaton.reach = None
+    assert automaton.longest == 4
